@@ -24,28 +24,45 @@ NEAREST = "nearest"
 
 
 def repair_vector(v: Column, mode: str = FARTHEST) -> Column:
-    """The repaired copy of an ``array<double>`` column."""
+    """The repaired copy of an ``array<double>`` column.
+
+    For each negative element one ``aggregate`` walks the distances ``1..min(i, n-1-i)``
+    outwards, noting non-negative neighbours on both sides, and stops once both sides have
+    one: with ``farthest`` a later find on a side replaces the earlier one, with ``nearest``
+    the first find stays. The walk is linear in the reach, so a vector costs at most
+    ``n^2 / 4`` steps.
+    """
     if mode not in (FARTHEST, NEAREST):
         raise ValueError(f"unknown repair mode {mode!r}")
     n = F.size(v)
+    init = F.struct(F.lit(None).cast("double").alias("a"), F.lit(None).cast("int").alias("da"),
+                    F.lit(None).cast("double").alias("b"), F.lit(None).cast("int").alias("db"),
+                    F.lit(False).alias("done"))
 
     def repair_at(x: Column, i: Column) -> Column:
         reach = F.least(i, n - 1 - i)
-        cand = F.when(reach >= 1, F.sequence(F.lit(1), reach)).otherwise(
-            F.array().cast("array<int>"))
-        left = F.filter(cand, lambda d: F.get(v, i - d) >= 0)
-        right = F.filter(cand, lambda d: F.get(v, i + d) >= 0)
-        dl, dr = F.array_min(left), F.array_min(right)
-        if mode == FARTHEST:
-            j = F.greatest(dl, dr)
-            da = F.array_max(F.filter(left, lambda d: d <= j))
-            db = F.array_max(F.filter(right, lambda d: d <= j))
-        else:
-            da, db = dl, dr
-        a, b = F.get(v, i - da), F.get(v, i + db)
-        wa, wb = F.lit(1.0) / (da + 1), F.lit(1.0) / (db + 1)
-        mean = (a * wa + b * wb) / (wa + wb)
-        return F.when((x < 0) & dl.isNotNull() & dr.isNotNull(), mean).otherwise(x)
+        steps = F.when((x < 0) & (reach >= 1), F.sequence(F.lit(1), reach)) \
+            .otherwise(F.array().cast("array<int>"))
+
+        def step(acc: Column, d: Column) -> Column:
+            left, right = F.get(v, i - d), F.get(v, i + d)
+            take_left = ~acc["done"] & (left >= 0)
+            take_right = ~acc["done"] & (right >= 0)
+            if mode == NEAREST:
+                take_left = take_left & acc["da"].isNull()
+                take_right = take_right & acc["db"].isNull()
+            da = F.when(take_left, d).otherwise(acc["da"])
+            db = F.when(take_right, d).otherwise(acc["db"])
+            return F.struct(F.when(take_left, left).otherwise(acc["a"]).alias("a"),
+                            da.alias("da"),
+                            F.when(take_right, right).otherwise(acc["b"]).alias("b"),
+                            db.alias("db"),
+                            (acc["done"] | (da.isNotNull() & db.isNotNull())).alias("done"))
+
+        found = F.aggregate(steps, init, step)
+        wa, wb = F.lit(1.0) / (found["da"] + 1), F.lit(1.0) / (found["db"] + 1)
+        mean = (found["a"] * wa + found["b"] * wb) / (wa + wb)
+        return F.when((x < 0) & found["done"], mean).otherwise(x)
 
     return F.transform(v, repair_at)
 
@@ -59,8 +76,10 @@ def repair_panel(panel: DataFrame, keys: list[str], order: list[str], value: str
     """
     items = F.struct(*[F.col(c) for c in order], F.col(value).cast("double").alias("_v"))
     vectors = panel.groupBy(*keys).agg(F.array_sort(F.collect_list(items)).alias("_items"))
-    values = F.transform("_items", lambda s: s["_v"])
-    with_repair = vectors.select(*keys, "_items", repair_vector(values, mode).alias("_rep"))
+    with_values = vectors.select(*keys, "_items",
+                                 F.transform("_items", lambda s: s["_v"]).alias("_vals"))
+    with_repair = with_values.select(*keys, "_items",
+                                     repair_vector(F.col("_vals"), mode).alias("_rep"))
     zipped = F.arrays_zip(F.col("_items").alias("item"), F.col("_rep").alias("rep"))
     exploded = with_repair.select(*keys, F.posexplode(zipped).alias("position", "_z"))
     return exploded.select(*keys, F.col("position").cast("int").alias("position"),

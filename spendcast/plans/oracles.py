@@ -240,4 +240,5 @@ def oracle_statements() -> dict[str, str]:
         "monthly_active_spend": MONTHLY_ACTIVE_SPEND_SQL,
         "monthly_spend_by_category": MONTHLY_SPEND_BY_CATEGORY_SQL,
         "series_label": SERIES_LABEL_SQL,
+        "linear_trend_forecast": LINEAR_TREND_FORECAST_SQL,
     }

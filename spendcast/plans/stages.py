@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spendcast.operators import curate as cur
 from spendcast.operators import resample, series
 from spendcast.schemas import SERIES_KEYS
+from spendcast.config import shared_root
 from spendcast.sources.tables import Inputs
 
 
@@ -21,11 +22,22 @@ class SpendStages:
     """Curation, series selection and resampling of the bookings in ``data_dir``."""
 
     def __init__(self, spark: SparkSession, data_dir: str, strict: bool = False,
-                 bookings: DataFrame | None = None):
+                 bookings: DataFrame | None = None, curated: DataFrame | None = None):
         self.spark = spark
+        shared_root(spark)
         self.inputs = Inputs(spark, data_dir)
         self.strict = strict
         self._bookings = bookings
+        self._curated = curated
+
+    @staticmethod
+    def materialise(df: DataFrame) -> DataFrame:
+        """Store a frame that several later steps read, so its input is scanned once.
+
+        A reliable checkpoint writes to ``spark.checkpoint.dir`` (a shared folder) and
+        survives the loss of the executors that computed it.
+        """
+        return df.checkpoint(eager=True)
 
     @property
     def bookings(self) -> DataFrame:
@@ -46,6 +58,8 @@ class SpendStages:
 
     @cached_property
     def curated(self) -> DataFrame:
+        if self._curated is not None:
+            return self._curated
         i = self.inputs
         return cur.curate(self.bookings, i.item_mapping, i.categories, i.item_corrections,
                           strict=self.strict)
@@ -65,7 +79,7 @@ class SpendStages:
     # -- series -------------------------------------------------------------------------
     @cached_property
     def daily(self) -> DataFrame:
-        return series.daily_totals(self.curated)
+        return self.materialise(series.daily_totals(self.curated))
 
     @cached_property
     def cutoff(self) -> DataFrame:
@@ -94,7 +108,7 @@ class SpendStages:
 
     @cached_property
     def weekly(self) -> DataFrame:
-        return resample.month_aligned_weekly(self.selected_daily, self.cutoff)
+        return self.materialise(resample.month_aligned_weekly(self.selected_daily, self.cutoff))
 
     def weekly_with_dates(self, min_dates: int = 2) -> DataFrame:
         """Series of the weekly panel with at least ``min_dates`` distinct weekly dates."""
