@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 # Texts that mean "no value" after trimming, as spreadsheet exports write them.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan")
 
-# Leading or trailing white space in the Unicode sense: ASCII white space, the information
-# separators, next-line and every space or line separator (this covers tabs and no-break
-# spaces, which the built-in trim leaves in place).
-_WS = r"[\s\x{1c}-\x{1f}\x{85}\p{Z}]"
-_EDGE_WS = rf"^{_WS}+|{_WS}+$"
+# Every white-space character in the Unicode sense (Python's str.isspace): ASCII white
+# space, the four information separators, next line, the no-break and other space
+# separators of category Z, and the line and paragraph separators. Trimming strips these
+# from both ends; the built-in trim would strip only the ASCII space.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip_text(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; inner spaces stay."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, _EDGE_WS, "")
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITESPACE))
 
 
 def clean_text(col: Column | str, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:

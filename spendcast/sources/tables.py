@@ -26,10 +26,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Fact tables grow with the data; the others are lookups of bounded size.
+FACT_TABLES = {"bookings", "exam_train", "exam_test"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of a folder of Parquet tables with its explicit schema."""
     schema = TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    df = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    return spread(df) if name in FACT_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer partitions than there are cores.
+
+    A table stored as a few large row groups is read by a few tasks; a round-robin
+    repartition lets every core work on it. Large tables made of many files already give
+    enough partitions and are left as they are, so no shuffle is added at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType,

@@ -115,7 +115,8 @@ def latest_versions_stream(stream: DataFrame, out_dir: str, checkpoint: str,
 
 
 def streamed_latest_versions(spark: SparkSession, out_dir: str) -> DataFrame:
-    versions = spark.read.schema(schemas.BOOKINGS).parquet(f"{out_dir}/versions")
+    versions = spark.read.schema(schemas.BOOKINGS).parquet(f"{out_dir}/versions") \
+        .select(*schemas.RAW_BOOKING_COLUMNS)
     return cur.latest_versions(versions)
 
 
