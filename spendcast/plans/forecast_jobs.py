@@ -291,3 +291,8 @@ def backtest_summary(scored: DataFrame) -> DataFrame:
         F.avg("abs_error").alias("mae"),
         (F.sum("abs_error") / F.sum(F.abs("actual"))).alias("wape"),
         F.count(F.lit(1)).alias("scored_months"))
+
+
+def forecast_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out error of each model, for choosing between them."""
+    return backtest_summary(forecast_backtest(spark, data_dir))

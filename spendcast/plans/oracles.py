@@ -224,6 +224,189 @@ SELECT concat_ws('__', coalesce(property_name, 'nan'), coalesce(cost_center_name
 FROM future GROUP BY ALL""")
 
 
+def _series_label_sql(prefix: str = "") -> str:
+    cols = ["property_name", "cost_center_name", "category_standard", "item_name_standard"]
+    return "concat_ws('__', " + ", ".join(f"coalesce({prefix}{c}, 'nan')" for c in cols) + ")"
+
+
+_SAME_SERIES = " AND ".join(f"{{a}}.{c} IS NOT DISTINCT FROM {{b}}.{c}" for c in
+                            ["property_name", "cost_center_name", "category_standard",
+                             "item_name_standard"])
+
+
+def _same(a: str, b: str) -> str:
+    return _SAME_SERIES.format(a=a, b=b)
+
+
+AMBIGUOUS_ITEM_MAPPINGS_SQL = _with("""
+SELECT a.item_name, count(*) AS n_mappings,
+       list_sort(list_distinct(list(a.item_name_standard) FILTER (WHERE a.item_name_standard
+                                                                  IS NOT NULL)))
+         AS item_names_standard,
+       coalesce(any_value(b.n), 0) AS booking_rows
+FROM allowed a
+LEFT JOIN (SELECT item_name, count(*) AS n FROM typed WHERE date_status = 'ok'
+           GROUP BY item_name) b ON a.item_name IS NOT DISTINCT FROM b.item_name
+GROUP BY a.item_name HAVING count(*) > 1""")
+
+UNMAPPED_ITEM_SPEND_SQL = _with("""
+SELECT item_name, count(*) AS booking_rows,
+       CAST(coalesce(sum(gross_amount), 0) AS DECIMAL(18,2)) AS gross_amount,
+       min(booking_date) AS first_date, max(booking_date) AS last_date
+FROM typed
+WHERE date_status = 'ok' AND item_name IS NOT NULL
+  AND item_name NOT IN (SELECT item_name FROM active WHERE item_name IS NOT NULL)
+GROUP BY item_name""")
+
+BAD_BOOKING_DATES_SQL = _with("""
+SELECT date_text AS booking_date_text, count(*) AS rows
+FROM typed_raw WHERE date_text IS NOT NULL AND booking_date IS NULL GROUP BY 1""")
+
+ITEM_NAME_VARIANTS_SQL = f"""
+SELECT {_norm('item_name')} AS item_name, count(DISTINCT item_name) AS spellings,
+       count(*) AS rows
+FROM bookings WHERE {_norm('item_name')} IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT item_name) >= 2
+"""
+
+LATEST_BOOKING_VERSIONS_SQL = """
+SELECT DISTINCT b.* FROM bookings b
+JOIN (SELECT entry_id, max(loaded_at) AS m FROM bookings GROUP BY entry_id) l
+  ON b.entry_id = l.entry_id AND b.loaded_at = l.m
+"""
+
+DUPLICATE_BOOKING_REPORT_SQL = """
+SELECT entry_id, count(*) AS rows, count(DISTINCT loaded_at) AS versions,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       (count(DISTINCT gross_amount) + max(CASE WHEN gross_amount IS NULL THEN 1 ELSE 0 END))
+         > 1 AS amount_changed
+FROM bookings GROUP BY entry_id HAVING count(*) >= 2
+"""
+
+STRICT_CURATE_BOOKINGS_SQL = _with("""
+SELECT c.* FROM curated c
+WHERE NOT EXISTS (SELECT 1 FROM allowed a WHERE a.item_name IS NOT DISTINCT FROM c.item_name
+                  GROUP BY a.item_name HAVING count(*) >= 2)""")
+
+MAPPING_COVERAGE_BY_PROPERTY_SQL = _with(f"""
+, rejected AS ({REJECTED_BOOKINGS_SQL[REJECTED_BOOKINGS_SQL.index('SELECT t.raw_entry_id'):]}),
+both_ AS (
+  SELECT property_name, gross_amount, 'booked' AS kind FROM typed
+  UNION ALL SELECT property_name, gross_amount, 'curated' FROM curated
+  UNION ALL SELECT {_clean('property_name')}, gross_amount, 'rejected' FROM rejected)
+SELECT property_name,
+       CAST(coalesce(sum(gross_amount) FILTER (WHERE kind = 'booked'), 0) AS DECIMAL(18,2))
+         AS booked_amount,
+       CAST(coalesce(sum(gross_amount) FILTER (WHERE kind = 'curated'), 0) AS DECIMAL(18,2))
+         AS curated_amount,
+       CAST(coalesce(sum(gross_amount) FILTER (WHERE kind = 'rejected'), 0) AS DECIMAL(18,2))
+         AS rejected_amount
+FROM both_ GROUP BY property_name""")
+
+_SERIES_MONTHS = f"""
+, months AS (
+  SELECT p.property_name, p.cost_center_name, p.category_standard, p.item_name_standard,
+         last_day(CAST(m.d AS DATE)) AS booking_date
+  FROM profile p CROSS JOIN cutoff c
+  CROSS JOIN LATERAL generate_series(date_trunc('month', p.first_date),
+                                     date_trunc('month', c.cutoff), INTERVAL 1 MONTH) m(d)),
+sums AS (SELECT {_KEYS}, last_day(booking_date) AS booking_date, sum(gross_amount) AS s
+         FROM daily GROUP BY ALL)"""
+
+MONTHLY_SERIES_TOTALS_SQL = _with(f"""
+{_SERIES_MONTHS}
+SELECT m.*, CAST(coalesce(s.s, 0) AS DECIMAL(18,2)) AS gross_amount
+FROM months m LEFT JOIN sums s ON {_same('m', 's')} AND m.booking_date = s.booking_date""")
+
+UNSELECTED_SERIES_DAILY_SQL = _with(f"""
+SELECT d.* FROM daily d JOIN flags f ON {_same('d', 'f')} WHERE f.unselected""")
+
+OWN_MONTH_WEEKLY_SQL = _with(f"""
+SELECT {_KEYS}, least({_week_end('booking_date')}, {_last_sunday('booking_date')})
+         AS booking_date,
+       CAST(sum(gross_amount) AS DECIMAL(18,2)) AS gross_amount
+FROM gap_filled GROUP BY ALL""")
+
+WEEK_OF_MONTH_CALENDAR_SQL = _with(f"""
+, days AS (
+  SELECT CAST(g.d AS DATE) AS booking_date
+  FROM (SELECT min(booking_date) AS f FROM curated) a CROSS JOIN cutoff c
+  CROSS JOIN LATERAL generate_series(a.f, c.cutoff, INTERVAL 1 DAY) g(d)),
+w AS (
+  SELECT booking_date,
+         CAST(ceil((day(booking_date) + isodow(date_trunc('month', booking_date)) - 1) / 7.0)
+              AS INTEGER) AS week_of_month
+  FROM days)
+SELECT booking_date, week_of_month,
+       CAST({_week_end("CAST(date_trunc('month', booking_date) AS DATE)")}
+            + INTERVAL (7 * (week_of_month - 1)) DAY AS DATE) AS week_sunday,
+       {_last_sunday('booking_date')} AS last_sunday, last_day(booking_date) AS month_end
+FROM w""")
+
+FORECAST_CALENDAR_SQL = _with(f"""
+, last_dates AS (SELECT {_KEYS}, max(booking_date) AS last_date FROM weekly_sums GROUP BY ALL)
+SELECT DISTINCT {_KEYS}, booking_date, 0 AS step FROM weekly_sums
+UNION ALL
+SELECT {_KEYS}, CAST(last_date + INTERVAL (7 * s.n) DAY AS DATE), CAST(s.n AS INTEGER)
+FROM last_dates CROSS JOIN range(1, 53) s(n)""")
+
+SPLIT_SERIES_LABEL_SQL = _with(f"""
+, labels AS (SELECT DISTINCT {_series_label_sql()} AS series_id FROM curated)
+SELECT series_id,
+       regexp_extract(series_id, '^(.*?)__(.*?)__(.*?)__(.*)$', 1) AS property_name,
+       regexp_extract(series_id, '^(.*?)__(.*?)__(.*?)__(.*)$', 2) AS cost_center_name,
+       regexp_extract(series_id, '^(.*?)__(.*?)__(.*?)__(.*)$', 3) AS category_standard,
+       regexp_extract(series_id, '^(.*?)__(.*?)__(.*?)__(.*)$', 4) AS item_name_standard
+FROM labels""")
+
+_FIT_COUNTS = f"""
+, dates AS (SELECT {_KEYS}, count(DISTINCT booking_date) AS n FROM weekly_sums GROUP BY ALL)"""
+
+FORECAST_FAILURES_SQL = _with(f"""
+{_FIT_COUNTS}
+SELECT {_series_label_sql()} AS series_id, {_KEYS}, 'linear_trend' AS model
+FROM dates WHERE n < 2""")
+
+FORECAST_MONTHLY_ACTUALS_SQL = _with(f"""
+{_FIT_COUNTS}
+SELECT {_series_label_sql('w.')} AS series_id, w.property_name, w.cost_center_name,
+       w.category_standard, w.item_name_standard, last_day(w.booking_date) AS booking_date,
+       CAST(sum(w.gross_amount) AS DECIMAL(18,2)) AS gross_amount
+FROM weekly_sums w JOIN dates d ON {_same('w', 'd')} CROSS JOIN cutoff c
+WHERE d.n >= 2 AND w.booking_date <= c.cutoff
+GROUP BY ALL""")
+
+AS_OF_MONTHLY_SPEND_SQL = _with("""
+, latest_curated AS (
+  SELECT DISTINCT * FROM curated
+  WHERE (entry_id, loaded_at) IN (SELECT entry_id, max(loaded_at) FROM bookings GROUP BY 1))
+SELECT property_name, category_standard, last_day(booking_date) AS booking_month,
+       CAST(coalesce(sum(gross_amount), 0) AS DECIMAL(18,2)) AS gross_amount
+FROM latest_curated GROUP BY ALL""")
+
+UPSERT_CURATED_BOOKINGS_SQL = _with("""
+SELECT DISTINCT c.*, d.copies FROM curated c
+JOIN (SELECT entry_id, loaded_at, count(*) AS copies FROM bookings GROUP BY ALL) d
+  ON c.entry_id = d.entry_id AND c.loaded_at = d.loaded_at
+WHERE (c.entry_id, c.loaded_at) IN (SELECT entry_id, max(loaded_at) FROM bookings GROUP BY 1)
+""").replace(", d.copies", "")
+
+RUN_SUMMARY_SQL = _with(f"""
+{_FIT_COUNTS}
+SELECT 'raw_bookings' AS metric, (SELECT count(*) FROM bookings) AS value
+UNION ALL SELECT 'bad_date_rows', (SELECT count(*) FROM typed WHERE date_status <> 'ok')
+UNION ALL SELECT 'raw_mapping', (SELECT count(*) FROM item_mapping)
+UNION ALL SELECT 'active_mapping', (SELECT count(*) FROM active)
+UNION ALL SELECT 'joined_rows', (SELECT count(*) FROM typed t JOIN active a
+                                 ON t.item_name IS NOT DISTINCT FROM a.item_name)
+UNION ALL SELECT 'curated_rows', (SELECT count(*) FROM curated)
+UNION ALL SELECT 'series', (SELECT count(*) FROM profile)
+UNION ALL SELECT 'selected_series', (SELECT count(*) FROM flags WHERE selected)
+UNION ALL SELECT 'unselected_series', (SELECT count(*) FROM flags WHERE unselected)
+UNION ALL SELECT 'forecast_series', (SELECT count(*) FROM dates WHERE n >= 2)
+UNION ALL SELECT 'failed_series', (SELECT count(*) FROM dates WHERE n < 2)""")
+
+
 def oracle_statements() -> dict[str, str]:
     """Statements keyed by the name of the job they restate."""
     return {
@@ -241,4 +424,29 @@ def oracle_statements() -> dict[str, str]:
         "monthly_spend_by_category": MONTHLY_SPEND_BY_CATEGORY_SQL,
         "series_label": SERIES_LABEL_SQL,
         "linear_trend_forecast": LINEAR_TREND_FORECAST_SQL,
+        "ambiguous_item_mappings": AMBIGUOUS_ITEM_MAPPINGS_SQL,
+        "unmapped_item_spend": UNMAPPED_ITEM_SPEND_SQL,
+        "bad_booking_dates": BAD_BOOKING_DATES_SQL,
+        "item_name_variants": ITEM_NAME_VARIANTS_SQL,
+        "latest_booking_versions": LATEST_BOOKING_VERSIONS_SQL,
+        "duplicate_booking_report": DUPLICATE_BOOKING_REPORT_SQL,
+        "strict_curate_bookings": STRICT_CURATE_BOOKINGS_SQL,
+        "mapping_coverage_by_property": MAPPING_COVERAGE_BY_PROPERTY_SQL,
+        "monthly_series_totals": MONTHLY_SERIES_TOTALS_SQL,
+        "unselected_series_daily": UNSELECTED_SERIES_DAILY_SQL,
+        "own_month_weekly": OWN_MONTH_WEEKLY_SQL,
+        "week_of_month_calendar": WEEK_OF_MONTH_CALENDAR_SQL,
+        "forecast_calendar": FORECAST_CALENDAR_SQL,
+        "forecast_failures": FORECAST_FAILURES_SQL,
+        "forecast_monthly_actuals": FORECAST_MONTHLY_ACTUALS_SQL,
+        "as_of_monthly_spend": AS_OF_MONTHLY_SPEND_SQL,
+        "run_summary": RUN_SUMMARY_SQL,
+        "upsert_curated_bookings": UPSERT_CURATED_BOOKINGS_SQL,
+        "split_series_label": SPLIT_SERIES_LABEL_SQL,
+        "curated_csv_round_trip": CURATED_BOOKINGS_SQL,
+        "restart_curation_after_stop": CURATED_BOOKINGS_SQL,
+        "stream_curate_bookings": CURATED_BOOKINGS_SQL,
+        "stream_daily_series_totals": DAILY_SERIES_TOTALS_SQL,
+        "stream_latest_versions": LATEST_BOOKING_VERSIONS_SQL,
+        "resume_forecast_after_stop": LINEAR_TREND_FORECAST_SQL,
     }

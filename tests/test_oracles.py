@@ -2,7 +2,7 @@
 
 import pytest
 
-from spendcast.plans import curation_jobs, forecast_jobs, series_jobs
+from spendcast.plans import curation_jobs, forecast_jobs, incremental_jobs, series_jobs
 from spendcast.plans.oracles import oracle_statements
 from tests.oracle import compare
 
@@ -21,11 +21,37 @@ JOBS = {
     "monthly_spend_by_category": series_jobs.monthly_spend_by_category,
     "series_label": series_jobs.series_label_table,
     "linear_trend_forecast": forecast_jobs.linear_trend_forecast,
+    "ambiguous_item_mappings": curation_jobs.ambiguous_item_mappings,
+    "unmapped_item_spend": curation_jobs.unmapped_item_spend,
+    "bad_booking_dates": curation_jobs.bad_booking_dates,
+    "item_name_variants": curation_jobs.item_name_variants,
+    "latest_booking_versions": curation_jobs.latest_booking_versions,
+    "duplicate_booking_report": curation_jobs.duplicate_booking_report,
+    "strict_curate_bookings": curation_jobs.strict_curate_bookings,
+    "mapping_coverage_by_property": curation_jobs.mapping_coverage_by_property,
+    "curated_csv_round_trip": curation_jobs.curated_csv_round_trip,
+    "monthly_series_totals": series_jobs.monthly_series_totals,
+    "unselected_series_daily": series_jobs.unselected_series_daily,
+    "own_month_weekly": series_jobs.own_month_weekly,
+    "week_of_month_calendar": series_jobs.week_of_month_calendar,
+    "split_series_label": series_jobs.split_series_label,
+    "as_of_monthly_spend": series_jobs.as_of_monthly_spend,
+    "forecast_calendar": forecast_jobs.forecast_calendar,
+    "forecast_failures": forecast_jobs.forecast_failures,
+    "forecast_monthly_actuals": forecast_jobs.forecast_monthly_actuals,
+    "run_summary": forecast_jobs.run_summary,
+    "restart_curation_after_stop": incremental_jobs.restart_curation_after_stop,
+    "upsert_curated_bookings": incremental_jobs.upsert_curated_bookings,
 }
 
+# Statements restating queries whose runs stop and restart or stream; those runs are
+# checked in test_incremental and test_streaming.
+DRIVEN_ELSEWHERE = {"stream_curate_bookings", "stream_daily_series_totals",
+                    "stream_latest_versions", "resume_forecast_after_stop"}
+
 
 def test_every_statement_has_a_job():
-    assert set(oracle_statements()) == set(JOBS)
+    assert set(oracle_statements()) == set(JOBS) | DRIVEN_ELSEWHERE
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
