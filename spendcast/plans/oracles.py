@@ -407,6 +407,127 @@ UNION ALL SELECT 'forecast_series', (SELECT count(*) FROM dates WHERE n >= 2)
 UNION ALL SELECT 'failed_series', (SELECT count(*) FROM dates WHERE n < 2)""")
 
 
+_NUMERIC = ["writing_score", "reading_score"]
+_CATEGORICAL = ["gender", "race_ethnicity", "parental_level_of_education", "lunch",
+                "test_preparation_course"]
+_ORDER = "CASE column_name " + " ".join(f"WHEN '{c}' THEN {i}" for i, c in
+                                        enumerate(_CATEGORICAL)) + " END"
+
+EXAM_STATISTICS_CTES = f"""
+med AS (SELECT {", ".join(f"median({c}) AS {c}" for c in _NUMERIC)} FROM exam_train),
+num AS (
+  {" UNION ALL ".join(
+      f"SELECT '{c}' AS column_name, {i} AS position, (SELECT {c} FROM med) AS median, "
+      f"avg(coalesce(t.{c}, (SELECT {c} FROM med))) AS mean, "
+      f"stddev_pop(coalesce(t.{c}, (SELECT {c} FROM med))) AS sd FROM exam_train t"
+      for i, c in enumerate(_NUMERIC))}),
+cat_rows AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS level FROM exam_train"
+                      for c in _CATEGORICAL)}),
+counts AS (SELECT column_name, level, count(*) AS n FROM cat_rows GROUP BY ALL),
+totals AS (SELECT column_name, sum(n) AS total, sum(n) FILTER (WHERE level IS NULL) AS nulls
+           FROM counts GROUP BY 1),
+modes AS (
+  SELECT column_name, level AS mode FROM (
+    SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, level) AS r
+    FROM counts WHERE level IS NOT NULL) WHERE r = 1),
+sizes AS (SELECT column_name, count(*) AS size, {_ORDER} AS ord FROM counts
+          WHERE level IS NOT NULL GROUP BY 1),
+offsets AS (
+  SELECT column_name, {len(_NUMERIC)} + coalesce(sum(size) OVER (ORDER BY ord
+         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS offset FROM sizes),
+levels AS (
+  SELECT c.column_name, c.level,
+         (c.n + CASE WHEN c.level = m.mode THEN coalesce(t.nulls, 0) ELSE 0 END) / t.total
+           AS share,
+         CAST(o.offset + row_number() OVER (PARTITION BY c.column_name ORDER BY c.level) - 1
+              AS INTEGER) AS position
+  FROM counts c JOIN modes m USING (column_name) JOIN totals t USING (column_name)
+  JOIN offsets o USING (column_name) WHERE c.level IS NOT NULL)
+"""
+
+FIT_EXAM_PREPROCESSOR_SQL = f"""
+WITH {EXAM_STATISTICS_CTES.strip()}
+SELECT column_name, 'median' AS statistic, NULL AS level, CAST(median AS DOUBLE) AS value,
+       CAST(NULL AS INTEGER) AS position FROM num
+UNION ALL SELECT column_name, 'mean', NULL, mean, NULL FROM num
+UNION ALL SELECT column_name, 'scale', NULL, CASE WHEN sd = 0 THEN 1.0 ELSE sd END, position
+  FROM num
+UNION ALL SELECT column_name, 'mode', mode, NULL, NULL FROM modes
+UNION ALL SELECT column_name, 'share', level, share, position FROM levels
+UNION ALL SELECT column_name, 'scale', level,
+  CASE WHEN share * (1 - share) = 0 THEN 1.0 ELSE sqrt(share * (1 - share)) END, position
+  FROM levels
+"""
+
+EXAM_FEATURE_LAYOUT_SQL = f"""
+WITH {EXAM_STATISTICS_CTES.strip()}
+SELECT position, column_name AS feature FROM num
+UNION ALL SELECT position, column_name || '=' || level FROM levels
+"""
+
+
+def _exam_values(table: str, split: str) -> str:
+    nums = " UNION ALL ".join(
+        f"SELECT t.student_id, n.position, "
+        f"(coalesce(t.{c}, n.median) - n.mean) / (CASE WHEN n.sd = 0 THEN 1.0 ELSE n.sd END) "
+        f"AS value FROM {table} t, num n WHERE n.column_name = '{c}'" for c in _NUMERIC)
+    cats = " UNION ALL ".join(
+        f"SELECT t.student_id, l.position, "
+        f"(CASE WHEN coalesce(t.{c}, m.mode) = l.level THEN 1.0 ELSE 0.0 END) / "
+        f"(CASE WHEN l.share * (1 - l.share) = 0 THEN 1.0 ELSE sqrt(l.share * (1 - l.share)) "
+        f"END) AS value FROM {table} t, levels l, modes m "
+        f"WHERE l.column_name = '{c}' AND m.column_name = '{c}'" for c in _CATEGORICAL)
+    return (f"SELECT '{split}' AS split, v.student_id, list(v.value ORDER BY v.position) "
+            f"AS features, CAST(any_value(x.math_score) AS DOUBLE) AS target "
+            f"FROM ({nums} UNION ALL {cats}) v JOIN {table} x USING (student_id) "
+            f"GROUP BY v.student_id")
+
+
+PREPARE_EXAM_FEATURES_SQL = f"""
+WITH {EXAM_STATISTICS_CTES.strip()}
+{_exam_values('exam_train', 'train')}
+UNION ALL
+{_exam_values('exam_test', 'test')}
+"""
+
+APPLY_SAVED_PREPROCESSOR_SQL = f"""
+WITH {EXAM_STATISTICS_CTES.strip()}
+SELECT student_id, features, target FROM ({_exam_values('exam_test', 'test')})
+"""
+
+UNSEEN_LEVEL_CHECK_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS level, count(*) AS rows FROM exam_test "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {c} FROM exam_train WHERE {c} IS NOT NULL) "
+    f"GROUP BY 2" for c in _CATEGORICAL)
+
+_LINEAR = LINEAR_TREND_FORECAST_SQL.strip()
+
+PROPERTY_FORECAST_ROLLUP_SQL = f"""
+SELECT property_name, booking_date, sum(predicted) AS predicted, count(*) AS series
+FROM ({_LINEAR}) GROUP BY ALL
+"""
+
+CATEGORY_FORECAST_ROLLUP_SQL = f"""
+SELECT category_standard, booking_date, sum(predicted) AS predicted, count(*) AS series
+FROM ({_LINEAR}) GROUP BY ALL
+"""
+
+MULTI_MODEL_FORECAST_UNION_SQL = _with(f"""
+, fit AS (
+  SELECT {_KEYS}, avg(CAST(gross_amount AS DOUBLE)) AS mean_amount,
+         max(booking_date) AS last_date
+  FROM weekly_sums GROUP BY ALL HAVING count(DISTINCT booking_date) >= 2),
+future AS (
+  SELECT f.*, CAST(f.last_date + INTERVAL (7 * s.n) DAY AS DATE) AS booking_date
+  FROM fit f CROSS JOIN range(1, 53) s(n))
+SELECT {_series_label_sql()} AS series_id, {_KEYS}, last_day(booking_date) AS booking_date,
+       greatest(0.0, sum(mean_amount)) AS predicted, 'weekly_mean' AS model
+FROM future GROUP BY ALL""")
+MULTI_MODEL_FORECAST_UNION_SQL = (f"SELECT * FROM ({MULTI_MODEL_FORECAST_UNION_SQL.strip()})\n"
+                                  f"UNION ALL\nSELECT * FROM ({_LINEAR})\n")
+
+
 def oracle_statements() -> dict[str, str]:
     """Statements keyed by the name of the job they restate."""
     return {
@@ -443,6 +564,14 @@ def oracle_statements() -> dict[str, str]:
         "run_summary": RUN_SUMMARY_SQL,
         "upsert_curated_bookings": UPSERT_CURATED_BOOKINGS_SQL,
         "split_series_label": SPLIT_SERIES_LABEL_SQL,
+        "fit_exam_preprocessor": FIT_EXAM_PREPROCESSOR_SQL,
+        "exam_feature_layout": EXAM_FEATURE_LAYOUT_SQL,
+        "prepare_exam_features": PREPARE_EXAM_FEATURES_SQL,
+        "apply_saved_preprocessor": APPLY_SAVED_PREPROCESSOR_SQL,
+        "unseen_level_check": UNSEEN_LEVEL_CHECK_SQL,
+        "property_forecast_rollup": PROPERTY_FORECAST_ROLLUP_SQL,
+        "category_forecast_rollup": CATEGORY_FORECAST_ROLLUP_SQL,
+        "multi_model_forecast_union": MULTI_MODEL_FORECAST_UNION_SQL,
         "curated_csv_round_trip": CURATED_BOOKINGS_SQL,
         "restart_curation_after_stop": CURATED_BOOKINGS_SQL,
         "stream_curate_bookings": CURATED_BOOKINGS_SQL,

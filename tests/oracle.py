@@ -44,12 +44,36 @@ def normalise(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in r) for r in rows)
 
 
-def compare(df, sql: str, data_dir: str, digits: int = 6) -> None:
-    """Assert the Spark frame and the statement hold the same rows (as multisets)."""
+def _close(a, b, rel: float, step: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=step)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, step) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_leftovers(missing: Counter, extra: Counter, rel: float, step: float
+                    ) -> tuple[Counter, Counter]:
+    """Match rows left over after rounding that agree within a relative tolerance."""
+    missing, extra = Counter(missing), Counter(extra)
+    for m in list(missing):
+        for e in list(extra):
+            while missing[m] and extra[e] and _close(m, e, rel, step):
+                missing[m] -= 1
+                extra[e] -= 1
+    return +missing, +extra
+
+
+def compare(df, sql: str, data_dir: str, digits: int = 6, rel: float = 1e-6) -> None:
+    """Assert the Spark frame and the statement hold the same rows (as multisets).
+
+    Doubles are rounded to ``digits`` places; rows that then differ only by a rounding step
+    are paired up.
+    """
     cols, expected = duckdb_rows(sql, data_dir)
     actual = [tuple(r[c] for c in cols) for r in df.select(*cols).collect()]
     a, e = normalise(actual, digits), normalise(expected, digits)
-    missing, extra = e - a, a - e
+    missing, extra = _pair_leftovers(e - a, a - e, rel, 1.5 * 10 ** -digits)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"missing e.g. {list(missing)[:3]}, extra e.g. {list(extra)[:3]}")

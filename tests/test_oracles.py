@@ -2,7 +2,8 @@
 
 import pytest
 
-from spendcast.plans import curation_jobs, forecast_jobs, incremental_jobs, series_jobs
+from spendcast.plans import (curation_jobs, feature_jobs, forecast_jobs, incremental_jobs,
+                             series_jobs)
 from spendcast.plans.oracles import oracle_statements
 from tests.oracle import compare
 
@@ -42,6 +43,14 @@ JOBS = {
     "run_summary": forecast_jobs.run_summary,
     "restart_curation_after_stop": incremental_jobs.restart_curation_after_stop,
     "upsert_curated_bookings": incremental_jobs.upsert_curated_bookings,
+    "fit_exam_preprocessor": feature_jobs.fit_exam_preprocessor,
+    "exam_feature_layout": feature_jobs.exam_feature_layout,
+    "prepare_exam_features": feature_jobs.prepare_exam_features,
+    "apply_saved_preprocessor": feature_jobs.apply_saved_preprocessor,
+    "unseen_level_check": feature_jobs.unseen_level_check,
+    "property_forecast_rollup": forecast_jobs.property_forecast_rollup,
+    "category_forecast_rollup": forecast_jobs.category_forecast_rollup,
+    "multi_model_forecast_union": forecast_jobs.multi_model_forecast_union,
 }
 
 # Statements restating queries whose runs stop and restart or stream; those runs are
