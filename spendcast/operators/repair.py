@@ -9,83 +9,70 @@ neighbours are, by default, the farthest non-negative values within ``J`` on eac
 ``(a/(da+1) + b/(db+1)) / (1/(da+1) + 1/(db+1))``. Neighbours always come from the
 original vector.
 
-The repair is written with Spark's higher-order array functions, so it runs inside the
-JVM on one array per series; a weekly vector is bounded by the weeks of history plus the
+The repair runs inside the JVM: window functions locate the neighbours and one array per
+series holds the values. A weekly vector is bounded by the weeks of history plus the
 forecast horizon, whatever the number of bookings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FARTHEST = "farthest"
 NEAREST = "nearest"
 
 
-def repair_vector(v: Column, mode: str = FARTHEST) -> Column:
-    """The repaired copy of an ``array<double>`` column.
-
-    For each negative element one ``aggregate`` walks the distances ``1..min(i, n-1-i)``
-    outwards, noting non-negative neighbours on both sides, and stops once both sides have
-    one: with ``farthest`` a later find on a side replaces the earlier one, with ``nearest``
-    the first find stays. The walk is linear in the reach, so a vector costs at most
-    ``n^2 / 4`` steps.
-    """
-    if mode not in (FARTHEST, NEAREST):
-        raise ValueError(f"unknown repair mode {mode!r}")
-    n = F.size(v)
-    init = F.struct(F.lit(None).cast("double").alias("a"), F.lit(None).cast("int").alias("da"),
-                    F.lit(None).cast("double").alias("b"), F.lit(None).cast("int").alias("db"),
-                    F.lit(False).alias("done"))
-
-    def repair_at(x: Column, i: Column) -> Column:
-        reach = F.least(i, n - 1 - i)
-        steps = F.when((x < 0) & (reach >= 1), F.sequence(F.lit(1), reach)) \
-            .otherwise(F.array().cast("array<int>"))
-
-        def step(acc: Column, d: Column) -> Column:
-            left, right = F.get(v, i - d), F.get(v, i + d)
-            take_left = ~acc["done"] & (left >= 0)
-            take_right = ~acc["done"] & (right >= 0)
-            if mode == NEAREST:
-                take_left = take_left & acc["da"].isNull()
-                take_right = take_right & acc["db"].isNull()
-            da = F.when(take_left, d).otherwise(acc["da"])
-            db = F.when(take_right, d).otherwise(acc["db"])
-            return F.struct(F.when(take_left, left).otherwise(acc["a"]).alias("a"),
-                            da.alias("da"),
-                            F.when(take_right, right).otherwise(acc["b"]).alias("b"),
-                            db.alias("db"),
-                            (acc["done"] | (da.isNotNull() & db.isNotNull())).alias("done"))
-
-        found = F.aggregate(steps, init, step)
-        wa, wb = F.lit(1.0) / (found["da"] + 1), F.lit(1.0) / (found["db"] + 1)
-        mean = (found["a"] * wa + found["b"] * wb) / (wa + wb)
-        return F.when((x < 0) & found["done"], mean).otherwise(x)
-
-    return F.transform(v, repair_at)
-
-
 def repair_panel(panel: DataFrame, keys: list[str], order: list[str], value: str,
                  mode: str = FARTHEST) -> DataFrame:
-    """Repair ``value`` of every group of ``keys``, ordered by the ``order`` columns.
+    """Repair ``value`` within every group of ``keys``, ordered by the ``order`` columns.
 
     Returns one row per input row with ``position`` (0-based within the group), the
     ``order`` columns, ``value`` as double and ``repaired``.
+
+    Window functions give every position the index of the nearest non-negative value at or
+    before it (``prev``) and at or after it (``next``). For a negative value at ``i`` the
+    nearest distances are ``dl = i - prev[i]`` and ``dr = next[i] - i``; with
+    ``J = max(dl, dr)`` the farthest non-negative value within ``J`` on the left is at
+    ``next[i - J]`` and on the right at ``prev[i + J]``. Each element then costs a few array
+    lookups, whatever the distances.
     """
-    items = F.struct(*[F.col(c) for c in order], F.col(value).cast("double").alias("_v"))
-    vectors = panel.groupBy(*keys).agg(F.array_sort(F.collect_list(items)).alias("_items"))
-    with_values = vectors.select(*keys, "_items",
-                                 F.transform("_items", lambda s: s["_v"]).alias("_vals"))
-    with_repair = with_values.select(*keys, "_items",
-                                     repair_vector(F.col("_vals"), mode).alias("_rep"))
-    zipped = F.arrays_zip(F.col("_items").alias("item"), F.col("_rep").alias("rep"))
-    exploded = with_repair.select(*keys, F.posexplode(zipped).alias("position", "_z"))
-    return exploded.select(*keys, F.col("position").cast("int").alias("position"),
-                           *[F.col("_z.item")[c].alias(c) for c in order],
-                           F.col("_z.item._v").alias(value),
-                           F.col("_z.rep").alias("repaired"))
+    if mode not in (FARTHEST, NEAREST):
+        raise ValueError(f"unknown repair mode {mode!r}")
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    rows = panel.select(*keys, *order, F.col(value).cast("double").alias("_v")) \
+        .withColumn("position", (F.row_number().over(ordered) - 1).cast("int"))
+    by_pos = Window.partitionBy(*keys).orderBy("position")
+    non_negative = F.when(F.col("_v") >= 0, F.col("position"))
+    rows = (rows
+            .withColumn("_prev", F.last(non_negative, ignorenulls=True).over(
+                by_pos.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("_next", F.first(non_negative, ignorenulls=True).over(
+                by_pos.rowsBetween(Window.currentRow, Window.unboundedFollowing))))
+    items = F.struct("position", *order, "_v", "_prev", "_next")
+    vectors = rows.groupBy(*keys).agg(F.array_sort(F.collect_list(items)).alias("_items"))
+
+    def repair_at(item: Column) -> Column:
+        n = F.size("_items")
+        i, x = item["position"], item["_v"]
+        dl, dr = i - item["_prev"], item["_next"] - i
+        j = F.greatest(dl, dr)
+        reachable = dl.isNotNull() & dr.isNotNull() & (j <= F.least(i, n - 1 - i))
+        if mode == FARTHEST:
+            left = F.get("_items", i - j)["_next"]
+            right = F.get("_items", i + j)["_prev"]
+        else:
+            left, right = item["_prev"], item["_next"]
+        a, b = F.get("_items", left)["_v"], F.get("_items", right)["_v"]
+        wa, wb = F.lit(1.0) / (i - left + 1), F.lit(1.0) / (right - i + 1)
+        mean = (a * wa + b * wb) / (wa + wb)
+        fixed = F.when((x < 0) & reachable, mean).otherwise(x)
+        return F.struct(*[item[c] for c in ["position", *order, "_v"]], fixed.alias("_r"))
+
+    repaired = vectors.select(*keys, F.explode(F.transform("_items", repair_at)).alias("_z"))
+    return repaired.select(*keys, F.col("_z.position").alias("position"),
+                           *[F.col("_z")[c].alias(c) for c in order],
+                           F.col("_z._v").alias(value), F.col("_z._r").alias("repaired"))
 
 
 def repair_counts(repaired: DataFrame, keys: list[str], value: str = "value") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spendcast.operators import curate as cur
 from spendcast.operators import resample, series
 from spendcast.schemas import SERIES_KEYS
-from spendcast.config import shared_root
+from spendcast.config import new_run_dir, shared_root
 from spendcast.sources.tables import Inputs
 
 
@@ -30,14 +30,16 @@ class SpendStages:
         self._bookings = bookings
         self._curated = curated
 
-    @staticmethod
-    def materialise(df: DataFrame) -> DataFrame:
-        """Store a frame that several later steps read, so its input is scanned once.
+    def materialise(self, df: DataFrame, name: str) -> DataFrame:
+        """Store a frame that several later steps read, so its input is computed once.
 
-        A reliable checkpoint writes to ``spark.checkpoint.dir`` (a shared folder) and
-        survives the loss of the executors that computed it.
+        The frame is written as a Parquet table under the shared folder named by
+        ``spark.checkpoint.dir`` and read back: the lineage is cut, the table survives the
+        loss of the executors that computed it, and it is computed in a single pass.
         """
-        return df.checkpoint(eager=True)
+        path = new_run_dir(self.spark, "stages") + "/" + name
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     @property
     def bookings(self) -> DataFrame:
@@ -79,7 +81,7 @@ class SpendStages:
     # -- series -------------------------------------------------------------------------
     @cached_property
     def daily(self) -> DataFrame:
-        return self.materialise(series.daily_totals(self.curated))
+        return self.materialise(series.daily_totals(self.curated), "daily")
 
     @cached_property
     def cutoff(self) -> DataFrame:
@@ -108,7 +110,8 @@ class SpendStages:
 
     @cached_property
     def weekly(self) -> DataFrame:
-        return self.materialise(resample.month_aligned_weekly(self.selected_daily, self.cutoff))
+        return self.materialise(resample.month_aligned_weekly(self.selected_daily, self.cutoff),
+                                "weekly")
 
     def weekly_with_dates(self, min_dates: int = 2) -> DataFrame:
         """Series of the weekly panel with at least ``min_dates`` distinct weekly dates."""

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spendcast.operators.repair import repair_vector
+from spendcast.operators.repair import repair_panel
 
 
 def brute_force(v, mode="farthest"):
@@ -30,8 +30,14 @@ def brute_force(v, mode="farthest"):
 
 
 def repaired(spark, vectors, mode="farthest"):
-    df = spark.createDataFrame([([float(x) for x in v],) for v in vectors], "v array<double>")
-    return [r[0] for r in df.select(repair_vector(F.col("v"), mode)).collect()]
+    rows = [(k, p, float(x)) for k, v in enumerate(vectors) for p, x in enumerate(v)]
+    panel = spark.createDataFrame(rows, "k int, p int, v double")
+    out = repair_panel(panel, ["k"], ["p"], "v", mode).collect()
+    got = [[None] * len(v) for v in vectors]
+    for r in out:
+        assert r.position == r.p
+        got[r.k][r.p] = r.repaired
+    return got
 
 
 def close(a, b):
