@@ -38,7 +38,12 @@ def canonical_id(col: Column | str, null_tokens: tuple[str, ...] = NULL_TOKENS)
     return F.regexp_replace(clean_text(col, null_tokens), r"^(\d+)\.0$", "$1")
 
 
+# A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def is_numeric_zero(col: Column | str, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """True when the trimmed text reads as the number 0 (``0``, ``0.0``, ``00``); else false."""
-    value = clean_text(col, null_tokens).try_cast("double")
+    text = clean_text(col, null_tokens)
+    value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
     return F.coalesce(value == F.lit(0.0), F.lit(False))

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spendcast import schemas
 from spendcast.config import new_run_dir
+from spendcast.functions.dates import parse_booking_date
 from spendcast.functions.text import clean_text, normalise_name, strip_text
 from spendcast.functions.joins import bounded_broadcast, null_safe_on
 from spendcast.operators import curate as cur
@@ -32,17 +34,17 @@ def write_curation(stages: SpendStages, out_dir: str, mode: str = "overwrite") -
 
 
 def read_curated(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(_wide_schema()).parquet(folder).select(*schemas.CURATED_COLUMNS)
+    return spark.read.schema(wide_schema()).parquet(folder).select(*schemas.CURATED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    wide = spark.read.schema(_wide_schema()).parquet(folder)
+    wide = spark.read.schema(wide_schema()).parquet(folder)
     return wide.select(*[F.col(cur.RAW_PREFIX + c).alias(c) for c in schemas.RAW_BOOKING_COLUMNS],
                        "reason")
 
 
-def _wide_schema():
-    from pyspark.sql.types import StringType, StructField, StructType
+def wide_schema() -> StructType:
+    """Schema of the stored curation outcomes: curated columns, raw columns and reason."""
     fields = list(schemas.CURATED.fields)
     fields += [StructField(cur.RAW_PREFIX + f.name, f.dataType) for f in schemas.BOOKINGS.fields]
     fields.append(StructField("reason", StringType()))
@@ -148,7 +150,6 @@ def mapping_coverage_by_property(spark: SparkSession, data_dir: str) -> DataFram
 
 def bad_booking_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking-date texts that do not parse, with their row counts."""
-    from spendcast.functions.dates import parse_booking_date
     bookings = read_table(spark, data_dir, "bookings")
     text = clean_text("booking_date")
     bad = bookings.select(text.alias("booking_date_text")) \

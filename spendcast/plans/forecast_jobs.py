@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.config import new_run_dir
+from spendcast.functions.joins import bounded_broadcast
 from spendcast.functions.labels import series_label
 from spendcast.operators import fanout, forecast, series
 from spendcast.operators.models import MODELS, SeriesModel
@@ -141,7 +142,6 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and series counts at each stage, as one report table."""
     stages = SpendStages(spark, data_dir)
     i = stages.inputs
-    from spendcast.functions.joins import bounded_broadcast, null_safe_on
     active = stages.active_mapping
     right = bounded_broadcast(active.select(F.col("item_name").alias("_m")),
                               i.item_mapping.count())

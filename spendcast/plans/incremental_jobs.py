@@ -24,7 +24,7 @@ from spendcast.config import new_run_dir
 from spendcast.operators import curate as cur
 from spendcast.operators import fanout, forecast
 from spendcast.operators.models import SeriesModel
-from spendcast.plans.curation_jobs import _wide_schema
+from spendcast.plans.curation_jobs import wide_schema
 from spendcast.plans.forecast_jobs import LINEAR_TREND, SeriesPanels, forecast_from_raw
 from spendcast.schemas import SERIES_KEYS
 from spendcast.sources.tables import Inputs
@@ -107,10 +107,10 @@ class IncrementalCuration:
     def _committed_outcomes(self) -> DataFrame:
         keys = sorted(self.log.committed())
         if not keys:
-            return self.spark.createDataFrame([], _wide_schema()).withColumn(
+            return self.spark.createDataFrame([], wide_schema()).withColumn(
                 "outcome", F.lit(None).cast("string"))
         paths = [_batch_folder(f"{self.state_dir}/outcomes", k) for k in keys]
-        schema = StructType(_wide_schema().fields + [StructField("outcome", StringType())])
+        schema = StructType(wide_schema().fields + [StructField("outcome", StringType())])
         return self.spark.read.schema(schema).option("basePath", f"{self.state_dir}/outcomes") \
             .parquet(*paths).drop("batch")
 
@@ -169,7 +169,7 @@ class UpsertCuration:
         return versions.groupBy("entry_id").agg(F.max("loaded_at").alias("_latest"))
 
     def _current_outcomes(self) -> DataFrame | None:
-        schema = StructType(_wide_schema().fields + [StructField("outcome", StringType())])
+        schema = StructType(wide_schema().fields + [StructField("outcome", StringType())])
         outcomes = self._read("outcomes", schema)
         latest = self._current_versions()
         if outcomes is None:

@@ -17,8 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from spendcast import schemas
 from spendcast.functions.text import clean_text
 from spendcast.operators import curate as cur
-from spendcast.operators import series
-from spendcast.plans.curation_jobs import _wide_schema
+from spendcast.plans.curation_jobs import wide_schema
 from spendcast.schemas import SERIES_KEYS
 from spendcast.sources.tables import Inputs
 
@@ -54,7 +53,7 @@ def curate_stream(stream: DataFrame, inputs: Inputs, out_dir: str, checkpoint: s
 
 
 def _batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = StructType(_wide_schema().fields + [StructField("batch_id", LongType()),
+    schema = StructType(wide_schema().fields + [StructField("batch_id", LongType()),
                                                  StructField("outcome", StringType())])
     return spark.read.schema(schema).parquet(f"{out_dir}/batches")
 

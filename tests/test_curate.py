@@ -1,8 +1,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from spendcast import schemas
 from spendcast.operators import curate as cur
 from spendcast.sources import sinks

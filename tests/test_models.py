@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from spendcast.operators import fanout, forecast
 from spendcast.operators.models import LinearTrendModel, TrendSeasonModel, WeeklyMeanModel
-from spendcast.schemas import SERIES_KEYS
 
 
 def sundays(n, start=dt.date(2020, 1, 5)):

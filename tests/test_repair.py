@@ -2,7 +2,6 @@ import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from spendcast.operators.repair import repair_panel
 
