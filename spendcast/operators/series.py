@@ -48,11 +48,13 @@ def activity_profile(daily: DataFrame, keys: list[str] = SERIES_KEYS,
     day of any series. With ``approximate`` the three distinct counts use HyperLogLog
     sketches of relative deviation ``rsd`` instead of exact distinct counts.
     """
-    week = F.struct(F.extract(F.lit("YEAROFWEEK"), "booking_date"), F.weekofyear("booking_date"))
+    # ISO week-year and week as one integer (for example 202501), so 2024-12-30 and
+    # 2025-01-02 fall in the same week.
+    week = F.extract(F.lit("YEAROFWEEK"), "booking_date") * 100 + F.weekofyear("booking_date")
     month = month_start("booking_date")
     if approximate:
         counts = [F.greatest(F.approx_count_distinct("booking_date", rsd), F.lit(1)),
-                  F.greatest(F.approx_count_distinct(F.to_json(week), rsd), F.lit(1)),
+                  F.greatest(F.approx_count_distinct(week, rsd), F.lit(1)),
                   F.greatest(F.approx_count_distinct(month, rsd), F.lit(1))]
     else:
         counts = [F.count_distinct("booking_date"), F.count_distinct(week),
