@@ -42,7 +42,7 @@ def weekly_from_gap_filled(filled: DataFrame, keys: list[str] = SERIES_KEYS,
                            late_start_moves: bool = True) -> DataFrame:
     """Month-aligned weekly sums of a gap-filled daily panel (the direct definition)."""
     first = series_bounds(filled, keys)
-    labelled = join_series(filled, first, keys)
+    labelled = join_series(filled, first, keys, broadcast_right=True)
     label = month_aligned_label(F.col("booking_date"), F.col("first_date"), late_start_moves)
     return (labelled.groupBy(*keys, F.last_day("booking_date").alias("source_month"),
                              label.alias("week_date"))
@@ -62,7 +62,7 @@ def month_aligned_weekly(daily: DataFrame, cutoff: DataFrame, keys: list[str] =
     Sunday on or after its first days, so that Sunday appears under two source months.
     """
     first = series_bounds(daily, keys)
-    labelled = join_series(daily, first, keys)
+    labelled = join_series(daily, first, keys, broadcast_right=True)
     label = month_aligned_label(F.col("booking_date"), F.col("first_date"), late_start_moves)
     sparse = labelled.select(*keys, F.last_day("booking_date").alias("source_month"),
                              label.alias("week_date"), "gross_amount")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.dates import month_index, month_start
-from spendcast.functions.joins import null_safe_on
+from spendcast.functions.joins import bounded_broadcast, null_safe_on
 from spendcast.schemas import MONEY, SERIES_KEYS
 
 # Selection thresholds: selected series have at least this many active days and were
@@ -83,8 +83,12 @@ def eligibility(profile: DataFrame, keys: list[str] = SERIES_KEYS,
 
 
 def restrict_to(panel: DataFrame, series: DataFrame, keys: list[str] = SERIES_KEYS) -> DataFrame:
-    """Rows of ``panel`` whose series is in ``series``, matched null-safely on all keys."""
-    right = series.select(*keys)
+    """Rows of ``panel`` whose series is in ``series``, matched null-safely on all keys.
+
+    The series table has one row per series, far fewer than the panel; it is broadcast
+    when its counted size is within the broadcast bound.
+    """
+    right = bounded_broadcast(series.select(*keys))
     return panel.join(right, null_safe_on(panel, right, keys), "left_semi")
 
 
@@ -102,9 +106,13 @@ def series_bounds(daily: DataFrame, keys: list[str] = SERIES_KEYS) -> DataFrame:
 
 
 def join_series(left: DataFrame, right: DataFrame, keys: list[str] = SERIES_KEYS,
-                how: str = "inner") -> DataFrame:
-    """Null-safe join on the series keys keeping the left key columns once."""
-    renamed = right
+                how: str = "inner", broadcast_right: bool = False) -> DataFrame:
+    """Null-safe join on the series keys keeping the left key columns once.
+
+    With ``broadcast_right`` the right side (one row per series) is broadcast when its
+    counted size is within the broadcast bound.
+    """
+    renamed = bounded_broadcast(right) if broadcast_right else right
     for k in keys:
         renamed = renamed.withColumnRenamed(k, "_r_" + k)
     cond = null_safe_on(left, renamed, keys, ["_r_" + k for k in keys])
