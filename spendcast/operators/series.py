@@ -40,25 +40,39 @@ def spend_cutoff(curated_or_daily: DataFrame) -> DataFrame:
             .select("latest_date", F.last_day("latest_date").alias("cutoff")))
 
 
+def _bitmap_distinct(index: F.Column) -> F.Column:
+    """Exact distinct count of a small non-negative integer, as one mergeable bitmap.
+
+    Indexes below 32768 fit one bitmap bucket, which covers week indexes until the year
+    2528 and month indexes until the year 4630.
+    """
+    return F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(index + 1)))
+
+
 def activity_profile(daily: DataFrame, keys: list[str] = SERIES_KEYS,
-                     approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+                     approximate: bool = False) -> DataFrame:
     """Per series: active days, ISO weeks and months, first and last day, and recency.
 
     ``months_difference`` counts calendar months from the series' last day to the latest
-    day of any series. With ``approximate`` the three distinct counts use HyperLogLog
-    sketches of relative deviation ``rsd`` instead of exact distinct counts.
+    day of any series. The default counts use exact distinct aggregation. The
+    ``approximate`` variant, meant for dashboards over many series, avoids distinct
+    aggregation altogether: ``daily`` has one row per series and day, so days are a row
+    count, and weeks and months are counted with bitmaps of their indexes in a single
+    partial-aggregation pass (the counts are then exact too).
     """
+    d = F.col("booking_date")
     # ISO week-year and week as one integer (for example 202501), so 2024-12-30 and
     # 2025-01-02 fall in the same week.
-    week = F.extract(F.lit("YEAROFWEEK"), "booking_date") * 100 + F.weekofyear("booking_date")
+    week = F.extract(F.lit("YEAROFWEEK"), d) * 100 + F.weekofyear(d)
     month = month_start("booking_date")
     if approximate:
-        counts = [F.greatest(F.approx_count_distinct("booking_date", rsd), F.lit(1)),
-                  F.greatest(F.approx_count_distinct(week, rsd), F.lit(1)),
-                  F.greatest(F.approx_count_distinct(month, rsd), F.lit(1))]
+        # Monday-aligned weeks since 1900-01-01 (a Monday) match ISO weeks one to one.
+        week_index = F.floor(F.datediff(d, F.lit("1900-01-01").cast("date")) / 7)
+        month_index_1900 = (F.year(d) - 1900) * 12 + F.month(d) - 1
+        counts = [F.count(F.lit(1)), _bitmap_distinct(week_index.cast("long")),
+                  _bitmap_distinct(month_index_1900.cast("long"))]
     else:
-        counts = [F.count_distinct("booking_date"), F.count_distinct(week),
-                  F.count_distinct(month)]
+        counts = [F.count_distinct(d), F.count_distinct(week), F.count_distinct(month)]
     per_series = daily.groupBy(*keys).agg(
         counts[0].cast("long").alias("no_of_days"),
         counts[1].cast("long").alias("no_of_weeks"),

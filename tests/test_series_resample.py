@@ -123,3 +123,28 @@ def test_resampling_laws(spark, sf001):
     assert totals(filled) == totals(weekly) == totals(st.selected_daily)
     monthly = resample.monthly_totals(st.selected_daily, st.cutoff)
     assert totals(monthly) == totals(st.selected_daily)
+
+
+def test_approximate_profile_within_five_percent(spark, sf001):
+    from spendcast.plans.stages import SpendStages
+    daily = SpendStages(spark, sf001).daily
+    exact = {tuple(r[:4]): r for r in series.activity_profile(daily).collect()}
+    approx = series.activity_profile(daily, approximate=True).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        e = exact[tuple(r[:4])]
+        for c in ("no_of_days", "no_of_weeks", "no_of_months"):
+            assert r[c] >= 1 and abs(r[c] - e[c]) <= 0.05 * e[c]
+        assert (r.first_date, r.last_date, r.months_difference) == \
+            (e.first_date, e.last_date, e.months_difference)
+
+
+def test_weekly_buckets_hold_one_to_thirteen_days(spark, sf001):
+    from spendcast.functions.dates import month_aligned_label
+    from spendcast.plans.stages import SpendStages
+    st = SpendStages(spark, sf001)
+    filled = series.join_series(st.gap_filled, series.series_bounds(st.gap_filled))
+    sizes = (filled.groupBy(*SERIES_KEYS, F.last_day("booking_date"),
+                            month_aligned_label(F.col("booking_date"), F.col("first_date")))
+             .count().agg(F.min("count"), F.max("count")).first())
+    assert sizes[0] >= 1 and sizes[1] <= 13
