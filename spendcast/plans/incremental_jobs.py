@@ -25,8 +25,10 @@ from spendcast.operators import curate as cur
 from spendcast.operators import fanout, forecast
 from spendcast.operators.models import SeriesModel
 from spendcast.plans.curation_jobs import wide_schema
-from spendcast.plans.forecast_jobs import LINEAR_TREND, SeriesPanels, forecast_from_raw
+from spendcast.plans.forecast_jobs import (LINEAR_TREND, ForecastResult, SeriesPanels,
+                                           forecast_from_raw)
 from spendcast.schemas import SERIES_KEYS
+from spendcast.sources import sinks
 from spendcast.sources.tables import Inputs
 
 COMMIT_SCHEMA = StructType([StructField("batch", StringType()),
@@ -255,6 +257,17 @@ class ResumableForecast:
     def results(self):
         return forecast_from_raw(self.raw(), self.panels)
 
+    def write_outputs(self, out_dir: str, failures_mode: str = "overwrite") -> ForecastResult:
+        """Write predictions, actuals and failures of the committed buckets and read them back."""
+        if not self.finished():
+            raise RuntimeError("buckets remain to be fitted; run() the job to the end first")
+        result = self.results()
+        return ForecastResult(
+            result.raw, result.weekly_predictions,
+            sinks.write_parquet(result.predictions, f"{out_dir}/predictions", "overwrite"),
+            sinks.write_parquet(result.actuals, f"{out_dir}/actuals", "overwrite"),
+            sinks.write_parquet(result.failures, f"{out_dir}/failures", failures_mode))
+
 
 def restart_curation_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate in load-year batches to completion, resuming from committed batches."""
