@@ -32,3 +32,58 @@ def bounded_broadcast(df: DataFrame, row_bound: int | None = None) -> DataFrame:
     if bound <= broadcast_max_rows(spark):
         return F.broadcast(df)
     return df
+
+
+# A key is hot when it holds more than this share of the left side's rows; at most
+# 1 / HOT_SHARE keys can be hot, which bounds the broadcast set of hot keys.
+HOT_SHARE = 0.01
+SALTS = 32
+
+
+def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str,
+                extra: Column | None = None, salts: int = SALTS,
+                hot_share: float = HOT_SHARE) -> DataFrame:
+    """Null-safe equi-join on one key that spreads the rows of hot keys over ``salts`` tasks.
+
+    Rows per key are counted with a map-side partial aggregation; keys above ``hot_share`` of
+    all rows are hot. A hot key's left rows get a salt from their row id, so even a group of
+    identical rows is split, and its right rows are repeated once per salt; other keys keep
+    salt 0. Every left row still meets each matching right row exactly once. ``extra`` is an
+    optional further join condition on left columns.
+    """
+    counts = left.groupBy(F.col(left_key).alias("_hk")).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("_t"))
+    hot = F.broadcast(counts.crossJoin(F.broadcast(total))
+                      .where(F.col("_n") > F.col("_t") * hot_share)
+                      .select("_hk", F.lit(True).alias("_hot")))
+
+    tagged = left.join(hot, left[left_key].eqNullSafe(hot["_hk"]), "left").drop("_hk")
+    salted_left = tagged.withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(F.monotonically_increasing_id()),
+                                              F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    ).drop("_hot")
+    spread = right.join(hot, right[right_key].eqNullSafe(hot["_hk"]), "left").drop("_hk")
+    salted_right = spread.withColumn(
+        "_salt_r", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                             .otherwise(F.array(F.lit(0))))).drop("_hot")
+    cond = salted_left[left_key].eqNullSafe(salted_right[right_key]) \
+        & (salted_left["_salt"] == salted_right["_salt_r"])
+    if extra is not None:
+        cond = cond & extra
+    return salted_left.join(salted_right, cond, how).drop("_salt", "_salt_r")
+
+
+def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str,
+                row_bound: int, extra: Column | None = None) -> DataFrame:
+    """Join a fact table to a lookup on one null-safe key.
+
+    The lookup is broadcast when ``row_bound`` (an upper bound of its rows) is within the
+    broadcast limit; otherwise the join shuffles, with hot keys salted. ``extra`` is an
+    optional further join condition on left columns.
+    """
+    if row_bound <= broadcast_max_rows(left.sparkSession):
+        cond = left[left_key].eqNullSafe(right[right_key])
+        if extra is not None:
+            cond = cond & extra
+        return left.join(F.broadcast(right), cond, how)
+    return salted_join(left, right, left_key, right_key, how, extra)

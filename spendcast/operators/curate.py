@@ -5,8 +5,9 @@ corrected, booking dates are parsed, and each line is joined to every active map
 its item whose standard category is on the allow-list. A line that yields no curated row is
 classified with the first reason that applies, so no spend disappears unexplained.
 
-All lookup tables are dimension-sized; they are broadcast when their size is proven small
-(see ``bounded_broadcast``), so the booking scan flows through without a shuffle.
+Lookup tables are broadcast when their size is proven small (see ``lookup_join``), so the
+booking scan flows through without a shuffle. Above the bound the joins shuffle, and the
+bookings of hot item names are salted so that no single item lands whole in one task.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spendcast import schemas
 from spendcast.functions.dates import date_status, parse_booking_date
-from spendcast.functions.joins import bounded_broadcast, null_safe_on
+from spendcast.functions.joins import bounded_broadcast, lookup_join
 from spendcast.functions.text import canonical_id, clean_text, is_numeric_zero, normalise_name
 
 RAW_PREFIX = "raw_"
@@ -117,10 +118,10 @@ def mapping_name_summary(active: DataFrame, categories: DataFrame) -> DataFrame:
 def classify_bookings(typed_raw: DataFrame, active: DataFrame, categories: DataFrame,
                       mapping_rows: int, strict: bool = False) -> DataFrame:
     """Typed lines (with raw columns) and ``reason``, null for lines that will be curated."""
-    summary = bounded_broadcast(mapping_name_summary(active, categories), mapping_rows)
-    summary = summary.withColumnRenamed("item_name", "_map_item_name")
-    joined = typed_raw.join(summary, null_safe_on(typed_raw, summary, ["item_name"],
-                                                  ["_map_item_name"]), "left")
+    summary = mapping_name_summary(active, categories) \
+        .withColumnRenamed("item_name", "_map_item_name")
+    joined = lookup_join(typed_raw, summary, "item_name", "_map_item_name", "left",
+                         mapping_rows)
     reason = (F.when(F.col("date_status") == "missing", F.lit(MISSING_DATE))
               .when(F.col("date_status") == "bad", F.lit(BAD_DATE))
               .when(F.col("n_active").isNull(), F.lit(UNMAPPED_ITEM))
@@ -132,10 +133,8 @@ def classify_bookings(typed_raw: DataFrame, active: DataFrame, categories: DataF
 
 def join_mapping(accepted: DataFrame, allowed: DataFrame, mapping_rows: int) -> DataFrame:
     """Each accepted line joined to every allowed mapping row of its item (null matches null)."""
-    right = bounded_broadcast(allowed.withColumnRenamed("item_name", "_map_item_name"),
-                              mapping_rows)
-    joined = accepted.join(right, null_safe_on(accepted, right, ["item_name"],
-                                               ["_map_item_name"]), "inner")
+    right = allowed.withColumnRenamed("item_name", "_map_item_name")
+    joined = lookup_join(accepted, right, "item_name", "_map_item_name", "inner", mapping_rows)
     return joined.select(*schemas.CURATED_COLUMNS)
 
 
@@ -152,8 +151,9 @@ def curate(bookings: DataFrame, mapping: DataFrame, categories: DataFrame,
     if strict:
         ambiguous = (allowed.groupBy("item_name").agg(F.count(F.lit(1)).alias("n"))
                      .where(F.col("n") >= 2).select("item_name"))
-        ambiguous = bounded_broadcast(ambiguous, mapping.count())
-        typed = typed.join(ambiguous, null_safe_on(typed, ambiguous, ["item_name"]), "left_anti")
+        ambiguous = ambiguous.withColumnRenamed("item_name", "_amb_item_name")
+        typed = lookup_join(typed, ambiguous, "item_name", "_amb_item_name", "left_anti",
+                            mapping.count())
     return join_mapping(typed, allowed, mapping.count())
 
 
@@ -170,14 +170,13 @@ def curate_with_rejects(bookings: DataFrame, mapping: DataFrame, categories: Dat
     active = active_item_mapping(mapping)
     classified = classify_bookings(typed_raw, active, categories, mapping_rows, strict)
     allowed = allowed_item_mapping(active, categories)
-    right = bounded_broadcast(allowed.withColumnRenamed("item_name", "_map_item_name")
-                              .withColumnRenamed("category_id_standard", "_map_id")
-                              .withColumnRenamed("item_name_standard", "_map_item_std")
-                              .withColumnRenamed("category_standard", "_map_cat_std"),
-                              mapping_rows)
-    cond = null_safe_on(classified, right, ["item_name"], ["_map_item_name"]) \
-        & classified["reason"].isNull()
-    joined = classified.join(right, cond, "left")
+    right = (allowed.withColumnRenamed("item_name", "_map_item_name")
+             .withColumnRenamed("category_id_standard", "_map_id")
+             .withColumnRenamed("item_name_standard", "_map_item_std")
+             .withColumnRenamed("category_standard", "_map_cat_std"))
+    # Only accepted lines meet mapping rows; rejected lines pass through with nulls.
+    joined = lookup_join(classified, right, "item_name", "_map_item_name", "left",
+                         mapping_rows, extra=F.col("reason").isNull())
     accepted = F.col("reason").isNull()
     cols = []
     for c in schemas.CURATED_COLUMNS:

@@ -1,4 +1,5 @@
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 from spendcast import schemas
@@ -104,3 +105,39 @@ def test_curated_csv_round_trip_keeps_awkward_text(spark, scratch):
     sinks.write_csv(df, folder, mode="overwrite")
     back = sinks.read_csv(spark, folder, schemas.CURATED)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_shuffled_lookup_joins_with_salted_hot_items_match_broadcast(spark, sf001):
+    from spendcast.sources.tables import Inputs
+
+    i = Inputs(spark, sf001)
+
+    def outcomes():
+        return Counter(tuple(r) for r in cur.curate_with_rejects(
+            i.bookings, i.item_mapping, i.categories, i.item_corrections).collect())
+
+    def strict():
+        return Counter(tuple(r) for r in cur.curate(
+            i.bookings, i.item_mapping, i.categories, i.item_corrections, strict=True).collect())
+
+    broadcast_rows, broadcast_strict = outcomes(), strict()
+    spark.conf.set("spendcast.broadcast.maxRows", "0")
+    try:
+        assert outcomes() == broadcast_rows
+        assert strict() == broadcast_strict
+    finally:
+        spark.conf.unset("spendcast.broadcast.maxRows")
+
+
+def test_salted_join_splits_a_hot_group_of_copies(spark):
+    from spendcast.functions.joins import salted_join
+    # Made-up lines: a third of them are copies of one line of a hot item.
+    left = spark.createDataFrame([(1, "hot")] * 60 + [(k, f"item{k}") for k in range(120)]
+                                 + [(999, None)], "id int, item string")
+    right = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("item7", "c"), (None, "n")],
+                                  "name string, std string")
+    got = salted_join(left, right, "item", "name", "left", salts=8)
+    counts = Counter((r.item, r.std) for r in got.collect())
+    assert counts[("hot", "a")] == 60 and counts[("hot", "b")] == 60
+    assert counts[("item7", "c")] == 1 and counts[(None, "n")] == 1
+    assert counts[("item8", None)] == 1 and sum(counts.values()) == 60 * 2 + 120 + 1
