@@ -133,11 +133,16 @@ def mapping_coverage_by_property(spark: SparkSession, data_dir: str) -> DataFram
     stages = SpendStages(spark, data_dir)
     money = schemas.MONEY
     booked = stages.typed.select("property_name", "gross_amount", F.lit("booked").alias("_kind"))
-    curated = stages.curated.select("property_name", "gross_amount",
-                                    F.lit("curated").alias("_kind"))
-    rejected = stages.quarantine.select(clean_text("property_name").alias("property_name"),
-                                        "gross_amount", F.lit("rejected").alias("_kind"))
-    both = booked.unionByName(curated).unionByName(rejected)
+    # Curated and rejected spend both come from the one-pass curation outcomes.
+    outcomes = stages.outcomes
+    accepted = F.col("outcome") == "curated"
+    curated_or_rejected = outcomes.select(
+        F.when(accepted, F.col("property_name"))
+        .otherwise(clean_text(cur.RAW_PREFIX + "property_name")).alias("property_name"),
+        F.when(accepted, F.col("gross_amount"))
+        .otherwise(F.col(cur.RAW_PREFIX + "gross_amount")).alias("gross_amount"),
+        F.when(accepted, F.lit("curated")).otherwise(F.lit("rejected")).alias("_kind"))
+    both = booked.unionByName(curated_or_rejected)
 
     def part(kind):
         return F.coalesce(F.sum(F.when(F.col("_kind") == kind, F.col("gross_amount"))),

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.config import new_run_dir
-from spendcast.functions.joins import bounded_broadcast
+from spendcast.functions.joins import lookup_join
 from spendcast.functions.labels import series_label
+from spendcast.operators import curate as cur
 from spendcast.operators import fanout, forecast, series
 from spendcast.operators.models import MODELS, SeriesModel
 from spendcast.operators.repair import FARTHEST, NEAREST, repair_counts, repair_panel
@@ -139,37 +140,43 @@ def series_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and series counts at each stage, as one report table."""
+    """Row and series counts at each stage, as one report table.
+
+    The booking counts come from one pass: each typed line is joined to the per-name
+    summary of the active mapping, so a line adds its number of active mapping rows to
+    ``joined_rows`` and, when its date is valid, its number of allowed rows to
+    ``curated_rows``. Series counts come from the stored daily table and weekly panel.
+    """
     stages = SpendStages(spark, data_dir)
     i = stages.inputs
-    active = stages.active_mapping
-    right = bounded_broadcast(active.select(F.col("item_name").alias("_m")),
-                              i.item_mapping.count())
-    joined = stages.typed.join(right, stages.typed["item_name"].eqNullSafe(right["_m"]), "inner")
+    summary = cur.mapping_name_summary(stages.active_mapping, i.categories) \
+        .withColumnRenamed("item_name", "_map_item_name")
+    lines = lookup_join(stages.typed, summary, "item_name", "_map_item_name", "left",
+                        i.item_mapping.count())
+    ok = F.col("date_status") == "ok"
+    booking_counts = lines.agg(
+        F.count(F.lit(1)).alias("raw_bookings"),
+        F.count(F.when(~ok, 1)).alias("bad_date_rows"),
+        F.coalesce(F.sum("n_active"), F.lit(0)).alias("joined_rows"),
+        F.coalesce(F.sum(F.when(ok, F.col("n_allowed"))), F.lit(0)).alias("curated_rows"))
+    mapping_counts = i.item_mapping.agg(F.count(F.lit(1)).alias("raw_mapping")) \
+        .crossJoin(stages.active_mapping.agg(F.count(F.lit(1)).alias("active_mapping")))
     weekly_ok = stages.weekly_with_dates(2)
-
-    def metric(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"),
-                                                               "value")
-
-    parts = [
-        metric("raw_bookings", i.bookings),
-        metric("bad_date_rows", stages.typed.where(F.col("date_status") != "ok")),
-        metric("raw_mapping", i.item_mapping),
-        metric("active_mapping", active),
-        metric("joined_rows", joined),
-        metric("curated_rows", stages.curated),
-        metric("series", stages.curated.select(*SERIES_KEYS).distinct()),
-        metric("selected_series", stages.flags.where("selected")),
-        metric("unselected_series", stages.flags.where("unselected")),
-        metric("forecast_series", weekly_ok),
-    ]
     failed = series.join_series(stages.selected, weekly_ok, SERIES_KEYS, "left_anti")
-    parts.append(metric("failed_series", failed))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("metric", F.col("value").cast("long"))
+    series_counts = (
+        stages.daily.select(*SERIES_KEYS).distinct().agg(F.count(F.lit(1)).alias("series"))
+        .crossJoin(stages.flags.agg(
+            F.count(F.when(F.col("selected"), 1)).alias("selected_series"),
+            F.count(F.when(F.col("unselected"), 1)).alias("unselected_series")))
+        .crossJoin(weekly_ok.agg(F.count(F.lit(1)).alias("forecast_series")))
+        .crossJoin(failed.agg(F.count(F.lit(1)).alias("failed_series"))))
+    wide = booking_counts.crossJoin(mapping_counts).crossJoin(series_counts)
+    names = ["raw_bookings", "bad_date_rows", "raw_mapping", "active_mapping", "joined_rows",
+             "curated_rows", "series", "selected_series", "unselected_series",
+             "forecast_series", "failed_series"]
+    pairs = F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("long").alias("value"))
+                      for n in names])
+    return wide.select(F.explode(pairs).alias("_m")).select("_m.metric", "_m.value")
 
 
 def multi_model_forecast_union(spark: SparkSession, data_dir: str) -> DataFrame:
