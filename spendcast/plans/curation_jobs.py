@@ -14,7 +14,7 @@ from spendcast import schemas
 from spendcast.config import new_run_dir
 from spendcast.functions.dates import parse_booking_date
 from spendcast.functions.text import clean_text, normalise_name, strip_text
-from spendcast.functions.joins import bounded_broadcast, null_safe_on
+from spendcast.functions.joins import lookup_join, null_safe_on
 from spendcast.operators import curate as cur
 from spendcast.plans.stages import SpendStages
 from spendcast.sources import sinks
@@ -107,11 +107,11 @@ def ambiguous_item_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_item_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend of item names that no active mapping row covers."""
     stages = SpendStages(spark, data_dir)
-    names = stages.active_mapping.select("item_name").where(F.col("item_name").isNotNull()) \
-        .distinct()
-    names = bounded_broadcast(names, stages.inputs.item_mapping.count())
+    names = stages.active_mapping.select(F.col("item_name").alias("_map_item_name")) \
+        .where(F.col("_map_item_name").isNotNull()).distinct()
     typed = stages.typed.where((F.col("date_status") == "ok") & F.col("item_name").isNotNull())
-    unmapped = typed.join(names, "item_name", "left_anti")
+    unmapped = lookup_join(typed, names, "item_name", "_map_item_name", "left_anti",
+                           stages.inputs.item_mapping.count())
     return (unmapped.groupBy("item_name")
             .agg(F.count(F.lit(1)).alias("booking_rows"),
                  F.coalesce(F.sum("gross_amount"), F.lit(0)).cast(schemas.MONEY)
