@@ -90,3 +90,24 @@ def test_monthly_roll_up_has_twelve_months_and_clamps(spark):
     assert len(got) == 12 and got[0].booking_date == dt.date(2023, 12, 31)
     assert all(r.predicted >= 0 for r in got) and got[-1].predicted == 0.0
     assert got[0].series_id == "H__K__C__down"
+
+
+def test_components_name_trend_changepoints_and_yearly_terms(spark):
+    start = dt.date(2020, 1, 5)
+    rows = [("H", "K", "C", "long", start + dt.timedelta(days=7 * k),
+             float(50 + k + 10 * np.sin(k / 8.3))) for k in range(150)]
+    rows.append(("H", "K", "C", "single", dt.date(2024, 1, 7), 3.0))
+    history = spark.createDataFrame(rows, "property_name string, cost_center_name string, "
+                                    "category_standard string, item_name_standard string, "
+                                    "booking_date date, gross_amount double")
+    comps = fanout.fit_components(history, TrendSeasonModel()).collect()
+    long_rows = [r for r in comps if r.item_name_standard == "long"]
+    kinds = {}
+    for r in long_rows:
+        kinds[r.component] = kinds.get(r.component, 0) + 1
+    assert kinds["changepoint_delta"] == 25
+    assert kinds["yearly_sin"] == 10 and kinds["yearly_cos"] == 10
+    assert kinds["slope"] == kinds["offset"] == kinds["noise_sigma"] == 1
+    assert all(r.error is None for r in long_rows)
+    single = [r for r in comps if r.item_name_standard == "single"]
+    assert len(single) == 1 and single[0].component is None and "two" in single[0].error
