@@ -31,6 +31,9 @@ from spendcast.schemas import SERIES_KEYS
 from spendcast.sources import sinks
 from spendcast.sources.tables import Inputs
 
+# Commit-log keys of compacted snapshots of the upserted table.
+SNAPSHOT_PREFIX = "snapshot-"
+
 COMMIT_SCHEMA = StructType([StructField("batch", StringType()),
                             StructField("committed_at", TimestampType())])
 
@@ -154,13 +157,57 @@ class UpsertCuration:
             self.apply(key)
         return len(pending)
 
+    def _snapshot_folder(self, key: str) -> str:
+        return f"{self.state_dir}/snapshots/{key}"
+
+    def _paths(self, kind: str) -> list[str]:
+        """Folders holding the current rows: the latest snapshot and the batches after it."""
+        committed = self.log.committed()
+        snapshots = sorted(k for k in committed if k.startswith(SNAPSHOT_PREFIX))
+        keys = sorted(k for k in committed if not k.startswith(SNAPSHOT_PREFIX))
+        paths = []
+        if snapshots:
+            folder = self._snapshot_folder(snapshots[-1])
+            covered = {r["batch"] for r in
+                       self.spark.read.schema("batch string").parquet(f"{folder}/covered")
+                       .collect()}
+            keys = [k for k in keys if k not in covered]
+            paths.append(f"{folder}/{kind}")
+        return paths + [_batch_folder(f"{self.state_dir}/{kind}", k) for k in keys]
+
     def _read(self, kind: str, schema: StructType) -> DataFrame | None:
-        keys = sorted(self.log.committed())
-        if not keys:
+        paths = self._paths(kind)
+        if not paths:
             return None
-        paths = [_batch_folder(f"{self.state_dir}/{kind}", k) for k in keys]
-        return self.spark.read.schema(schema).option("basePath", f"{self.state_dir}/{kind}") \
-            .parquet(*paths)
+        # Each folder is a table root of its own (its partitions are the outcomes).
+        parts = [self.spark.read.schema(schema).parquet(p) for p in paths]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def compact(self) -> str:
+        """Write the current table as a snapshot, so later reads skip the batches it covers.
+
+        The snapshot holds the current outcomes and the latest load time of every line; it
+        becomes visible only when it is committed, and reading it gives the same rows as
+        reading the batches it covers.
+        """
+        committed = self.log.committed()
+        batches = sorted(k for k in committed if not k.startswith(SNAPSHOT_PREFIX))
+        count = sum(1 for k in committed if k.startswith(SNAPSHOT_PREFIX))
+        key = f"{SNAPSHOT_PREFIX}{count + 1:06d}"
+        folder = self._snapshot_folder(key)
+        current = self._current_outcomes()
+        if current is None:
+            return key
+        current.write.mode("overwrite").partitionBy("outcome").parquet(f"{folder}/outcomes")
+        self._current_versions().select("entry_id", F.col("_latest").alias("loaded_at")) \
+            .write.mode("overwrite").parquet(f"{folder}/versions")
+        self.spark.createDataFrame([(k,) for k in batches], "batch string") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{folder}/covered")
+        self.log.commit(key)
+        return key
 
     def _current_versions(self) -> DataFrame | None:
         versions = self._read("versions", StructType([

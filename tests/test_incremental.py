@@ -41,6 +41,25 @@ def test_upsert_equals_curation_of_latest_versions_and_repeats_are_no_ops(spark,
     assert rows(UpsertCuration(spark, sf001, state).curated()) == rows(expected)
 
 
+def test_compacted_upsert_reads_the_same_table(spark, sf001, scratch):
+    state = scratch + "/state"
+    job = UpsertCuration(spark, sf001, state)
+    keys = load_batches(job.inputs.bookings, job.unit)
+    job.run(max_batches=2)
+    job.compact()
+    job.apply(keys[1])          # a batch already covered by the snapshot, applied again
+    job.run(max_batches=1)
+    job.compact()
+    UpsertCuration(spark, sf001, state).run()
+    i = Inputs(spark, sf001)
+    latest = cur.latest_versions(i.bookings)
+    expected = cur.curate(latest, i.item_mapping, i.categories, i.item_corrections)
+    final = UpsertCuration(spark, sf001, state)
+    assert rows(final.curated()) == rows(expected)
+    rejected = cur.quarantine(latest, i.item_mapping, i.categories, i.item_corrections)
+    assert rows(final.quarantine()) == rows(rejected)
+
+
 def test_resumed_forecast_equals_uninterrupted_run(spark, sf001, scratch):
     panels = forecast_jobs.prepare_panels(spark, sf001, scratch + "/panels")
     first = ResumableForecast(spark, panels, scratch + "/state", buckets=3)
