@@ -113,10 +113,56 @@ def latest_versions_stream(stream: DataFrame, out_dir: str, checkpoint: str,
     return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
+_VERSIONS_SCHEMA = StructType(schemas.BOOKINGS.fields + [StructField("batch_id", LongType())])
+_COVERED_SCHEMA = "covered_batch_id long, snapshot int"
+
+
+def _latest_snapshot(spark: SparkSession, out_dir: str):
+    """The newest committed snapshot as ``(folder, covered batch id)``, or None."""
+    try:
+        markers = spark.read.schema(_COVERED_SCHEMA).parquet(f"{out_dir}/snapshot_log") \
+            .orderBy(F.desc("snapshot")).limit(1).collect()
+    except Exception as exc:  # no snapshot yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+    if not markers:
+        return None
+    return f"{out_dir}/snapshots/{markers[0]['snapshot']:06d}", markers[0]["covered_batch_id"]
+
+
 def streamed_latest_versions(spark: SparkSession, out_dir: str) -> DataFrame:
-    versions = spark.read.schema(schemas.BOOKINGS).parquet(f"{out_dir}/versions") \
-        .select(*schemas.RAW_BOOKING_COLUMNS)
-    return cur.latest_versions(versions)
+    """The latest version of every line: the newest snapshot and the batches after it."""
+    versions = spark.read.schema(_VERSIONS_SCHEMA).parquet(f"{out_dir}/versions")
+    snapshot = _latest_snapshot(spark, out_dir)
+    if snapshot is not None:
+        folder, covered = snapshot
+        versions = versions.where(F.col("batch_id") > covered) \
+            .select(*schemas.RAW_BOOKING_COLUMNS) \
+            .unionByName(spark.read.schema(schemas.BOOKINGS).parquet(folder))
+    return cur.latest_versions(versions.select(*schemas.RAW_BOOKING_COLUMNS))
+
+
+def compact_latest_versions(spark: SparkSession, out_dir: str) -> int:
+    """Snapshot the latest-version table so reads skip the batches written so far.
+
+    May run while the stream is running: a batch is covered when its id is at most the
+    largest id seen now, and a covered batch that is retried later writes the same rows,
+    which the read keeps once. The snapshot is used only after its log row is written.
+    Returns the snapshot number.
+    """
+    ids = spark.read.schema(_VERSIONS_SCHEMA).parquet(f"{out_dir}/versions") \
+        .agg(F.max("batch_id")).first()[0]
+    previous = _latest_snapshot(spark, out_dir)
+    number = 1 if previous is None else int(previous[0].rsplit("/", 1)[1]) + 1
+    if ids is None:
+        return number - 1
+    folder = f"{out_dir}/snapshots/{number:06d}"
+    current = streamed_latest_versions(spark, out_dir)
+    current.write.mode("overwrite").parquet(folder)
+    spark.createDataFrame([(int(ids), number)], _COVERED_SCHEMA).coalesce(1) \
+        .write.mode("append").parquet(f"{out_dir}/snapshot_log")
+    return number
 
 
 # -- event-time monthly spend with a lateness allowance -----------------------------------

@@ -43,6 +43,7 @@ def test_streams_resume_and_match_batch_results(spark, sf001, scratch):
     half = len(years) // 2
     land(spark, sf001, landing, years[:half])
     run_all()
+    assert jobs.compact_latest_versions(spark, outs["latest"]) == 1
     land(spark, sf001, landing, years[half:])
     run_all()   # restarted from the checkpoints
 
