@@ -528,6 +528,21 @@ MULTI_MODEL_FORECAST_UNION_SQL = (f"SELECT * FROM ({MULTI_MODEL_FORECAST_UNION_S
                                   f"UNION ALL\nSELECT * FROM ({_LINEAR})\n")
 
 
+# The lookups default to the busiest item and the busiest series (most curated rows, ties
+# broken by name with nulls last).
+ITEM_TRANSACTIONS_LOOKUP_SQL = _with("""
+, busiest AS (SELECT item_name_standard FROM curated GROUP BY 1
+              ORDER BY count(*) DESC, item_name_standard ASC NULLS LAST LIMIT 1)
+SELECT c.* FROM curated c JOIN busiest b ON c.item_name_standard = b.item_name_standard""")
+
+SERIES_DAILY_LOOKUP_SQL = _with(f"""
+, busiest AS (SELECT {_KEYS} FROM curated GROUP BY ALL
+              ORDER BY count(*) DESC, property_name ASC NULLS LAST,
+                       cost_center_name ASC NULLS LAST, category_standard ASC NULLS LAST,
+                       item_name_standard ASC NULLS LAST LIMIT 1)
+SELECT d.booking_date, d.gross_amount FROM daily d JOIN busiest b ON {_same('d', 'b')}""")
+
+
 def oracle_statements() -> dict[str, str]:
     """Statements keyed by the name of the job they restate."""
     return {
@@ -539,6 +554,9 @@ def oracle_statements() -> dict[str, str]:
         "spend_cutoff": SPEND_CUTOFF_SQL,
         "series_activity_profile": SERIES_ACTIVITY_PROFILE_SQL,
         "series_eligibility": SERIES_ELIGIBILITY_SQL,
+        "approx_series_profile": SERIES_ACTIVITY_PROFILE_SQL,
+        "item_transactions_lookup": ITEM_TRANSACTIONS_LOOKUP_SQL,
+        "series_daily_lookup": SERIES_DAILY_LOOKUP_SQL,
         "gap_filled_daily": GAP_FILLED_DAILY_SQL,
         "month_aligned_weekly": MONTH_ALIGNED_WEEKLY_SQL,
         "monthly_active_spend": MONTHLY_ACTIVE_SPEND_SQL,
