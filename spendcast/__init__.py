@@ -10,4 +10,12 @@ The library is organised by layer:
 * ``streaming`` -- Structured Streaming versions of the curation and upsert jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors travel with their code, so the package need only be
+# installed where the job starts.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"
