@@ -119,11 +119,6 @@ def ngram_sets(docs: DataFrame, n: int) -> DataFrame:
         build, "ref long, size long, sum_a long, sum_b long, grams binary, doc_id long")
 
 
-def least_shared(size: int, t: float) -> int:
-    """The n-grams that a set of ``size`` shares with any set of similarity ``t``, at least."""
-    return math.ceil(t * size - 1e-9)
-
-
 def by_gram(sets: DataFrame, tasks: int, first: str | None = None) -> DataFrame:
     """Deal the n-grams of ``sets`` (``ref, grams``) out by value: ``task, grams, refs``.
 
@@ -159,17 +154,29 @@ def _shared_grams(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return grams[many], refs[many], np.repeat(counts, counts)[many], np.repeat(refs[starts], counts)[many]
 
 
-def _count_shared(rows: pd.DataFrame) -> pd.DataFrame:
-    refs, shared = np.unique(_shared_grams(rows)[1], return_counts=True)
-    return pd.DataFrame({"ref": refs.astype(np.int64), "shared": shared})
-
+def shared_by_document(dealt: DataFrame, tasks: int) -> DataFrame:
+    """``ref, shared, grams``: the n-grams that other documents also hold, rarest first, and their number.
 
-def _frequencies(rows: pd.DataFrame) -> pd.DataFrame:
-    grams, refs, counts, _ = _shared_grams(rows)
-    order = np.argsort(refs, kind="stable")
-    owners, starts = np.unique(refs[order], return_index=True)
-    return pd.DataFrame([(int(r), pack(grams[o]), pack(counts[o])) for r, o in zip(owners, np.split(order, starts[1:]))],
-                        columns=["ref", "grams", "counts"])
+    Each task answers each other task in one row, so the rows do not grow with the documents.
+    """
+    def answer(rows: pd.DataFrame) -> pd.DataFrame:
+        grams, refs, counts, _ = _shared_grams(rows)
+        task = (_mix(refs) % np.uint64(tasks)).astype(np.int64)
+        order = np.argsort(task, kind="stable")
+        ends = np.cumsum(np.bincount(task, minlength=tasks))
+        return pd.DataFrame([(i, pack(refs[o]), pack(grams[o]), pack(counts[o]))
+                             for i, o in enumerate(np.split(order, ends[:-1])) if len(o)],
+                            columns=["task", "refs", "grams", "counts"])
+
+    def gather(rows: pd.DataFrame) -> pd.DataFrame:
+        refs, grams, counts = (np.concatenate([unpack(x) for x in rows[c]]) for c in ("refs", "grams", "counts"))
+        order = np.lexsort((grams, counts, refs))
+        owners, starts = np.unique(refs[order], return_index=True)
+        return pd.DataFrame([(int(ref), len(o), pack(grams[o])) for ref, o in zip(owners, np.split(order, starts[1:]))],
+                            columns=["ref", "shared", "grams"])
+
+    answers = dealt.groupBy("task").applyInPandas(answer, "task long, refs binary, grams binary, counts binary")
+    return answers.groupBy("task").applyInPandas(gather, "ref long, shared long, grams binary")
 
 
 def _first_holders(rows: pd.DataFrame) -> pd.DataFrame:
@@ -290,8 +297,7 @@ def similar_documents(docs: DataFrame, n: int = 5, t: float = 0.75) -> DataFrame
     least = F.ceil(F.col("size") * t - 1e-9)
     carried = sets.where("grams is not null")
     first = carried.select("ref", "grams", (F.col("size") - least + 1 + F.floor(F.col("size") * 0.2)).alias("first"))
-    counted = by_gram(first, tasks, "first").groupBy("task").applyInPandas(_count_shared, "ref long, shared long")
-    shared = counted.groupBy("ref").agg(F.sum("shared").alias("shared"))
+    shared = shared_by_document(by_gram(first, tasks, "first"), tasks).select("ref", "shared")
     hopeful = carried.drop("grams").join(shared, "ref").where(F.col("shared") >= 1 + F.floor(F.col("size") * t * 0.2 - 1e-9))
     chosen = stored(hopeful.groupBy("size", "sum_a", "sum_b").agg(F.min("ref").alias("ref")).select("ref"), "ngram-hopeful")
     if chosen.count() <= BROADCAST_ROWS:
@@ -299,20 +305,9 @@ def similar_documents(docs: DataFrame, n: int = 5, t: float = 0.75) -> DataFrame
     left = stored(carried.select("ref", "size", "grams").join(chosen, "ref", "left_semi"), "ngram-left")
 
     # 2. frequencies among these, then blocks of documents that share one of their rarest n-grams
-    counts = by_gram(left, tasks).groupBy("task").applyInPandas(_frequencies, "ref long, grams binary, counts binary")
-    listed = counts.groupBy("ref").agg(F.collect_list(F.struct("grams", "counts")).alias("parts")).join(left.select("ref", "size"), "ref")
-
-    def order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for ref, size, parts in zip(batch["ref"], batch["size"], batch["parts"]):
-                grams, counts = (np.concatenate([unpack(p[c]) for p in parts]) for c in ("grams", "counts"))
-                if len(grams) >= least_shared(size, t):
-                    rare = size - least_shared(size, t) + 1 - (size - len(grams))
-                    out.append((ref, size, rare, pack(grams[np.lexsort((grams, counts))])))
-            yield pd.DataFrame(out, columns=["ref", "size", "rare", "grams"])
-
-    ordered = stored(listed.mapInPandas(order, "ref long, size long, rare long, grams binary"), "ngram-ordered")
+    rare = F.col("shared") - F.ceil(F.col("size") * t - 1e-9) + 1
+    ordered = stored(shared_by_document(by_gram(left, tasks), tasks).join(left.select("ref", "size"), "ref").select(
+        "ref", "size", rare.alias("rare"), "grams").where("rare > 0"), "ngram-ordered")
     holders = by_gram(ordered.select("ref", "grams", "rare"), tasks, "rare").groupBy("task").applyInPandas(_first_holders, "a long, b long")
     blocks = stored(connected_components(holders), "ngram-blocks")
 
