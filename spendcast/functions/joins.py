@@ -46,9 +46,8 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     """Null-safe equi-join on one key that spreads the rows of hot keys over ``salts`` tasks.
 
     Rows per key are counted with a map-side partial aggregation; keys above ``hot_share`` of
-    all rows are hot. A hot key's left rows get a salt from their row id, so even a group of
-    identical rows is split, and its right rows are repeated once per salt; other keys keep
-    salt 0. Every left row still meets each matching right row exactly once. ``extra`` is an
+    all rows are hot. A hot key's left rows get a salt from all their values, which a repeated
+    task computes alike, and its right rows are repeated once per salt; other keys keep salt 0. Every left row still meets each matching right row exactly once. ``extra`` is an
     optional further join condition on left columns.
     """
     counts = left.groupBy(F.col(left_key).alias("_hk")).agg(F.count(F.lit(1)).alias("_n"))
@@ -59,7 +58,7 @@ def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
 
     tagged = left.join(hot, left[left_key].eqNullSafe(hot["_hk"]), "left").drop("_hk")
     salted_left = tagged.withColumn(
-        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(F.monotonically_increasing_id()),
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(*[tagged[c] for c in left.columns]),
                                               F.lit(salts))).otherwise(F.lit(0)).cast("int")
     ).drop("_hot")
     spread = right.join(hot, right[right_key].eqNullSafe(hot["_hk"]), "left").drop("_hk")
@@ -78,12 +77,14 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     """Join a fact table to a lookup on one null-safe key.
 
     The lookup is broadcast when ``row_bound`` (an upper bound of its rows) is within the
-    broadcast limit; otherwise the join shuffles, with hot keys salted. ``extra`` is an
-    optional further join condition on left columns.
+    broadcast limit; otherwise the join shuffles, with hot keys salted. A stream, whose keys
+    cannot be counted ahead, then joins without salts. ``extra`` is an optional further join
+    condition on left columns.
     """
-    if row_bound <= broadcast_max_rows(left.sparkSession):
+    small = row_bound <= broadcast_max_rows(left.sparkSession)
+    if small or left.isStreaming:
         cond = left[left_key].eqNullSafe(right[right_key])
         if extra is not None:
             cond = cond & extra
-        return left.join(F.broadcast(right), cond, how)
+        return left.join(F.broadcast(right) if small else right, cond, how)
     return salted_join(left, right, left_key, right_key, how, extra)

@@ -195,6 +195,6 @@ class FittedPreprocessor:
 def unseen_levels(train: DataFrame, test: DataFrame, categorical: list[str]) -> DataFrame:
     """Non-null test levels that the training table never shows, with their row counts."""
     seen = _stack(train, categorical).where(F.col("level").isNotNull()).distinct()
-    test_levels = _stack(test, categorical).where(F.col("level").isNotNull())
-    unseen = test_levels.join(seen, ["column_name", "level"], "left_anti")
-    return unseen.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("rows"))
+    held = _stack(test, categorical).where(F.col("level").isNotNull()) \
+        .groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("rows"))
+    return held.join(seen, ["column_name", "level"], "left_anti")

@@ -43,12 +43,13 @@ def repair_panel(panel: DataFrame, keys: list[str], order: list[str], value: str
     rows = panel.select(*keys, *order, F.col(value).cast("double").alias("_v")) \
         .withColumn("position", (F.row_number().over(ordered) - 1).cast("int"))
     by_pos = Window.partitionBy(*keys).orderBy("position")
+    from_end = Window.partitionBy(*keys).orderBy(F.desc("position"))
     non_negative = F.when(F.col("_v") >= 0, F.col("position"))
     rows = (rows
             .withColumn("_prev", F.last(non_negative, ignorenulls=True).over(
                 by_pos.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            .withColumn("_next", F.first(non_negative, ignorenulls=True).over(
-                by_pos.rowsBetween(Window.currentRow, Window.unboundedFollowing))))
+            .withColumn("_next", F.last(non_negative, ignorenulls=True).over(
+                from_end.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
     items = F.struct("position", *order, "_v", "_prev", "_next")
     vectors = rows.groupBy(*keys).agg(F.array_sort(F.collect_list(items)).alias("_items"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.functions.dates import month_index, month_start
+from spendcast.functions.dates import month_index
 from spendcast.functions.joins import bounded_broadcast, null_safe_on
 from spendcast.schemas import MONEY, SERIES_KEYS
 
@@ -49,30 +49,19 @@ def _bitmap_distinct(index: F.Column) -> F.Column:
     return F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position(index + 1)))
 
 
-def activity_profile(daily: DataFrame, keys: list[str] = SERIES_KEYS,
-                     approximate: bool = False) -> DataFrame:
+def activity_profile(daily: DataFrame, keys: list[str] = SERIES_KEYS) -> DataFrame:
     """Per series: active days, ISO weeks and months, first and last day, and recency.
 
     ``months_difference`` counts calendar months from the series' last day to the latest
-    day of any series. The default counts use exact distinct aggregation. The
-    ``approximate`` variant, meant for dashboards over many series, avoids distinct
-    aggregation altogether: ``daily`` has one row per series and day, so days are a row
-    count, and weeks and months are counted with bitmaps of their indexes in a single
-    partial-aggregation pass (the counts are then exact too).
+    day of any series. ``daily`` has one row per series and day, so days are a row count;
+    weeks and months are counted exactly, with bitmaps of their indexes, in the same pass.
     """
     d = F.col("booking_date")
-    # ISO week-year and week as one integer (for example 202501), so 2024-12-30 and
-    # 2025-01-02 fall in the same week.
-    week = F.extract(F.lit("YEAROFWEEK"), d) * 100 + F.weekofyear(d)
-    month = month_start("booking_date")
-    if approximate:
-        # Monday-aligned weeks since 1900-01-01 (a Monday) match ISO weeks one to one.
-        week_index = F.floor(F.datediff(d, F.lit("1900-01-01").cast("date")) / 7)
-        month_index_1900 = (F.year(d) - 1900) * 12 + F.month(d) - 1
-        counts = [F.count(F.lit(1)), _bitmap_distinct(week_index.cast("long")),
-                  _bitmap_distinct(month_index_1900.cast("long"))]
-    else:
-        counts = [F.count_distinct(d), F.count_distinct(week), F.count_distinct(month)]
+    # Monday-aligned weeks since 1900-01-01 (a Monday) match ISO weeks one to one.
+    week = F.floor(F.datediff(d, F.lit("1900-01-01").cast("date")) / 7)
+    month = (F.year(d) - 1900) * 12 + F.month(d) - 1
+    counts = [F.count(F.lit(1)), _bitmap_distinct(week.cast("long")),
+              _bitmap_distinct(month.cast("long"))]
     per_series = daily.groupBy(*keys).agg(
         counts[0].cast("long").alias("no_of_days"),
         counts[1].cast("long").alias("no_of_weeks"),

@@ -177,16 +177,19 @@ def item_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_booking_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking lines delivered more than once: exact repeats versus changed re-sends."""
     bookings = read_table(spark, data_dir, "bookings")
-    has_null = F.max(F.col("gross_amount").isNull().cast("int"))
-    return (bookings.groupBy("entry_id")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_distinct("loaded_at").alias("versions"),
+    amount = F.col("gross_amount")
+    # one row per version first, so that the second step only counts
+    versions = bookings.groupBy("entry_id", "loaded_at").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(amount).alias("low"), F.max(amount).alias("high"),
+        F.count_if(amount.isNull()).alias("nulls"))
+    low, high, nulls = F.min("low"), F.max("high"), F.sum("nulls")
+    changed = (low != high) | (low.isNotNull() & (nulls > 0))
+    return (versions.groupBy("entry_id")
+            .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("versions"),
                  F.min("loaded_at").alias("first_loaded_at"),
                  F.max("loaded_at").alias("last_loaded_at"),
-                 (F.count_distinct("gross_amount") + has_null).alias("_amounts"))
-            .where(F.col("rows") >= 2)
-            .select("entry_id", "rows", "versions", "first_loaded_at", "last_loaded_at",
-                    (F.col("_amounts") > 1).alias("amount_changed")))
+                 F.coalesce(changed, F.lit(False)).alias("amount_changed"))
+            .where(F.col("rows") >= 2))
 
 
 def item_transactions_lookup(spark: SparkSession, data_dir: str,

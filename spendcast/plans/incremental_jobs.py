@@ -60,18 +60,38 @@ class BatchLog:
         row.coalesce(1).write.mode("append").parquet(self.path)
 
 
-def load_batches(bookings: DataFrame, unit: str) -> list[str]:
-    """Batch keys: the distinct load-time periods (``unit`` of ``date_trunc``), in order.
+# Sorts before every load time written in full.
+BEGINNING = "0001-01-01 00:00:00.000000"
 
-    The list is bounded by the time span of the loads, not by the number of rows.
+
+def _load_time(text: str) -> F.Column:
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def load_batches(bookings: DataFrame, unit: str, after: str = BEGINNING) -> list[str]:
+    """Batch keys for the lines loaded later than ``after``, in load order.
+
+    A batch spans the load times above the previous batch's last one up to its own last one;
+    its key names both. ``unit`` (of ``date_trunc``) only limits how much one batch takes, so
+    lines that arrive later in a period already processed make a new batch. The list is
+    bounded by the time span of the loads, not by the number of rows.
     """
-    keys = bookings.select(F.date_format(F.date_trunc(unit, "loaded_at"),
-                                         "yyyy-MM-dd HH:mm:ss").alias("k")).distinct()
-    return sorted(r["k"] for r in keys.collect())
+    last = F.date_format(F.max("loaded_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    ends = bookings.where(F.col("loaded_at") > _load_time(after)) \
+        .groupBy(F.date_trunc(unit, "loaded_at")).agg(last.alias("last")).collect()
+    marks = [after, *sorted(r["last"] for r in ends)]
+    return [f"{low}_{high}" for low, high in zip(marks, marks[1:])]
 
 
-def _in_batch(unit: str, key: str) -> F.Column:
-    return F.date_format(F.date_trunc(unit, "loaded_at"), "yyyy-MM-dd HH:mm:ss") == F.lit(key)
+def _last_load(keys: set[str]) -> str:
+    """The latest load time that the committed batches cover."""
+    return max((k.split("_")[1] for k in keys if not k.startswith(SNAPSHOT_PREFIX)),
+               default=BEGINNING)
+
+
+def _in_batch(key: str) -> F.Column:
+    low, high = key.split("_")
+    return (F.col("loaded_at") > _load_time(low)) & (F.col("loaded_at") <= _load_time(high))
 
 
 def _batch_folder(root: str, key: str) -> str:
@@ -89,18 +109,18 @@ class IncrementalCuration:
         self.log = BatchLog(spark, state_dir)
 
     def run(self, max_batches: int | None = None) -> int:
-        """Process uncommitted batches in load order; at most ``max_batches`` this call.
+        """Process the lines loaded since the last committed batch, in load order.
 
-        Returns the number of batches processed.
+        At most ``max_batches`` this call; returns the number of batches processed. Load times
+        must not go back: lines that appear later with a load time already covered are missed.
         """
-        done = self.log.committed()
-        pending = [k for k in load_batches(self.inputs.bookings, self.unit) if k not in done]
+        pending = load_batches(self.inputs.bookings, self.unit, _last_load(self.log.committed()))
         i = self.inputs
         processed = 0
         for key in pending:
             if max_batches is not None and processed >= max_batches:
                 break
-            batch = i.bookings.where(_in_batch(self.unit, key))
+            batch = i.bookings.where(_in_batch(key))
             outcomes = cur.curate_with_rejects(batch, i.item_mapping, i.categories,
                                                i.item_corrections)
             outcomes.write.mode("overwrite").partitionBy("outcome") \
@@ -139,7 +159,7 @@ class UpsertCuration:
     def apply(self, key: str) -> None:
         """Merge one load batch; re-applying a merged batch changes nothing."""
         i = self.inputs
-        batch = cur.latest_versions(i.bookings.where(_in_batch(self.unit, key)))
+        batch = cur.latest_versions(i.bookings.where(_in_batch(key)))
         outcomes = cur.curate_with_rejects(batch, i.item_mapping, i.categories,
                                            i.item_corrections)
         outcomes.write.mode("overwrite").partitionBy("outcome") \
@@ -149,8 +169,7 @@ class UpsertCuration:
         self.log.commit(key)
 
     def run(self, max_batches: int | None = None) -> int:
-        done = self.log.committed()
-        pending = [k for k in load_batches(self.inputs.bookings, self.unit) if k not in done]
+        pending = load_batches(self.inputs.bookings, self.unit, _last_load(self.log.committed()))
         if max_batches is not None:
             pending = pending[:max_batches]
         for key in pending:

@@ -53,8 +53,8 @@ def series_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The activity profile with approximate distinct counts, for dashboards."""
-    return series.activity_profile(SpendStages(spark, data_dir).daily, approximate=True)
+    """The activity profile for dashboards; its single-pass counts are exact as well."""
+    return series.activity_profile(SpendStages(spark, data_dir).daily)
 
 
 def series_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,12 +22,16 @@ from spendcast.schemas import SERIES_KEYS
 from spendcast.sources.tables import Inputs
 
 
-def booking_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Booking lines arriving as Parquet files in ``landing_dir``, oldest file first."""
-    return (spark.readStream.schema(schemas.BOOKINGS)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("latestFirst", "false")
-            .parquet(landing_dir))
+def booking_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None
+                   ) -> DataFrame:
+    """Booking lines arriving as Parquet files in ``landing_dir``, oldest file first.
+
+    A micro-batch takes all files that wait, or at most ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(schemas.BOOKINGS).option("latestFirst", "false")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -171,15 +175,17 @@ def watermarked_monthly_stream(stream: DataFrame, inputs: Inputs, out_dir: str,
                                available_now: bool = True) -> StreamingQuery:
     """Monthly curated spend per property and category, closed after ``lateness``.
 
-    The event time of a row is the last day of its booking month. A month is emitted once
-    the watermark (latest event time seen minus ``lateness``) passes its last day; rows of
-    a month already closed are dropped. Output rows are appended to a Parquet folder.
+    The event time of a row is the last day of its booking month, up to 30 days after the
+    booking itself, so the watermark stays ``lateness`` and 31 days behind the latest event
+    time. No row is dropped while the newest booking day is within ``lateness`` of the end of
+    its month. A month is emitted once the watermark passes its last day; rows of a month
+    already closed are dropped. Output rows are appended to a Parquet folder.
     """
     curated = cur.curate(stream, inputs.item_mapping, inputs.categories,
                          inputs.item_corrections)
     monthly = (curated
                .withColumn("month_end", F.to_timestamp(F.last_day("booking_date")))
-               .withWatermark("month_end", lateness)
+               .withWatermark("month_end", f"{lateness} 31 days")
                .groupBy(clean_text("property_name").alias("property_name"),
                         "category_standard", "month_end")
                .agg(F.sum("gross_amount").alias("gross_amount"),

@@ -1,11 +1,15 @@
+import datetime as dt
 from collections import Counter
 
+import pytest
+
 from spendcast.operators import curate as cur
 from spendcast.plans import forecast_jobs
 from spendcast.plans.incremental_jobs import (IncrementalCuration, ResumableForecast,
                                               UpsertCuration, load_batches)
 from spendcast.plans.stages import SpendStages
 from spendcast.sources.tables import Inputs
+from tests import tables
 
 
 def rows(df):
@@ -80,3 +84,32 @@ def test_resumed_forecast_equals_uninterrupted_run(spark, sf001, scratch):
     assert rounded(resumed.predictions) == rounded(whole.predictions)
     assert rows(resumed.actuals) == rows(whole.actuals)
     assert rows(resumed.failures) == rows(whole.failures)
+
+
+def growing_tables(spark, folder):
+    """Made-up purchasing data: one mapped item, and bookings loaded in January 2025."""
+    tables.mapping(spark, [("milk", "milk", "Dairy", "11111", "0")]).write.parquet(f"{folder}/item_mapping.parquet")
+    tables.categories(spark, ["11111"]).write.parquet(f"{folder}/categories.parquet")
+    tables.corrections(spark).write.parquet(f"{folder}/item_corrections.parquet")
+    load(spark, folder, [(1, "2025-01-02", 5, dt.datetime(2025, 1, 3)), (2, "2025-01-04", 6, dt.datetime(2025, 1, 5))])
+
+
+def load(spark, folder, lines):
+    rows = [(i, day, amount, "H", "milk", "K", loaded) for i, day, amount, loaded in lines]
+    tables.bookings(spark, rows).write.mode("append").parquet(f"{folder}/bookings.parquet")
+
+
+@pytest.mark.parametrize("job_type", [IncrementalCuration, UpsertCuration])
+def test_lines_loaded_later_in_a_processed_year_are_taken_in(spark, scratch, job_type):
+    growing_tables(spark, scratch)
+    state = scratch + "/state"
+    assert job_type(spark, scratch, state).run() == 1
+    load(spark, scratch, [(3, "2025-02-01", 7, dt.datetime(2025, 2, 2))])
+    job = job_type(spark, scratch, state)
+    assert job.run() == 1 and job.run() == 0
+    if job_type is UpsertCuration:
+        job.compact()
+    load(spark, scratch, [(4, "2025-02-03", 8, dt.datetime(2025, 2, 4)), (4, "2025-02-03", 9, dt.datetime(2025, 2, 5))])
+    job.run()
+    amounts = sorted(int(r.gross_amount) for r in job.curated().collect())
+    assert amounts == ([5, 6, 7, 9] if job_type is UpsertCuration else [5, 6, 7, 8, 9])

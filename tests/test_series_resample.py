@@ -125,18 +125,15 @@ def test_resampling_laws(spark, sf001):
     assert totals(monthly) == totals(st.selected_daily)
 
 
-def test_approximate_profile_within_five_percent(spark, sf001):
+def test_profile_counts_equal_distinct_counts(spark, sf001):
     from spendcast.plans.stages import SpendStages
     daily = SpendStages(spark, sf001).daily
-    exact = {tuple(r[:4]): r for r in series.activity_profile(daily).collect()}
-    approx = series.activity_profile(daily, approximate=True).collect()
-    assert len(approx) == len(exact)
-    for r in approx:
-        e = exact[tuple(r[:4])]
-        for c in ("no_of_days", "no_of_weeks", "no_of_months"):
-            assert r[c] >= 1 and abs(r[c] - e[c]) <= 0.05 * e[c]
-        assert (r.first_date, r.last_date, r.months_difference) == \
-            (e.first_date, e.last_date, e.months_difference)
+    d = F.col("booking_date")
+    exact = daily.groupBy(*SERIES_KEYS).agg(
+        F.count_distinct(d), F.count_distinct(F.extract(F.lit("YEAROFWEEK"), d) * 100 + F.weekofyear(d)),
+        F.count_distinct(F.trunc(d, "month")))
+    profile = series.activity_profile(daily).select(*SERIES_KEYS, "no_of_days", "no_of_weeks", "no_of_months")
+    assert sorted(map(tuple, profile.collect()), key=str) == sorted(map(tuple, exact.collect()), key=str)
 
 
 def test_weekly_buckets_hold_one_to_thirteen_days(spark, sf001):
