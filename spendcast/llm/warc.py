@@ -123,7 +123,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     page, also for revisits) and ``whole`` (false if a length does not match, a segment is
     missing or the chunks are broken). Segments may lie in any order and file.
     """
-    lines = spark.read.option("lineSep", RECORD_END + VERSION).text(path)
+    # the separator must not overlap itself, or Hadoop's line reader can miss it between two buffers
+    lines = spark.read.option("lineSep", VERSION).text(path)
     head, at = F.substring_index("value", RECORD_END, 1), F.col("value")
 
     def field(name: str, source=head) -> Column:
@@ -137,9 +138,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         field("WARC-Segment-Origin-ID").alias("origin"), field("WARC-Segment-Total-Length").cast("long").alias("total"),
         field("Content-Length").cast("long").alias("length"),
         F.substring(at, F.length(head) + 5, F.length(at)).alias("block")).where("record_type is not null")
-    # the last record of a file still carries its own end
-    rows = rows.withColumn("block", F.when(F.octet_length("block") == F.col("length") + 4, F.regexp_replace(
-        "block", r"\r\n\r\n\z", "")).otherwise(F.col("block")))
+    rows = rows.withColumn("block", F.when(F.col("block").endswith(RECORD_END), F.substring(
+        "block", F.lit(1), F.length("block") - len(RECORD_END))).otherwise(F.col("block")))
     whole = F.octet_length("block") == F.col("length")
     about = ["record_type", "target_uri", "refers_to", "payload_digest"]
     single = rows.where("segment is null").select("record_id", *about, "block", whole.alias("whole"))
