@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.config import broadcast_max_rows
@@ -34,26 +34,31 @@ def bounded_broadcast(df: DataFrame, row_bound: int | None = None) -> DataFrame:
     return df
 
 
-# A key is hot when it holds more than this share of the left side's rows; at most
-# 1 / HOT_SHARE keys can be hot, which bounds the broadcast set of hot keys.
-HOT_SHARE = 0.01
 SALTS = 32
 
 
+def hot_share(spark: SparkSession) -> float:
+    """Share of all rows above which a key is hot: twice an average shuffle partition, 1 % at most.
+
+    At most half as many keys as there are shuffle partitions can be hot, which bounds the
+    broadcast set of hot keys.
+    """
+    return min(0.01, 2 / int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def salted_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str,
-                extra: Column | None = None, salts: int = SALTS,
-                hot_share: float = HOT_SHARE) -> DataFrame:
+                extra: Column | None = None, salts: int = SALTS) -> DataFrame:
     """Null-safe equi-join on one key that spreads the rows of hot keys over ``salts`` tasks.
 
-    Rows per key are counted with a map-side partial aggregation; keys above ``hot_share`` of
-    all rows are hot. A hot key's left rows get a salt from all their values, which a repeated
+    Rows per key are counted with a map-side partial aggregation; keys above the
+    ``hot_share`` of all rows are hot. A hot key's left rows get a salt from all their values, which a repeated
     task computes alike, and its right rows are repeated once per salt; other keys keep salt 0. Every left row still meets each matching right row exactly once. ``extra`` is an
     optional further join condition on left columns.
     """
     counts = left.groupBy(F.col(left_key).alias("_hk")).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n").alias("_t"))
     hot = F.broadcast(counts.crossJoin(F.broadcast(total))
-                      .where(F.col("_n") > F.col("_t") * hot_share)
+                      .where(F.col("_n") > F.col("_t") * hot_share(left.sparkSession))
                       .select("_hk", F.lit(True).alias("_hot")))
 
     tagged = left.join(hot, left[left_key].eqNullSafe(hot["_hk"]), "left").drop("_hk")

@@ -12,6 +12,10 @@ Every series yields either prediction rows (``error`` null) or exactly one failu
 
 from __future__ import annotations
 
+import inspect
+from collections.abc import Callable
+from datetime import date
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -82,6 +86,43 @@ def fan_out(panel: DataFrame, model: SeriesModel, keys: list[str] = SERIES_KEYS)
     return panel.groupBy(*keys).applyInPandas(run, schema)
 
 
+def fan_out_functions(panel: DataFrame, functions: list[Callable], cutoff: date | None,
+                      keys: list[str] = SERIES_KEYS) -> DataFrame:
+    """Predictions of plain functions for every series, or a failure row for each that fails.
+
+    A function gets the rows of one series as a pandas frame, ordered by ``booking_date`` and
+    with ``gross_amount`` as float, and returns a pandas series of predictions by date. One
+    with a parameter named ``cutoff`` also gets that date. ``model`` is the function's name.
+    """
+    schema = output_schema(keys)
+    known = [(f, {"cutoff": cutoff} if "cutoff" in inspect.signature(f).parameters else {})
+             for f in functions]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = pdf.sort_values("booking_date", ignore_index=True)
+        rows["booking_date"] = pd.to_datetime(rows["booking_date"])
+        rows["gross_amount"] = rows["gross_amount"].astype(float)
+        parts = []
+        for function, extra in known:
+            try:
+                found = function(rows.copy(), **extra)
+                values = found.to_numpy(dtype=float)
+                if not np.all(np.isfinite(values)):
+                    raise ValueError("function returned missing or non-finite predictions")
+                part = pd.DataFrame({"booking_date": pd.to_datetime(found.index).date, "raw": values,
+                                     "error": None})
+            except Exception as exc:  # recorded per series and function; the others continue
+                part = pd.DataFrame({"booking_date": [None], "raw": [None], "error": [_error_text(exc)]})
+            parts.append(part.assign(model=function.__name__))
+        out = pd.concat([p.astype(object) for p in parts], ignore_index=True)
+        out["raw"] = out["raw"].astype(float)
+        for k in keys:
+            out[k] = pdf[k].iloc[0]
+        return out[[f.name for f in schema.fields]]
+
+    return panel.groupBy(*keys).applyInPandas(run, schema)
+
+
 def fit_components(history: DataFrame, model: SeriesModel, keys: list[str] = SERIES_KEYS
                    ) -> DataFrame:
     """The fitted terms of ``model`` per series in long form, or one failure row."""

@@ -43,6 +43,12 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
                        "reason")
 
 
+def read_outcomes(spark: SparkSession, table: str) -> DataFrame:
+    """Both outcomes of a stored curation, also where one of them has no rows."""
+    schema = StructType(wide_schema().fields + [StructField("outcome", StringType())])
+    return spark.read.schema(schema).parquet(table)
+
+
 def wide_schema() -> StructType:
     """Schema of the stored curation outcomes: curated columns, raw columns and reason."""
     fields = list(schemas.CURATED.fields)

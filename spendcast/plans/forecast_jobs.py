@@ -7,8 +7,11 @@ fitted twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +19,11 @@ from spendcast.config import new_run_dir
 from spendcast.functions.joins import lookup_join
 from spendcast.functions.labels import series_label
 from spendcast.operators import curate as cur
-from spendcast.operators import fanout, forecast, series
+from spendcast.operators import fanout, forecast, resample, series
 from spendcast.operators.models import MODELS, SeriesModel
 from spendcast.operators.repair import FARTHEST, NEAREST, repair_counts, repair_panel
 from spendcast.plans.curation_jobs import read_curated, write_curation
+from spendcast.plans.series_jobs import monthly_active_spend
 from spendcast.plans.stages import SpendStages
 from spendcast.schemas import SERIES_KEYS
 from spendcast.sources import sinks
@@ -27,6 +31,10 @@ from spendcast.sources import sinks
 TREND_SEASON = MODELS["trend_season"]
 LINEAR_TREND = MODELS["linear_trend"]
 WEEKLY_MEAN = MODELS["weekly_mean"]
+# Models that a series can be forecast with; of equally good ones the first is used.
+CANDIDATES = [TREND_SEASON, LINEAR_TREND, WEEKLY_MEAN]
+EQUAL_ERRORS = 0.01
+BACKTEST_MONTHS = 12
 
 
 @dataclass
@@ -46,17 +54,34 @@ class ForecastResult:
     actuals: DataFrame
     failures: DataFrame
 
+    def monthly(self) -> DataFrame:
+        """Actual months up to the cutoff (``gross_amount``), then predicted ones (``predicted``)."""
+        return self.actuals.select(*SERIES_KEYS, "booking_date", "gross_amount").unionByName(
+            self.predictions.select(*SERIES_KEYS, "booking_date", "predicted"), allowMissingColumns=True)
 
-def prepare_panels(spark: SparkSession, data_dir: str, run_dir: str) -> SeriesPanels:
-    """Curate (writing the curated table and quarantine), select, and store the weekly panel."""
-    curated_dir, _ = write_curation(SpendStages(spark, data_dir), run_dir)
+
+def prepare_panels(spark: SparkSession, data_dir: str, run_dir: str,
+                   bookings: DataFrame | None = None) -> SeriesPanels:
+    """Curate (writing the curated table and quarantine), select, and store the weekly panel.
+
+    ``bookings`` replaces the bookings of ``data_dir``, for example by those loaded up to a day.
+    """
+    curated_dir, _ = write_curation(SpendStages(spark, data_dir, bookings=bookings), run_dir)
     stages = SpendStages(spark, data_dir, curated=read_curated(spark, curated_dir))
     cutoff = sinks.write_parquet(stages.cutoff, f"{run_dir}/cutoff", "overwrite")
     flags = sinks.write_parquet(stages.flags, f"{run_dir}/eligibility", "overwrite")
-    weekly = sinks.write_parquet(stages.weekly, f"{run_dir}/weekly", "overwrite")
+    selected = series.restrict_to(stages.daily, series.selected_series(flags))
+    weekly = sinks.write_parquet(resample.month_aligned_weekly(selected, cutoff), f"{run_dir}/weekly",
+                                 "overwrite")
     return SeriesPanels(weekly, cutoff, flags)
 
 
+def open_panels(spark: SparkSession, run_dir: str) -> SeriesPanels:
+    """The panels that ``prepare_panels`` stored in ``run_dir``, without curating again."""
+    return SeriesPanels(*[spark.read.parquet(f"{run_dir}/{name}")
+                          for name in ("weekly", "cutoff", "eligibility")])
+
+
 def forecast_from_raw(raw: DataFrame, panels: SeriesPanels, with_model: bool = True
                       ) -> ForecastResult:
     """Repair, monthly roll-up and clamp of stored raw model output."""
@@ -253,30 +278,45 @@ def forecast_model_components(spark: SparkSession, data_dir: str) -> DataFrame:
                         "component", "component_date", "fourier_order", "value", "error")
 
 
-def backtest(panels: SeriesPanels, models: list[SeriesModel], holdout_months: int = 3
-             ) -> DataFrame:
-    """Refit on weeks up to ``holdout_months`` before the cutoff and score the held-out months.
+def hold_out(spark: SparkSession, data_dir: str, run_dir: str, months: int = BACKTEST_MONTHS
+             ) -> tuple[SeriesPanels, DataFrame]:
+    """The panels as they were ``months`` before the cutoff, and the spend of the months since.
 
-    One row per series, model and held-out month: actual spend (weekly amounts by month of
-    the weekly date), the clamped monthly prediction and the absolute error.
+    Series are selected, and weeks built, from the bookings of that time only. The spend is
+    one row per series and month with bookings: ``booking_date`` (the month's last day), ``actual``.
+    """
+    daily = SpendStages(spark, data_dir).daily
+    day = F.last_day(F.add_months("cutoff", -months))
+    cutoff = sinks.write_parquet(series.spend_cutoff(daily).select(day.alias("cutoff")),
+                                 f"{run_dir}/cutoff", "overwrite")
+    last = F.lit((cutoff.first() or [None])[0]).cast("date")
+    past = daily.where(F.col("booking_date") <= last)
+    flags = sinks.write_parquet(series.eligibility(series.activity_profile(past)),
+                                f"{run_dir}/eligibility", "overwrite")
+    selected = series.restrict_to(past, series.selected_series(flags))
+    weekly = sinks.write_parquet(resample.month_aligned_weekly(selected, cutoff),
+                                 f"{run_dir}/weekly", "overwrite")
+    actual = (daily.where(F.col("booking_date") > last)
+              .groupBy(*SERIES_KEYS, F.last_day("booking_date").alias("booking_date"))
+              .agg(F.sum("gross_amount").cast("double").alias("actual")))
+    return SeriesPanels(weekly, cutoff, flags), actual
+
+
+def backtest(history: SeriesPanels, actual: DataFrame, models: list[SeriesModel],
+             months: int = BACKTEST_MONTHS) -> DataFrame:
+    """Fit on ``history`` and score the ``months`` after its cutoff against ``actual``.
+
+    One row per series, model and month: actual spend (0 in months without any), the clamped
+    monthly prediction and the absolute error.
     """
-    cut = panels.cutoff.select(F.last_day(F.add_months("cutoff", -holdout_months))
-                               .alias("cutoff"), F.col("cutoff").alias("_end"))
-    weekly = panels.weekly.crossJoin(F.broadcast(cut))
-    history = weekly.where(F.col("source_month") <= F.col("cutoff")) \
-        .select(*SERIES_KEYS, "source_month", "booking_date", "gross_amount")
-    held = weekly.where((F.col("booking_date") > F.col("cutoff"))
-                        & (F.col("booking_date") <= F.col("_end")))
-    actual = held.groupBy(*SERIES_KEYS, F.last_day("booking_date").alias("booking_date")) \
-        .agg(F.sum(F.col("gross_amount").cast("double")).alias("actual"))
-    model_input = forecast.model_input(history)
+    end = F.broadcast(history.cutoff.select(F.last_day(F.add_months("cutoff", months)).alias("_end")))
+    model_input = forecast.model_input(history.weekly)
     scored = None
     for model in models:
         raw = fanout.fan_out(model_input, model)
         preds = forecast.monthly_predictions(
-            forecast.repaired_predictions(fanout.successes(raw)), cut.select("cutoff"))
-        preds = preds.crossJoin(F.broadcast(cut.select("_end"))) \
-            .where(F.col("booking_date") <= F.col("_end")).drop("_end")
+            forecast.repaired_predictions(fanout.successes(raw)), history.cutoff)
+        preds = preds.crossJoin(end).where(F.col("booking_date") <= F.col("_end")).drop("_end")
         joined = series.join_series(preds, actual, SERIES_KEYS + ["booking_date"], "left")
         part = joined.withColumn("actual", F.coalesce("actual", F.lit(0.0)))
         part = part.withColumn("abs_error", F.abs(F.col("predicted") - F.col("actual")))
@@ -285,13 +325,45 @@ def backtest(panels: SeriesPanels, models: list[SeriesModel], holdout_months: in
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out accuracy of the trend and seasonality model and the least-squares baseline."""
+    """Accuracy of every model over the last year, fitted on what was booked before it."""
     run = new_run_dir(spark, "forecast_backtest")
-    panels = prepare_panels(spark, data_dir, run)
-    scored = backtest(panels, [TREND_SEASON, LINEAR_TREND])
+    history, actual = hold_out(spark, data_dir, f"{run}/history")
+    scored = backtest(history, actual, CANDIDATES)
     return sinks.write_parquet(scored, f"{run}/backtest", "overwrite")
 
 
+def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve monthly forecasts per series by the model that did best on its held-out year.
+
+    Errors at most ``EQUAL_ERRORS`` above the least count as equal, and the first of
+    ``CANDIDATES`` wins. A model without an error comes after all that have one. Only models
+    that fit the whole history take part. The forecast table names the model of each series.
+    """
+    run = new_run_dir(spark, "best_model_forecast")
+    names = [m.name for m in CANDIDATES]
+    errors = (forecast_backtest(spark, data_dir).groupBy(*SERIES_KEYS).pivot("model", names)
+              .agg(F.sum("abs_error")).withColumnsRenamed({n: f"{n}_error" for n in names}))
+    panels = prepare_panels(spark, data_dir, run)
+    model_input = forecast.model_input(panels.weekly)
+    fitted = None
+    for model in CANDIDATES:
+        raw = sinks.write_parquet(fanout.fan_out(model_input, model), f"{run}/raw_{model.name}", "overwrite")
+        part = forecast_from_raw(raw, panels).predictions
+        fitted = part if fitted is None else fitted.unionByName(part)
+    months = (fitted.groupBy(*SERIES_KEYS, "booking_date").pivot("model", names)
+              .agg(F.first("predicted")))
+    joined = series.join_series(months, errors, SERIES_KEYS, "left")
+    error = {n: F.when(F.col(n).isNotNull(), F.col(f"{n}_error")) for n in names}
+    least = F.least(*error.values())
+    close = [F.when(error[n] <= least + EQUAL_ERRORS, F.lit(n)) for n in names]
+    possible = [F.when(F.col(n).isNotNull(), F.lit(n)) for n in names]
+    chosen = joined.withColumn("model", F.coalesce(*close, *possible))
+    predicted = F.coalesce(*[F.when(F.col("model") == n, F.col(n)) for n in names])
+    out = chosen.select(*SERIES_KEYS, "booking_date", *[f"{n}_error" for n in names], "model",
+                        predicted.alias("predicted"))
+    return sinks.write_parquet(out, f"{run}/best_model", "overwrite")
+
+
 def backtest_summary(scored: DataFrame) -> DataFrame:
     """Per model: mean absolute error and weighted absolute percentage error."""
     return scored.groupBy("model").agg(
@@ -303,3 +375,39 @@ def backtest_summary(scored: DataFrame) -> DataFrame:
 def forecast_backtest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out error of each model, for choosing between them."""
     return backtest_summary(forecast_backtest(spark, data_dir))
+
+
+def months_after(day: date) -> pd.DatetimeIndex:
+    """Last days of the twelve months after the month that ends on ``day``."""
+    return pd.DatetimeIndex([pd.Timestamp(day) + pd.offsets.MonthEnd(i) for i in range(1, 13)])
+
+
+def last_year(series: pd.DataFrame, cutoff: date) -> pd.Series:
+    """The amounts of the twelve months up to the cutoff, a year later."""
+    if len(series) < 12:
+        raise ValueError("series has fewer than twelve months")
+    months = months_after(cutoff)
+    amounts = series.set_index("booking_date")["gross_amount"]
+    return pd.Series(amounts.reindex([m - pd.offsets.MonthEnd(12) for m in months]).to_numpy(), months)
+
+
+def recent_mean(series: pd.DataFrame) -> pd.Series:
+    """The mean of the last twelve monthly amounts, for the twelve months after the last."""
+    return pd.Series(series["gross_amount"].tail(12).mean(), months_after(series["booking_date"].iloc[-1]))
+
+
+def custom_function_forecast(spark: SparkSession, data_dir: str,
+                             functions: Sequence[Callable] = (last_year, recent_mean)) -> DataFrame:
+    """Non-negative monthly forecasts by plain functions; see ``fanout.fan_out_functions``.
+
+    Writes the forecasts, and which function failed on which series with what error.
+    """
+    run = new_run_dir(spark, "custom_function_forecast")
+    monthly = monthly_active_spend(spark, data_dir)
+    # every selected series reaches the cutoff month
+    cutoff = monthly.agg(F.max("booking_date")).first()[0]
+    raw = sinks.write_parquet(fanout.fan_out_functions(monthly, list(functions), cutoff), f"{run}/raw", "overwrite")
+    sinks.write_parquet(fanout.failures(raw), f"{run}/failures", "overwrite")
+    predictions = fanout.successes(raw).select(*SERIES_KEYS, "booking_date", "model",
+                                               F.greatest("raw", F.lit(0.0)).alias("predicted"))
+    return sinks.write_parquet(predictions, f"{run}/predictions", "overwrite")

@@ -24,6 +24,7 @@ from spendcast.config import new_run_dir
 from spendcast.operators import curate as cur
 from spendcast.operators import fanout, forecast
 from spendcast.operators.models import SeriesModel
+from spendcast.operators.series import money_sum
 from spendcast.plans.curation_jobs import wide_schema
 from spendcast.plans.forecast_jobs import (LINEAR_TREND, ForecastResult, SeriesPanels,
                                            forecast_from_raw)
@@ -99,28 +100,39 @@ def _batch_folder(root: str, key: str) -> str:
 
 
 class IncrementalCuration:
-    """Curation of bookings in load-time batches, resumable after a stop."""
+    """Curation of bookings in load-time batches, resumable after a stop.
 
-    def __init__(self, spark: SparkSession, data_dir: str, state_dir: str, unit: str = "year"):
+    ``bookings`` replaces the bookings of ``data_dir``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, state_dir: str, unit: str = "year",
+                 bookings: DataFrame | None = None):
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
+        self._bookings = bookings
         self.state_dir = state_dir
         self.unit = unit
         self.log = BatchLog(spark, state_dir)
 
+    @property
+    def bookings(self) -> DataFrame:
+        """Read anew by every run, so files added since are seen."""
+        return self.inputs.bookings if self._bookings is None else self._bookings
+
     def run(self, max_batches: int | None = None) -> int:
         """Process the lines loaded since the last committed batch, in load order.
 
         At most ``max_batches`` this call; returns the number of batches processed. Load times
         must not go back: lines that appear later with a load time already covered are missed.
         """
-        pending = load_batches(self.inputs.bookings, self.unit, _last_load(self.log.committed()))
+        bookings = self.bookings
+        pending = load_batches(bookings, self.unit, _last_load(self.log.committed()))
         i = self.inputs
         processed = 0
         for key in pending:
             if max_batches is not None and processed >= max_batches:
                 break
-            batch = i.bookings.where(_in_batch(key))
+            batch = bookings.where(_in_batch(key))
             outcomes = cur.curate_with_rejects(batch, i.item_mapping, i.categories,
                                                i.item_corrections)
             outcomes.write.mode("overwrite").partitionBy("outcome") \
@@ -132,12 +144,24 @@ class IncrementalCuration:
     def _committed_outcomes(self) -> DataFrame:
         keys = sorted(self.log.committed())
         if not keys:
-            return self.spark.createDataFrame([], wide_schema()).withColumn(
-                "outcome", F.lit(None).cast("string"))
+            return self.spark.createDataFrame([], wide_schema()).withColumns(
+                {c: F.lit(None).cast("string") for c in ("outcome", "batch")})
         paths = [_batch_folder(f"{self.state_dir}/outcomes", k) for k in keys]
         schema = StructType(wide_schema().fields + [StructField("outcome", StringType())])
         return self.spark.read.schema(schema).option("basePath", f"{self.state_dir}/outcomes") \
-            .parquet(*paths).drop("batch")
+            .parquet(*paths)
+
+    def batches(self) -> DataFrame:
+        """What each committed batch added to the curated table and to the quarantine.
+
+        One row per batch: ``loaded_until`` (its last load time), ``curated_rows``,
+        ``gross_amount`` (null amounts add nothing) and ``quarantined_rows``.
+        """
+        loaded = F.coalesce("loaded_at", F.col(cur.RAW_PREFIX + "loaded_at"))
+        accepted = F.col("outcome") == "curated"
+        return self._committed_outcomes().groupBy("batch").agg(
+            F.max(loaded).alias("loaded_until"), F.count_if(accepted).alias("curated_rows"),
+            money_sum().alias("gross_amount"), F.count_if(~accepted).alias("quarantined_rows")).drop("batch")
 
     def curated(self) -> DataFrame:
         return cur.curated_part(self._committed_outcomes())

@@ -8,6 +8,7 @@ purchasing system produces (Latin-1 text with a header line).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendcast import schemas
@@ -37,39 +38,52 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(df) if name in FACT_TABLES else df
 
 
+# Scans of more tasks than this are never dealt out again, however many cores there are.
+SPREAD_MAX_TASKS = 16
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer partitions than there are cores.
+    """Spread a scan of a few tasks over the cluster's cores.
 
-    A table stored as a few large row groups is read by a few tasks; a round-robin
-    repartition lets every core work on it. Large tables made of many files already give
-    enough partitions and are left as they are, so no shuffle is added at scale.
+    A small table stored as one or a few row groups is read by a few tasks; a round-robin
+    repartition lets every core work on it. A scan task reads at most
+    ``spark.sql.files.maxPartitionBytes``, so at most ``SPREAD_MAX_TASKS`` times that size is
+    ever shuffled for this.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    if df.rdd.getNumPartitions() < min(parallelism, SPREAD_MAX_TASKS):
         return df.repartition(parallelism)
     return df
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType,
-                   encoding: str = "ISO-8859-1", header_names: dict[str, str] | None = None
-                   ) -> DataFrame:
-    """Read a header CSV export and keep the schema's columns.
+def read_csv_text(spark: SparkSession, path: str, headers: dict[str, str],
+                  encoding: str = "ISO-8859-1", multi_line: bool = False) -> DataFrame:
+    """Columns of a header CSV export as text, untrimmed.
 
-    ``header_names`` maps a schema column to its header text in the file when they differ
-    (for example ``{"gross_amount": "Gross Amount"}``); other header columns are ignored.
-    Values are read as text and cast to the schema's types; a value that does not cast is
-    null.
+    ``headers`` maps each result column to its header in the file, so the order of the
+    columns and further ones do not matter. Files are split over tasks unless
+    ``multi_line`` is set, which files with line breaks inside fields need: then one task
+    reads each file, so export large tables as several files.
     """
-    header_names = header_names or {}
     raw = (spark.read.option("header", True).option("encoding", encoding)
-           .option("escape", '"').option("multiLine", True)
+           .option("escape", '"').option("multiLine", multi_line)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
-    cols = []
-    for field in schema.fields:
-        source = header_names.get(field.name, field.name)
-        cols.append(raw[f"`{source}`"].try_cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    return raw.select(*[raw[f"`{header}`"].cast("string").alias(c) for c, header in headers.items()])
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType,
+                   encoding: str = "ISO-8859-1", header_names: dict[str, str] | None = None,
+                   multi_line: bool = False) -> DataFrame:
+    """Read a header CSV export and cast it to the columns of ``schema``.
+
+    ``header_names`` maps a schema column to its header text in the file when they differ
+    (for example ``{"gross_amount": "Gross Amount"}``). A value that does not cast is null;
+    ``export_jobs.curate_exports`` reports such values instead.
+    """
+    headers = {f.name: (header_names or {}).get(f.name, f.name) for f in schema.fields}
+    text = read_csv_text(spark, path, headers, encoding, multi_line)
+    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 class Inputs:

@@ -113,3 +113,24 @@ def test_lines_loaded_later_in_a_processed_year_are_taken_in(spark, scratch, job
     job.run()
     amounts = sorted(int(r.gross_amount) for r in job.curated().collect())
     assert amounts == ([5, 6, 7, 9] if job_type is UpsertCuration else [5, 6, 7, 8, 9])
+
+
+def test_stored_panels_finish_a_forecast_without_the_bookings(spark, sf001, scratch):
+    panels = forecast_jobs.prepare_panels(spark, sf001, f"{scratch}/panels")
+    ResumableForecast(spark, panels, f"{scratch}/state").run(max_buckets=1)
+    job = ResumableForecast(spark, forecast_jobs.open_panels(spark, f"{scratch}/panels"), f"{scratch}/state")
+    assert job.run() == job.buckets - 1
+    got = job.write_outputs(f"{scratch}/outputs").predictions
+    assert rows(got) == rows(forecast_jobs.linear_trend_forecast(spark, sf001))
+
+
+def test_batches_report_what_each_load_added(spark, sf001, scratch):
+    bookings = Inputs(spark, sf001).bookings
+    early = bookings.where("loaded_at < timestamp_ntz'2023-05-01'")
+    IncrementalCuration(spark, sf001, scratch + "/state", bookings=early).run()
+    job = IncrementalCuration(spark, sf001, scratch + "/state")
+    job.run()
+    added = job.batches().collect()
+    assert sum(r.curated_rows for r in added) == job.curated().count() == SpendStages(spark, sf001).curated.count()
+    assert sum(r.quarantined_rows for r in added) == job.quarantine().count()
+    assert early.agg({"loaded_at": "max"}).first()[0] in {r.loaded_until for r in added}
