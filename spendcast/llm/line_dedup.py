@@ -1,7 +1,8 @@
 """Remove passages that a document shares with an earlier one, by aligning their lines.
 
-Every line that occurs in several documents points from the later ones to the first that has
-it, so a passage in thousands of documents makes thousands of pairs and no more. Each pair is
+Every line is hashed together with the lines after it, as far as a passage needs to be long
+enough to count. Such a run is rare, and points from later documents to the first that has it,
+so a passage in thousands of documents makes thousands of pairs and no more. Each pair is
 aligned by patience diff, and long enough common blocks are cut from the later document.
 """
 
@@ -10,7 +11,9 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +22,16 @@ from spendcast.llm.common import SPACES, WORD, stored
 
 
 def _anchors(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Longest run of pairs, rising on both sides, of items that ``a`` and ``b`` each hold once."""
+    """Longest run of pairs, rising on both sides, of items that ``a`` and ``b`` each hold once.
+
+    Where no common item is unique, the first of each kind counts.
+    """
     once_a, once_b = Counter(a), Counter(b)
     place = {x: j for j, x in enumerate(b) if once_b[x] == 1}
     pairs = [(i, place[x]) for i, x in enumerate(a) if once_a[x] == 1 and x in place]
+    if not pairs:
+        first_a, first_b = ({x: i for i, x in reversed(list(enumerate(items)))} for items in (a, b))
+        pairs = sorted((i, first_b[x]) for x, i in first_a.items() if x in first_b)
     tops, ends, back = [], [], []
     for k, (_, j) in enumerate(pairs):
         pile = bisect_left(tops, j)
@@ -59,15 +68,31 @@ def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
 
 
 def common_blocks(later: list[int], earlier: list[int], words: list[int], least: int) -> list[int]:
-    """Lines of ``later`` in aligned blocks, unbroken on both sides, of at least ``least`` words."""
-    out, block = [], []
-    for i, j in [*patience_matches(later, earlier), (-1, -1)]:
-        if block and (i, j) != (block[-1][0] + 1, block[-1][1] + 1):
-            if sum(words[x] for x, _ in block) >= least:
-                out += [x for x, _ in block]
-            block = []
-        block.append((i, j))
-    return out
+    """Lines of ``later`` in aligned blocks, unbroken on both sides, of at least ``least`` words.
+
+    What is left is aligned again until no block is found, as blocks can be repeated or moved.
+    """
+    out, rest, found = [], list(later), True
+    while found:
+        found, block = [], []
+        for i, j in [*patience_matches(rest, earlier), (-1, -1)]:
+            if block and (i, j) != (block[-1][0] + 1, block[-1][1] + 1):
+                if sum(words[x] for x, _ in block) >= least:
+                    found += [x for x, _ in block]
+                block = []
+            block.append((i, j))
+        for i in found:
+            rest[i] = None
+        out += found
+    return sorted(out)
+
+
+def run_hashes(lines: np.ndarray, words: np.ndarray, least: int) -> list[int]:
+    """Hashes of the shortest runs of lines with at least ``least`` words, from each line on."""
+    before = np.concatenate(([0], np.cumsum(words)))
+    ends = np.searchsorted(before, before[:-1] + least)
+    runs = {lines[i:end].tobytes() for i, end in enumerate(ends) if end <= len(lines)}
+    return [int.from_bytes(blake2b(run, digest_size=8).digest(), "little", signed=True) for run in runs]
 
 
 def line_table(docs: DataFrame) -> DataFrame:
@@ -90,11 +115,17 @@ def repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
     """
     lines = stored(line_table(docs).groupBy("doc_id").agg(F.max_by(F.struct("hash", "words", "place"), F.size("hash")).alias("x"))
                    .select("doc_id", "x.*"), "line-hashes")
-    held = lines.select("doc_id", F.explode(F.arrays_zip("hash", "words")).alias("x")).select("doc_id", "x.hash", "x.words")
-    shared = held.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where(
+
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [run_hashes(a, words, least_words) for a, words in zip(batch["hash"], batch["words"])]
+            yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in found]),
+                                "run": np.array([run for x in found for run in x], np.int64)})
+
+    held = stored(lines.select("doc_id", "hash", "words").mapInPandas(runs, "doc_id long, run long"), "line-runs")
+    shared = held.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where(
         "first_id < last_id").drop("last_id")
-    pairs = stored(held.join(shared, "hash").where("doc_id > first_id").groupBy("doc_id", "first_id").agg(
-        F.sum("words").alias("words")).where(F.col("words") >= least_words).drop("words"), "line-pairs")
+    pairs = stored(held.join(shared, "run").where("doc_id > first_id").select("doc_id", "first_id").distinct(), "line-pairs")
     earlier = lines.select(F.col("doc_id").alias("first_id"), F.col("hash").alias("other"))
     both = pairs.join(lines, "doc_id").join(earlier, "first_id")
 

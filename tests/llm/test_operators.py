@@ -287,6 +287,17 @@ def test_repeated_passages_go_from_later_documents(spark, docs, nothing):
     assert line_dedup.without_repeats(docs).count() == len(odd_texts()) and line_dedup.without_repeats(nothing).count() == 0
 
 
+def test_passages_of_lines_known_from_elsewhere_and_moved_passages_go(spark):
+    a, b, c, d = (prose(s, 18) for s in (31, 32, 33, 34))
+    own = [prose(200 + i, 12) for i in range(6)]
+    texts = {1: [own[0], a, own[1]], 2: [own[2], b, own[3]], 3: [a, b, own[4], c, d], 4: [c, d, own[5], a, b, own[0], a, b]}
+    table = spark.createDataFrame([(i, "\n".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r for r in line_dedup.without_repeats(table).collect()}
+    assert all(got[i].text == "\n".join(texts[i]) for i in (1, 2, 3))  # 3 puts lines together that no document had so
+    # own[0] and a stand together in 1, c d and a b in 3
+    assert got[4].text == own[5] and got[4].earlier_ids == [1, 3]
+
+
 def test_patience_alignment_is_a_common_subsequence():
     rng = random.Random(4)
     for _ in range(300):
