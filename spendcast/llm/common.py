@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -11,6 +11,17 @@ from spendcast.config import new_run_dir
 # ASCII white space: space and the controls from tab to carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers in batches of about 8 MB, unless the session sets a size itself.
+
+    Each of an executor's tasks holds a batch several times over: in the JVM, as Arrow data and
+    as Python strings. The setting stays for the rest of the session.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, "8m")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

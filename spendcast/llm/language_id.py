@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from spendcast.llm.common import bound_batches
+
 UNKNOWN = "und"
 # Symbols of a text: 0 is anything between words, 1 to 61 the common letters of the samples,
 # 62 other letters, and 63 fills short rows.
@@ -146,6 +148,7 @@ def predicted(docs: DataFrame, model: LanguageModel | None) -> Column:
     0. The score compares the best language with the second: from 0.5 for a tie, which goes to
     the first by name, towards 1. Long texts are read whole.
     """
+    bound_batches(docs.sparkSession)
     parts = model and (model.languages, model.alphabet, model.table, model.starts)
     shared = docs.sparkSession.sparkContext.broadcast(parts)
 

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.llm.common import stored
+from spendcast.llm.common import bound_batches, stored
 from spendcast.llm.components import connected_components
 
 TOKENS_PER_TASK = 2_000_000
@@ -115,6 +115,7 @@ def ngram_sets(docs: DataFrame, n: int) -> DataFrame:
             seen.clear()
             yield pd.DataFrame(out, columns=["ref", "size", "sum_a", "sum_b", "grams"]).assign(doc_id=batch["doc_id"].astype("Int64").values)
 
+    bound_batches(docs.sparkSession)
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
         build, "ref long, size long, sum_a long, sum_b long, grams binary, doc_id long")
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from spendcast.llm.common import numbered, stored
+from spendcast.llm.common import bound_batches, numbered, stored
 
 # The split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -84,6 +84,7 @@ def cut_lengths(tokens: int, capacity: int, slack: float) -> list[int]:
 
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, slack: float) -> DataFrame:
     """Pieces of every document: ``doc_id, start, length, ids_crc32, doc_tokens``."""
+    bound_batches(docs.sparkSession)
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
     end = end_id.to_bytes(4, "little")
