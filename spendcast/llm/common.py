@@ -15,13 +15,13 @@ BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Send texts to Python workers in batches of about 8 MB, unless the session sets a size itself.
+    """Send texts to Python workers in batches of about 4 MB, unless the session sets a size itself.
 
     Each of an executor's tasks holds a batch several times over: in the JVM, as Arrow data and
     as Python strings. The setting stays for the rest of the session.
     """
     if spark.conf.get(BATCH_BYTES, None) is None:
-        spark.conf.set(BATCH_BYTES, "8m")
+        spark.conf.set(BATCH_BYTES, "4m")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -31,7 +31,7 @@ from spendcast.llm.components import connected_components
 TOKENS_PER_TASK = 2_000_000
 BROADCAST_ROWS = 2_000_000
 BLOCK_DOCUMENTS = 4_000
-TEXT_BYTES = 2_000_000
+TEXT_BYTES = 500_000
 BASE = 0x9E3779B97F4A7C15 | 1
 
 
