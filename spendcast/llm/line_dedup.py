@@ -1,24 +1,37 @@
-"""Remove passages that a document shares with an earlier one, by aligning their lines.
+"""Remove passages that a document shares with an earlier one, by aligning runs of words.
 
-Every line is hashed together with the lines after it, as far as a passage needs to be long
-enough to count. Such a run is rare, and points from later documents to the first that has it,
-so a passage in thousands of documents makes thousands of pairs and no more. Each pair is
-aligned by patience diff, and long enough common blocks are cut from the later document.
+Runs of words are hashed from every line start, and from places between that the words
+themselves decide, so that a passage has the same runs wherever it stands in a line. Such a run
+is rare, and points from later documents to the first that has it, so a passage in thousands of
+documents makes thousands of pairs and no more. The runs of each pair are aligned by patience
+diff and extended word by word, and the passages found are cut from the later document.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
-from hashlib import blake2b
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.llm.common import SPACES, WORD, stored
+from spendcast.llm.common import SPACES, WORD, bound_batches, stored
+
+# Of so many neighbouring runs at least one is hashed.
+NEIGHBOURS = 16
+# An end of a passage moves by fewer words than this to the end of a line or sentence: a word
+# or two beyond it are equal by chance.
+CHANCE = 5
+# Short texts are hashed together, up to about so many bytes.
+TOGETHER = 1 << 18
+ODD = 0x9E3779B97F4A7C15
+IS_SPACE, ENDS_SENTENCE = (np.isin(np.arange(256), list(x)) for x in (SPACES.encode(), b".!?"))
 
 
 def _anchors(a: list[int], b: list[int]) -> list[tuple[int, int]]:
@@ -67,94 +80,196 @@ def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
-def common_blocks(later: list[int], earlier: list[int], words: list[int], least: int) -> list[int]:
-    """Lines of ``later`` in aligned blocks, unbroken on both sides, of at least ``least`` words.
+@lru_cache(maxsize=4)
+def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``ODD`` and of its inverse, modulo 2**64."""
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(count, x, np.uint64)), dtype=np.uint64)
+                 for x in (ODD, pow(ODD, -1, 1 << 64)))
+
+
+def piece_hashes(items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the pieces of ``items`` from each start to its end; equal pieces have equal hashes."""
+    up, down = _powers(1 << len(items).bit_length())
+    total = np.append(np.uint64(0), np.cumsum(items * up[:len(items)], dtype=np.uint64))
+    out = (total[ends] - total[starts]) * down[starts]
+    out = (out ^ (out >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return out ^ (out >> np.uint64(32))
+
+
+@dataclass
+class Words:
+    """Places in bytes and hashes of a text's words, where lines and sentences begin or end, and the runs to align."""
+
+    places: np.ndarray
+    hashes: np.ndarray
+    breaks: np.ndarray
+    starts: np.ndarray
+    runs: np.ndarray
 
-    What is left is aligned again until no block is found, as blocks can be repeated or moved.
+
+def read_words(text: bytes, least: int) -> Words:
+    """The words of a UTF-8 text, and its hashed runs of ``least`` words.
+
+    Any ``least + NEIGHBOURS - 1`` words in a row hold a run that is hashed wherever they stand.
     """
-    out, rest, found = [], list(later), True
-    while found:
-        found, block = [], []
-        for i, j in [*patience_matches(rest, earlier), (-1, -1)]:
-            if block and (i, j) != (block[-1][0] + 1, block[-1][1] + 1):
-                if sum(words[x] for x, _ in block) >= least:
-                    found += [x for x, _ in block]
-                block = []
-            block.append((i, j))
-        for i in found:
-            rest[i] = None
-        out += found
-    return sorted(out)
-
-
-def run_hashes(lines: np.ndarray, words: np.ndarray, least: int) -> list[int]:
-    """Hashes of the shortest runs of lines with at least ``least`` words, from each line on."""
-    before = np.concatenate(([0], np.cumsum(words)))
-    ends = np.searchsorted(before, before[:-1] + least)
-    runs = {lines[i:end].tobytes() for i, end in enumerate(ends) if end <= len(lines)}
-    return [int.from_bytes(blake2b(run, digest_size=8).digest(), "little", signed=True) for run in runs]
-
-
-def line_table(docs: DataFrame) -> DataFrame:
-    """Hash, word count and place of every line with a word, as arrays per document."""
-    lines = F.split(F.coalesce(F.col("text"), F.lit("")), "\n", -1)
-    kept = F.filter(F.transform(lines, lambda line, i: F.struct(
-        F.xxhash64(F.btrim(line, F.lit(SPACES))).alias("hash"),
-        F.coalesce(F.regexp_count(line, F.lit(WORD)), F.lit(0)).alias("words"), i.alias("place"))), lambda x: x["words"] > 0)
-    return docs.select("doc_id", kept.alias("lines")).where("doc_id is not null and size(lines) > 0").select(
-        "doc_id", *[F.col(f"lines.{c}").alias(c) for c in ("hash", "words", "place")])
+    raw = np.frombuffer(text, np.uint8)
+    gap = np.concatenate(([True], IS_SPACE[raw], [True]))
+    edges = np.flatnonzero(gap[1:] != gap[:-1])
+    first, last = edges[::2], edges[1::2]
+    hashes = piece_hashes(raw, first, last)
+    line = np.searchsorted(np.flatnonzero(raw == 10), first)
+    opens = np.append(True, line[1:] != line[:-1])[:len(first)]
+    breaks = np.append(opens, True)
+    breaks[1:] |= ENDS_SENTENCE[raw[last - 1]]
+    count = len(first) - least + 1
+    if count < 1:
+        return Words(first, hashes, breaks, np.zeros(0, np.int64), np.zeros(0, np.int64))
+    at = np.arange(count)
+    runs = piece_hashes(hashes, at, at + least)
+    near = np.lib.stride_tricks.sliding_window_view(runs, min(NEIGHBOURS, count))
+    chosen = opens[:count].copy()
+    chosen[at[:len(near)] + near.argmin(axis=1)] = True
+    return Words(first, hashes, breaks, at[chosen], runs[chosen].view(np.int64))
+
+
+def hashed_runs(texts: list[bytes], least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Position of the text and hash of every run that ``read_words`` finds in ``texts``."""
+    owners, runs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    ends = np.cumsum([len(text) + 1 for text in texts])
+    group = ends // TOGETHER
+    for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(group)) + 1):
+        words = read_words(b"\n".join(texts[i] for i in part), least)
+        owner = np.searchsorted(ends[part] - ends[part[0]] + len(texts[part[0]]), words.places)
+        inside = owner[words.starts] == owner[words.starts + least - 1]
+        owners.append(part[owner[words.starts[inside]]])
+        runs.append(words.runs[inside])
+    return np.concatenate(owners), np.concatenate(runs)
+
+
+def _equal(a: np.ndarray, b: np.ndarray) -> int:
+    """Number of equal items at the start of both."""
+    at, step, size = 0, 32, min(len(a), len(b))
+    while at < size:
+        end = min(at + step, size)
+        differ = a[at:end] != b[at:end]
+        if differ.any():
+            return at + int(differ.argmax())
+        at, step = end, 2 * step
+    return size
+
+
+def common_passages(later: Words, earlier: Words, least: int) -> list[tuple[int, int]]:
+    """Start and end, in words of ``later``, of the passages that both hold.
+
+    A run outside the alignment was moved or repeated; it is compared with its first place.
+    """
+    mine, other = later.runs.tolist(), earlier.runs.tolist()
+    aligned, first = dict(patience_matches(mine, other)), {x: j for j, x in reversed(list(enumerate(other)))}
+    out, done = [], 0
+    for i, run in enumerate(mine):
+        start = int(later.starts[i])
+        if run not in first or start + least <= done:
+            continue
+        place = int(earlier.starts[aligned.get(i, first[run])])
+        end = start + _equal(later.hashes[start:], earlier.hashes[place:])
+        start -= _equal(later.hashes[:start][::-1], earlier.hashes[:place][::-1])
+        done = max(done, end)
+        opening, closing = later.breaks[start:start + CHANCE], later.breaks[end - CHANCE + 1:end + 1][::-1]
+        out.append((start + int(opening.argmax()), end - int(closing.argmax())))
+    return out
+
+
+def without_words(text: str, spans: list[int]) -> tuple[str, list[int]]:
+    """``text`` without the words of ``spans`` (start, end, start, end, ...), and the lines that lost words.
+
+    Lines that lose all their words go, line end included.
+    """
+    left, changed, at = [], [], 0
+    change = Counter(spans[::2])
+    change.subtract(spans[1::2])
+    depth = 0
+    for place, line in enumerate(text.split("\n")):
+        parts, cut, begin, end = [], False, 0, 0
+        for word in re.finditer(WORD, line):
+            depth += change.get(at, 0)
+            at += 1
+            if depth:
+                if begin is not None and end:
+                    parts.append(line[begin:end])
+                cut, begin, end = True, None, 0
+            else:
+                begin, end = word.start() if begin is None else begin, word.end()
+        if not cut:
+            left.append(line)
+            continue
+        changed.append(place)
+        if end:
+            parts.append(line[begin:])
+        if parts:
+            left.append(" ".join(parts))
+    return "\n".join(left), changed
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
-    """``doc_id, removed_lines, earlier_ids`` for each document that repeats passages of earlier ones.
+    """``doc_id, text_key, spans, earlier_ids`` for each text that repeats passages of earlier documents.
 
-    ``removed_lines`` are places of lines counted from 0. Documents are ordered by id. Lines
-    are compared without outer white space; the words of a passage are counted over its whole
-    block, and lines without a word are skipped. Null and empty texts, and rows without an id,
-    never take part; of rows that repeat an id, the one with the most lines stands for all.
+    ``text_key`` is the text's ``xxhash64``; ``spans`` holds starts and ends of passages in turn,
+    counted in words. Documents are ordered by id, and white space is not compared. Found are
+    all passages of ``least_words`` words that begin a line in both documents, and elsewhere
+    all that are ``NEIGHBOURS - 1`` words longer. Null texts and rows without an id never take
+    part.
     """
-    lines = stored(line_table(docs).groupBy("doc_id").agg(F.max_by(F.struct("hash", "words", "place"), F.size("hash")).alias("x"))
-                   .select("doc_id", "x.*"), "line-hashes")
+    bound_batches(docs.sparkSession)
+    texts = docs.where("doc_id is not null and text is not null").select(
+        "doc_id", F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [run_hashes(a, words, least_words) for a, words in zip(batch["hash"], batch["words"])]
-            yield pd.DataFrame({"doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in found]),
-                                "run": np.array([run for x in found for run in x], np.int64)})
+            if len(batch):
+                owners, found = hashed_runs(batch["text"].tolist(), least_words)
+                yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[owners], "run": found}).drop_duplicates()
 
-    held = stored(lines.select("doc_id", "hash", "words").mapInPandas(runs, "doc_id long, run long"), "line-runs")
+    held = stored(texts.select("doc_id", "text").mapInPandas(runs, "doc_id long, run long"), "passage-runs")
     shared = held.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where(
         "first_id < last_id").drop("last_id")
-    pairs = stored(held.join(shared, "run").where("doc_id > first_id").select("doc_id", "first_id").distinct(), "line-pairs")
-    earlier = lines.select(F.col("doc_id").alias("first_id"), F.col("hash").alias("other"))
-    both = pairs.join(lines, "doc_id").join(earlier, "first_id")
+    pairs = stored(held.join(shared, "run").where("doc_id > first_id").select("doc_id", "first_id").distinct(), "passage-pairs")
+    earlier = texts.select(F.col("doc_id").alias("first_id"), F.col("text").alias("other"))
+    both = pairs.join(texts, "doc_id").join(earlier, "first_id")
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        read = lru_cache(maxsize=4)(read_words)  # many pairs in a row have the same earlier text
         for batch in batches:
-            removed = [[int(place[i]) for i in common_blocks(a.tolist(), b.tolist(), words.tolist(), least_words)]
-                       for a, b, words, place in zip(batch["hash"], batch["other"], batch["words"], batch["place"])]
-            out = pd.DataFrame({"doc_id": batch["doc_id"], "first_id": batch["first_id"], "removed": removed})
-            yield out[out["removed"].map(len) > 0]
+            spans = [[x for span in common_passages(read(a, least_words), read(b, least_words), least_words) for x in span]
+                     for a, b in zip(batch["text"], batch["other"])]
+            out = batch[["doc_id", "text_key", "first_id"]].assign(spans=spans)
+            yield out[out["spans"].map(len) > 0]
 
-    found = both.mapInPandas(align, "doc_id long, first_id long, removed array<int>")
-    return found.groupBy("doc_id").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("removed")))).alias("removed_lines"),
-        F.array_sort(F.collect_set("first_id")).alias("earlier_ids"))
+    found = both.mapInPandas(align, "doc_id long, text_key long, first_id long, spans array<int>")
+    return found.groupBy("doc_id", "text_key").agg(
+        F.flatten(F.collect_list("spans")).alias("spans"), F.array_sort(F.collect_set("first_id")).alias("earlier_ids"))
 
 
 def without_repeats(docs: DataFrame, least_words: int = 30) -> DataFrame:
     """``docs`` with shared passages cut from the later documents, and what was cut.
 
-    Adds ``removed_lines`` and ``earlier_ids`` (both empty for untouched documents). A text of
-    which all lines with words are cut becomes empty.
+    Adds ``removed_lines``, the places (from 0) of lines that lost all or some of their words,
+    and ``earlier_ids``; both are empty for untouched documents. A text of which all words are
+    cut becomes empty but for lines without a word.
     """
-    found = stored(repeated_passages(docs, least_words), "line-repeats").withColumnsRenamed(
-        {"doc_id": "_id", "removed_lines": "_removed", "earlier_ids": "_earlier"})
-    joined = docs.join(found, docs["doc_id"] == found["_id"], "left")
-    lines = F.split(docs["text"], "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
-    text = F.when(F.col("_removed").isNull(), docs["text"]).otherwise(
-        F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n"))
+    found = repeated_passages(docs, least_words)
+    key = F.xxhash64(docs["text"])
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            done = [without_words(text, spans.tolist()) for text, spans in zip(batch["text"], batch["spans"])]
+            yield pd.DataFrame({"_id": batch["doc_id"], "_key": batch["text_key"], "_text": [x for x, _ in done],
+                                "_removed": [x for _, x in done], "_earlier": batch["earlier_ids"]})
+
+    texts = docs.select("doc_id", key.alias("text_key"), "text")
+    changed = stored(texts.join(found, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).mapInPandas(
+        cut, "_id long, _key long, _text string, _removed array<int>, _earlier array<long>"), "passage-cuts")
+    joined = docs.join(changed, (docs["doc_id"] == changed["_id"]) & (key == changed["_key"]), "left")
+    text = F.when(F.col("_id").isNull(), docs["text"]).otherwise(F.col("_text"))
     none = F.array()
     return joined.select(
         *[text.alias("text") if c == "text" else docs[c] for c in docs.columns],

@@ -298,6 +298,17 @@ def test_passages_of_lines_known_from_elsewhere_and_moved_passages_go(spark):
     assert got[4].text == own[5] and got[4].earlier_ids == [1, 3]
 
 
+def test_passages_inside_longer_lines_go(spark):
+    passage, own = prose(41, 55), [prose(300 + i, 25) for i in range(6)]
+    changed = passage.split(" ") + ["different"] + prose(42, 50).split(" ")
+    texts = {1: f"{own[0]} {passage} {own[1]}", 2: f"{own[2]} {passage} {own[3]}\n{own[4]}",
+             3: " ".join(changed), 4: " ".join(w if w != "different" else "other" for w in changed)}
+    table = spark.createDataFrame([*texts.items(), (2, own[5])], "doc_id long, text string")
+    got = {(r.doc_id, r.text): r for r in line_dedup.without_repeats(table).collect()}
+    assert set(got) == {(1, texts[1]), (2, f"{own[2]} {own[3]}\n{own[4]}"), (2, own[5]), (3, "different " + prose(42, 50)), (4, "other")}
+    assert got[(2, f"{own[2]} {own[3]}\n{own[4]}")].removed_lines == [0]
+
+
 def test_patience_alignment_is_a_common_subsequence():
     rng = random.Random(4)
     for _ in range(300):
