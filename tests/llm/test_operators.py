@@ -309,6 +309,12 @@ def test_passages_inside_longer_lines_go(spark):
     assert got[(2, f"{own[2]} {own[3]}\n{own[4]}")].removed_lines == [0]
 
 
+def test_a_passage_goes_when_short_lines_around_it_changed_places(spark):
+    passage, a, b = prose(61, 60), prose(62, 5), prose(63, 5)
+    table = spark.createDataFrame([(1, "\n".join([a, b, passage])), (2, "\n".join([passage, a, b]))], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.without_repeats(table).collect()} == {1: "\n".join([a, b, passage]), 2: f"{a}\n{b}"}
+
+
 def test_patience_alignment_is_a_common_subsequence():
     rng = random.Random(4)
     for _ in range(300):
