@@ -113,14 +113,20 @@ class LanguageModel:
 def fit(labelled: DataFrame, rows_per_language: int = 60, chars_per_language: int = 24_000) -> LanguageModel | None:
     """Fit a model on ``doc_id, text, lang``; None if no row has both text and label.
 
-    Per language it learns from at most ``rows_per_language`` documents, those with the
-    lowest hash of text and id, and at most ``chars_per_language`` characters, shared evenly.
+    Per language it learns from ``rows_per_language`` documents, and from up to ten times as many
+    while these hold fewer than ``chars_per_language`` characters. Texts over 100 bytes come first,
+    then those with the lowest hash of the id. At most about ``chars_per_language`` characters
+    count, shared evenly. Only texts without a letter are left out.
     """
     share = 4 * chars_per_language // rows_per_language
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    rows = (labelled.where("lang is not null and text is not null and octet_length(text) > 100")
-            .select("lang", "doc_id", F.substring("text", 1, share).alias("text"))
-            .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= rows_per_language)
+    order = Window.partitionBy("lang").orderBy("_short", F.xxhash64("doc_id"), "doc_id")
+    before = Window.partitionBy("lang").orderBy("_rank").rowsBetween(Window.unboundedPreceding, -1)
+    rows = (labelled.where("lang is not null").where(F.col("text").rlike(r"\p{L}"))
+            .select("lang", "doc_id", (F.octet_length("text") <= 100).alias("_short"),
+                    F.substring(F.regexp_replace("text", r"^\P{L}+", ""), 1, share).alias("text"))
+            .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= 10 * rows_per_language)
+            .withColumn("_before", F.coalesce(F.sum(F.length("text")).over(before), F.lit(0)))
+            .where((F.col("_rank") <= rows_per_language) | (F.col("_before") < chars_per_language))
             .orderBy("lang", "_rank").collect())
     if not rows:
         return None

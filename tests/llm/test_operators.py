@@ -262,6 +262,17 @@ def test_language_of_held_out_texts(spark, docs, nothing):
     assert {r.x.lang for r in docs.select(language_id.predicted(docs, None).alias("x")).collect()} == {"und"}
 
 
+def test_short_labelled_texts_teach_a_language(spark):
+    words = {"xx": vocabulary(11), "yy": vocabulary(12)}
+    rows = [(i, prose(i, 6 if lang == "yy" else 40, words[lang])[:100 if lang == "yy" else None], lang) for i, lang in enumerate(list(words) * 200)]
+    table = spark.createDataFrame([*rows, (900, "12 34", "zz")], "doc_id long, text string, lang string")
+    model = language_id.fit(table.where("doc_id >= 20"))
+    assert model.languages == ["xx", "yy"]
+    held = table.where("doc_id < 20")
+    assert all(r.lang == r.x.lang for r in held.select("lang", language_id.predicted(held, model).alias("x")).collect())
+    assert language_id.fit(table.where("lang = 'yy'")).languages == ["yy"]
+
+
 def test_quality_measures(docs, nothing):
     want = Counter()
     for i, text in odd_texts():
