@@ -23,9 +23,16 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group linked by similar word n-grams."""
-    groups = ngram_join.similar_documents(docs).groupBy("component").agg(F.min("doc_id").alias("doc_id"))
-    return docs.join(groups.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Keep one document, that with the smallest id, of each group linked by similar word n-grams.
+
+    Rows without an id are compared like all others, and go only if their group has another row.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    found = ngram_join.similar_documents(numbered.withColumn("doc_id", F.col("_row")))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    kept = found.select(F.col("doc_id").alias("_row"), "component").join(numbered.select("_row", "doc_id"), "_row").groupBy(
+        "component").agg(F.min_by("_row", order).alias("_row"))
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

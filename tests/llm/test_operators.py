@@ -15,6 +15,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from spendcast.llm import exact_dedup, language_id, line_dedup, mixing, ngram_join, packing, pii, quality, sharding, warc
 from spendcast.llm.common import numbered
 
@@ -273,6 +274,13 @@ def test_short_labelled_texts_teach_a_language(spark):
     assert language_id.fit(table.where("lang = 'yy'")).languages == ["yy"]
 
 
+def test_near_copies_stage_keeps_documents_without_id(spark):
+    texts = [(None, prose(51, 60)), (None, prose(52, 60)), (None, prose(53, 60)), (4, prose(53, 60)), (3, prose(53, 60)), (3, prose(54, 60))]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    got = corpus_pipeline.without_near_copies(spark, table, "").collect()
+    assert Counter(map(tuple, got)) == Counter(texts[:2] + texts[4:])
+
+
 def test_quality_measures(docs, nothing):
     want = Counter()
     for i, text in odd_texts():
