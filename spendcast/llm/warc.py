@@ -31,30 +31,36 @@ def base32_sha1(payload: Column) -> Column:
 def write_archive(pages: DataFrame, path: str, revisit_from: int = 0) -> None:
     """Write one record per row of ``pages`` (``page_id, url, html``) under ``path``.
 
-    Of the pages with equal payloads of at least ``revisit_from`` bytes, the one with the
-    smallest id is written as response and the others as revisits that refer to it. Null html
-    is an empty payload, a null url is left out. Rows that repeat an id and its payload are
-    archived once. Other columns are ignored.
+    Of the pages with equal payloads of at least ``revisit_from`` bytes, one with the smallest
+    id is written as response and the others as revisits that refer to it. Null html is an
+    empty payload, a null url is left out. Rows that repeat an id and its payload, or have no
+    id, get records of their own too. Other columns are ignored.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
-    pages = pages.select("page_id", "url", payload.alias("html"))
-    index = stored(pages.select("page_id", base32_sha1(F.col("html")).alias("digest"),
-                                F.octet_length("html").alias("size")), "warc-digests")
+    pages = pages.select("page_id", "url", payload.alias("html"), F.lit(0).cast("long").alias("row"))
+
+    def digests(rows: DataFrame) -> DataFrame:
+        return stored(rows.select("page_id", "row", base32_sha1(F.col("html")).alias("digest"),
+                                  F.octet_length("html").alias("size")), "warc-digests")
+
+    index = digests(pages)
+    if index.groupBy("page_id", "digest").count().where("count > 1").limit(1).count():
+        # stored, so that a row has the same number whenever it is read
+        pages = stored(pages.withColumn("row", F.monotonically_increasing_id()), "warc-rows")
+        index = digests(pages)
+    name = F.concat_ws(":", F.coalesce(F.col("page_id").cast("string"), F.lit("")), "row")
+    order = F.struct(F.col("page_id").isNull(), "page_id", "row")
     shared = index.where(F.col("size") >= revisit_from).groupBy("digest").agg(
-        F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("pages")).where("pages > 1")
-    revisits = stored(index.join(shared, "digest").select("page_id", "digest", "first_id"), "warc-revisits")
-    if revisits.groupBy("page_id", "digest").count().where("count > 1").limit(1).count() \
-            or index.groupBy("page_id", "digest").count().where("count > 1").limit(1).count():
-        pages = pages.dropDuplicates(["page_id", "html"])
-    later = revisits.where(~F.col("page_id").eqNullSafe(F.col("first_id"))).distinct().select(
-        F.col("page_id").alias("_page"), F.col("digest").alias("_digest"), "first_id")
-    pages = pages.withColumn("digest", base32_sha1(F.col("html")))
-    roles = pages.join(later, pages["page_id"].eqNullSafe(later["_page"]) & (pages["digest"] == later["_digest"]), "left")
+        F.min_by(name, order).alias("first_name"), F.count(F.lit(1)).alias("pages")).where("pages > 1")
+    later = stored(index.withColumn("_name", name).join(shared, "digest").where("_name != first_name").select(
+        "_name", F.col("digest").alias("_digest"), "first_name"), "warc-revisits")
+    pages = pages.withColumns({"digest": base32_sha1(F.col("html")), "name": name})
+    roles = pages.join(later, (pages["name"] == later["_name"]) & (pages["digest"] == later["_digest"]), "left")
     _records(roles).write.option("lineSep", RECORD_END).text(path)
 
 
 def _records(pages: DataFrame) -> DataFrame:
-    revisit = F.col("_page").isNotNull() | F.col("first_id").isNotNull()
+    revisit = F.col("first_name").isNotNull()
     # no chunk holds the record separator, so a page about archives cannot split its own record
     pieces = F.regexp_extract_all("html", F.lit(rf"(?s).(?:(?!ARC/1\.1\r\n).){{0,{CHUNK_CHARS - 1}}}+"), F.lit(0))
     framed = F.concat(F.transform(pieces, lambda c: F.concat(F.conv(F.octet_length(c), 10, 16), F.lit("\r\n"), c, F.lit("\r\n"))),
@@ -63,7 +69,7 @@ def _records(pages: DataFrame) -> DataFrame:
         revisit, F.concat(F.lit("Content-Length: "), F.octet_length("html"), F.lit("\r\n\r\n"))).otherwise(
             F.lit("Transfer-Encoding: chunked\r\n\r\n")))
     rows = pages.select(
-        "page_id", "url", "digest", "first_id", revisit.alias("revisit"), head.alias("head"),
+        "name", "url", "digest", "first_name", revisit.alias("revisit"), head.alias("head"),
         F.when(revisit, F.array().cast("array<string>")).otherwise(framed).alias("framed"))
     count = F.greatest(F.lit(1), F.ceil(F.size("framed") / CHUNKS_PER_SEGMENT)).cast("int")
     cut = F.transform(F.sequence(F.lit(1), count), lambda i: F.array_join(
@@ -71,7 +77,7 @@ def _records(pages: DataFrame) -> DataFrame:
     total = F.octet_length("head") + F.octet_length(F.array_join("framed", ""))
     rows = rows.select("*", count.alias("segments"), total.alias("total"), F.posexplode(cut).alias("part", "body"))
     block = F.when(F.col("part") == 0, F.concat("head", "body")).otherwise(F.col("body"))
-    number, name = F.col("part") + 1, F.coalesce(F.col("page_id").cast("string"), F.lit(""))
+    number = F.col("part") + 1
 
     def line(field: str, value: Column, when: Column | None = None) -> Column:
         text = F.concat(F.lit(field + ": "), value, F.lit("\r\n"))
@@ -81,12 +87,12 @@ def _records(pages: DataFrame) -> DataFrame:
     return rows.select(F.concat(
         F.lit(VERSION),
         line("WARC-Type", F.when(~first, F.lit("continuation")).when(F.col("revisit"), F.lit("revisit")).otherwise(F.lit("response"))),
-        line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), name, F.lit(":"), "digest", F.lit(":"), number, F.lit(">"))),
+        line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), "name", F.lit(":"), "digest", F.lit(":"), number, F.lit(">"))),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", ""), first),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"), first),
-        line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), "first_id", F.lit(":"), "digest", F.lit(":1>")), F.col("revisit")),
+        line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), "first_name", F.lit(":"), "digest", F.lit(":1>")), F.col("revisit")),
         line("WARC-Segment-Number", number.cast("string"), split),
-        line("WARC-Segment-Origin-ID", F.concat(F.lit("<urn:page:"), name, F.lit(":"), "digest", F.lit(":1>")), ~first),
+        line("WARC-Segment-Origin-ID", F.concat(F.lit("<urn:page:"), "name", F.lit(":"), "digest", F.lit(":1>")), ~first),
         line("WARC-Segment-Total-Length", F.col("total").cast("string"), number == F.col("segments")),
         line("Content-Type", F.lit("application/http;msgtype=response"), first),
         line("Content-Length", F.octet_length(block).cast("string")),

@@ -71,8 +71,10 @@ def test_archives_return_every_page(spark, scratch):
              (None, "u", "y"), (7, "u", "\r\n\r\n")]
     table = spark.createDataFrame([(*p, 1) for p in pages], "page_id long, url string, html string, digest int")
     warc.write_archive(table, scratch + "/a")
-    got = {r.record_id.split(":")[2]: r for r in warc.read_archive(spark, scratch + "/a").collect()}
-    assert len(got) == 8 and all(r.whole for r in got.values())
+    records = warc.read_archive(spark, scratch + "/a").collect()
+    assert len({r.record_id for r in records}) == len(records) == len(pages) and all(r.whole for r in records)
+    assert Counter(r.record_id.split(":")[2] for r in records if r.record_type == "revisit") == {"2": 1, "4": 1, "5": 1, "6": 1}
+    got = {r.record_id.split(":")[2]: r for r in sorted(records, key=lambda r: r.record_type, reverse=True)}
     first = {}
     for number, _, html in sorted((p for p in pages if p[0]), key=lambda p: p[0]):
         r, payload = got[str(number)], (html or "").encode()
@@ -83,6 +85,14 @@ def test_archives_return_every_page(spark, scratch):
         assert bytes(r.payload) == payload if keeper == number else r.refers_to.split(":")[2] == str(keeper)
 
 
+def test_pages_without_id_keep_their_addresses(spark, scratch):
+    long = "<p>" + "word " * 20_000 + "</p>"
+    pages = [(None, "http://a", ""), (None, "http://b", None), (None, "http://c", long), (7, "http://d", long), (7, "http://e", long)]
+    warc.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), scratch + "/a", revisit_from=1 << 30)
+    got = warc.read_archive(spark, scratch + "/a").collect()
+    assert sorted((r.target_uri, bytes(r.payload).decode(), r.whole) for r in got) == [(url, html or "", True) for _, url, html in pages]
+
+
 def test_missing_segments_and_broken_chunks_are_reported(spark, scratch):
     head, body = "HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n3;x=1\r\n", "abc\r\n0\r\n\r\n"
 
