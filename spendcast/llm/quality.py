@@ -65,7 +65,7 @@ def measured(docs: DataFrame) -> DataFrame:
 def default_rules() -> dict[str, Column]:
     """Reasons to reject a document, over the columns of ``measured``. Each is true for a bad document."""
     text, n = F.col("text"), F.col("n_words")
-    letters = F.length(F.regexp_replace(text, r"[^\p{L}]+", ""))
+    letters = F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", ""))  # many scripts write vowels as marks
     return {
         "too few words": n < 50,
         "repeats itself": 100 * F.col("n_repeat_words") > 50 * n,

@@ -284,6 +284,14 @@ def test_short_labelled_texts_teach_a_language(spark):
     assert language_id.fit(table.where("lang = 'yy'")).languages == ["yy"]
 
 
+def test_vowel_marks_count_as_letters(spark):
+    rng = random.Random(6)
+    # made-up Tamil words: every consonant carries a vowel mark or the dot
+    words = ["".join(rng.choice("கசடதபறமனலவ") + rng.choice("ாிீுூெேை்") for _ in range(rng.randint(2, 5))) for _ in range(80)]
+    table = spark.createDataFrame([(1, " ".join(words)), (2, " ".join("12345" for _ in words))], "doc_id long, text string")
+    assert {r.doc_id: r.kept for r in quality.quality_verdicts(table).collect()} == {1: True, 2: False}
+
+
 def test_near_copies_stage_keeps_documents_without_id(spark):
     texts = [(None, prose(51, 60)), (None, prose(52, 60)), (None, prose(53, 60)), (4, prose(53, 60)), (3, prose(53, 60)), (3, prose(54, 60))]
     table = spark.createDataFrame(texts, "doc_id long, text string")
