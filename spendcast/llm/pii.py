@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.llm.common import SPACES, stored
+from spendcast.llm.common import stored
 
 KINDS = ["email", "ip", "card", "phone"]
 # The formats. Possessive loops and the look-behinds only keep the search linear in the text.
@@ -24,10 +24,16 @@ FORMATS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# A word with a digit: what a learned pattern may mark.
-CANDIDATE = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+# What a learned pattern may mark: a phone number, number groups with spaces between them, or a word.
+ENDS = r"(?![^\x20\x09-\x0D])"
+GROUP = r"[0-9().+/-]++"
+MENTION = (rf"\+[0-9][\x20().0-9-]*+{ENDS}|(?=[(+]*+[0-9]){GROUP}{ENDS}(?:\x20++{GROUP}{ENDS})*+(?:\x20++{GROUP}[,;:!?\"']++{ENDS})?+"
+           r"|[^\x20\x09-\x0D]++")
+# Every match of a format has an @ or four digits.
+MAY_FIT = "@|[0-9][^0-9]*+[0-9][^0-9]*+[0-9][^0-9]*+[0-9]"
+BROADCAST_ROWS = 1_000_000
 QUOTES = ".,;:!?\"'()[]{}<>|#$%&*="
-FOUND = "array<struct<start:bigint,end:bigint,value:string,before:string,after:string>>"
+FOUND = "array<struct<start:bigint,end:bigint,value:string>>"
 
 
 def _span(number: int, match: Column) -> Column:
@@ -46,24 +52,15 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def matches(text: Column, pattern: str, context: bool = False) -> Column:
-    """All matches from the left with their places in code points, and the words beside them on request."""
+def matches(text: Column, pattern: str) -> Column:
+    """All matches from the left with their places in code points."""
     values, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-
-    def beside(gap: Column, side: int) -> Column:
-        if not context:
-            return F.lit("")
-        return F.lower(F.substring_index(F.btrim(F.translate(gap, SPACES, " " * len(SPACES))), " ", side))
-
-    sides = F.arrays_zip(gaps.alias("gap"), F.slice(gaps, F.lit(2), F.size(gaps)).alias("next"))
-    pairs = F.zip_with(values, F.slice(sides, F.lit(1), F.size(values)), lambda v, side: F.struct(
-        v.alias("value"), side["gap"].alias("gap"), side["next"].alias("next")))
+    pairs = F.zip_with(values, F.slice(gaps, F.lit(1), F.size(values)), lambda v, gap: F.struct(v.alias("value"), gap.alias("gap")))
 
     def add(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["gap"])
         end = start + F.length(x["value"])
-        one = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"),
-                       beside(x["gap"], -1).alias("before"), beside(x["next"], 1).alias("after"))
+        one = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(one)).alias("found"))
 
     begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(FOUND).alias("found"))
@@ -110,29 +107,64 @@ def trusted_patterns(mentions: DataFrame, rounds: int, confidence: float, suppor
     return patterns.where(F.col("trust") >= confidence).select("before", "after", F.col("kind").alias("learned"))
 
 
+def kind_of(value: Column) -> Column:
+    """Number of the format that a mention holds; null if none."""
+    return F.when(value.rlike("[@0-9]"), F.get(format_spans(value), F.lit(0))["kind"])
+
+
+def mentions_of(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, place, value, before, after`` for each word or number of ``docs``.
+
+    ``place`` counts them from 0; ``before`` and ``after`` are hashes of the neighbours.
+    """
+    rows = docs.select("doc_id", "text_key", F.regexp_extract_all("text", F.lit(MENTION), F.lit(0)).alias("values"))
+    rows = rows.select("*", F.transform("values", lambda v: F.xxhash64(F.lower(v))).alias("keys"))
+
+    def key(at: Column) -> Column:
+        return F.when((at >= 0) & (at < F.size("keys")), F.get("keys", at)).otherwise(F.lit(0))
+
+    found = F.transform("values", lambda v, i: F.struct(
+        i.alias("place"), v.alias("value"), key(i - 1).alias("before"), key(i + 1).alias("after")))
+    return rows.select("doc_id", "text_key", F.explode(found).alias("m")).select("doc_id", "text_key", "m.*")
+
+
 def personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, support: int = 3) -> DataFrame:
     """``doc_id, base, spans`` per row of ``docs``, both ``array<struct<kind, start, end>>``.
 
     ``base`` has the matches of the formats in the whole text, ``spans`` these and what the
-    learned patterns add. Places count code points; ends are exclusive. Null text counts as
-    empty; rows that repeat id and text get equal results. Other columns are ignored.
+    learned patterns add: any word or number, with or without digits. Places count code points;
+    ends are exclusive. Null text counts as empty; rows that repeat id and text get equal
+    results. Other columns are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
-    found = F.when(F.col("text").rlike("[0-9]"), matches(F.col("text"), CANDIDATE, context=True)).otherwise(
-        F.array().cast(FOUND))
-    texts = stored(rows.select("doc_id", "text_key", format_spans(F.col("text")).alias("base"), found.alias("found")),
-                   "pii-texts")
-    one = texts.select("doc_id", "text_key", "base", F.explode("found").alias("m"))
-    core = F.btrim("m.value", F.lit(QUOTES))
-    start = F.col("m.start") + F.length("m.value") - F.length(F.ltrim("m.value", F.lit(QUOTES)))
-    seeds = F.filter("base", lambda b: (b["start"] < F.col("m.end")) & (b["end"] > F.col("m.start")))
-    mentions = one.select("doc_id", "text_key", "m.before", "m.after", core.alias("value"), start.alias("start"),
-                          (start + F.length(core)).alias("end"), F.get(seeds, F.lit(0))["kind"].alias("kind"))
+    texts = stored(rows.select("doc_id", "text_key", format_spans(F.col("text")).alias("base")), "pii-texts")
+
+    # only a context that some format's match has can be trusted
+    sides = ["before", "after"]
+    seeds = mentions_of(rows.where(F.col("text").rlike("[@0-9]"))).where(F.col("value").rlike(MAY_FIT))
+    contexts = stored(seeds.where(kind_of(F.col("value")).isNotNull()).select(*sides).distinct(), "pii-contexts")
+    known = F.broadcast(contexts) if contexts.count() <= BROADCAST_ROWS else contexts
+    mentions = stored(mentions_of(rows).join(known, sides, "left_semi").select(
+        "doc_id", "text_key", "place", *sides, F.btrim("value", F.lit(QUOTES)).alias("value"),
+        kind_of(F.col("value")).alias("kind")).where("value != ''"), "pii-mentions")
     patterns = trusted_patterns(mentions, rounds, confidence, support)
-    added = mentions.where("kind is null and length(value) >= 6").join(patterns, ["before", "after"]).groupBy(
-        F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
-            F.collect_set(F.struct(F.col("learned").alias("kind"), "start", "end")).alias("added"))
+    hits = mentions.where("kind is null").join(patterns, sides).groupBy("doc_id", "text_key").agg(
+        F.collect_set(F.struct("place", "learned")).alias("hits")).withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
+
+    marked = rows.join(hits, rows["doc_id"].eqNullSafe(hits["_id"]) & (rows["text_key"] == hits["_key"])).select(
+        "_id", "_key", "hits", F.regexp_extract_all("text", F.lit(MENTION), F.lit(0)).alias("values"),
+        F.split("text", MENTION, -1).alias("gaps"))
+
+    def span(hit: Column) -> Column:
+        value, place = F.get("values", hit["place"]), hit["place"]
+        before = F.length(F.array_join(F.slice("values", F.lit(1), place), "")) + F.length(
+            F.array_join(F.slice("gaps", F.lit(1), place + 1), ""))
+        start = before + F.length(value) - F.length(F.ltrim(value, F.lit(QUOTES)))
+        return F.struct(hit["learned"].alias("kind"), start.cast("bigint").alias("start"),
+                        (start + F.length(F.btrim(value, F.lit(QUOTES)))).cast("bigint").alias("end"))
+
+    added = marked.select("_id", "_key", F.transform("hits", span).alias("added")).dropDuplicates(["_id", "_key"])
     joined = texts.join(added, texts["doc_id"].eqNullSafe(added["_id"]) & (texts["text_key"] == added["_key"]), "left")
     return joined.select("doc_id", "base", F.when(F.col("added").isNull(), F.col("base")).otherwise(
         F.array_sort(F.concat("base", "added"))).alias("spans"))

@@ -201,6 +201,18 @@ def test_personal_data_formats_and_learned_contexts(spark, docs, nothing):
     assert pii.personal_data(nothing).count() == 0
 
 
+def test_learned_contexts_mark_words_and_spaced_numbers(spark):
+    # made-up addresses and numbers
+    names = ["anna", "ben", "carla", "dora", "emil", "frida", "gustav", "hanna"]
+    rows = [(i, f"please write to {name}.smith@example.com today") for i, name in enumerate(names)]
+    rows += [(20 + i, f"so call +49 30 123 45{i}7 now") for i in range(8)]
+    rows += [(40, "please write to anna.smith(at)example.com today"), (41, "Well, so call 555 123 4567 now"), (42, "please write to")]
+    got = {r.doc_id: r for r in pii.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not got[40].base and [tuple(s) for s in got[40].spans] == [(0, 16, 41)]
+    assert not got[41].base and [tuple(s) for s in got[41].spans] == [(3, 14, 26)]
+    assert all(got[i].base == got[i].spans for i, _ in rows if i not in (40, 41))
+
+
 def test_packing_round_trip(docs, nothing):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
