@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.config import new_run_dir
-from spendcast.llm import exact_dedup, language_id, line_dedup, mixing, ngram_join, packing, pii, quality, sharding, warc
+from spendcast.llm import (divergence, exact_dedup, importance, language_id, line_dedup, minmax_dedup, mixing, ngram_join, packing,
+                           pii, quality, sharding, warc)
 from spendcast.llm.common import numbered, stored
 
 MIX_WEIGHTS = [3.0, 1.0, 2.0]
@@ -95,3 +96,18 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that earlier ones hold, and where they were."""
     return line_dedup.without_repeats(documents(spark, data_dir)).select("doc_id", "text", "removed_lines", "earlier_ids")
+
+
+def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.8 or more of their word pairs, and which one stays."""
+    return minmax_dedup.near_copies(documents(spark, data_dir))
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every document for the benchmark's language, and the ranks of the twentieth that is drawn."""
+    return importance.resampled(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the words that set each of them off."""
+    return divergence.source_divergence(documents(spark, data_dir))
