@@ -33,7 +33,7 @@ def write_archive(pages: DataFrame, path: str, revisit_from: int = 0) -> None:
 
     Of the pages with equal payloads of at least ``revisit_from`` bytes, one with the smallest
     id is written as response and the others as revisits that refer to it. Null html is an
-    empty payload, a null url is left out. Rows that repeat an id and its payload, or have no
+    empty payload, a null url is left out, and an empty table makes an empty archive. Rows that repeat an id and its payload, or have no
     id, get records of their own too. Other columns are ignored.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
@@ -61,8 +61,8 @@ def write_archive(pages: DataFrame, path: str, revisit_from: int = 0) -> None:
 
 def _records(pages: DataFrame) -> DataFrame:
     revisit = F.col("first_name").isNotNull()
-    # no chunk holds the record separator, so a page about archives cannot split its own record
-    pieces = F.regexp_extract_all("html", F.lit(rf"(?s).(?:(?!ARC/1\.1\r\n).){{0,{CHUNK_CHARS - 1}}}+"), F.lit(0))
+    # no chunk holds the version, so neither a page about archives nor a chunk's line end can start a record
+    pieces = F.regexp_extract_all("html", F.lit(rf"(?s).(?:(?!ARC/1\.1).){{0,{CHUNK_CHARS - 1}}}+"), F.lit(0))
     framed = F.concat(F.transform(pieces, lambda c: F.concat(F.conv(F.octet_length(c), 10, 16), F.lit("\r\n"), c, F.lit("\r\n"))),
                       F.array(F.lit("0\r\n\r\n")))
     head = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"), F.when(
@@ -88,7 +88,8 @@ def _records(pages: DataFrame) -> DataFrame:
         F.lit(VERSION),
         line("WARC-Type", F.when(~first, F.lit("continuation")).when(F.col("revisit"), F.lit("revisit")).otherwise(F.lit("response"))),
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), "name", F.lit(":"), "digest", F.lit(":"), number, F.lit(">"))),
-        line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", ""), first),
+        # a space after an address that ends like the start of a record; the reader takes one off
+        line("WARC-Target-URI", F.regexp_replace(F.regexp_replace("url", r"[\r\n]", ""), r"(WARC/1\.1 *)$", "$1 "), first),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest"), first),
         line("WARC-Refers-To", F.concat(F.lit("<urn:page:"), "first_name", F.lit(":"), "digest", F.lit(":1>")), F.col("revisit")),
         line("WARC-Segment-Number", number.cast("string"), split),
@@ -139,7 +140,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     rows = lines.select(
         field("WARC-Type").alias("record_type"), field("WARC-Record-ID").alias("record_id"),
-        field("WARC-Target-URI").alias("target_uri"), field("WARC-Refers-To").alias("refers_to"),
+        F.regexp_replace(field("WARC-Target-URI"), r"(WARC/1\.1 *) $", "$1").alias("target_uri"), field("WARC-Refers-To").alias("refers_to"),
         field("WARC-Payload-Digest").alias("payload_digest"), field("WARC-Segment-Number").cast("int").alias("segment"),
         field("WARC-Segment-Origin-ID").alias("origin"), field("WARC-Segment-Total-Length").cast("long").alias("total"),
         field("Content-Length").cast("long").alias("length"),
