@@ -20,10 +20,10 @@ INDEX_SCHEMA = "bucket long, levels array<int>, bits binary, digests binary, win
 
 
 def text_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id, digest, points`` per row: SHA-256 of the text without white space, and its length in code points."""
+    """``doc_id, digest, points, row`` per row, ``row`` being a number of its own: SHA-256 of the text without white space, and its length in code points."""
     text = F.coalesce(F.col("text"), F.lit(""))
     return docs.select("doc_id", F.unhex(F.sha2(F.translate(text, SPACES, ""), 256)).alias("digest"),
-                       F.length(text).alias("points"))
+                       F.length(text).alias("points"), F.monotonically_increasing_id().alias("row"))
 
 
 def places(digests: np.ndarray, level: int, size: int) -> np.ndarray:
@@ -96,7 +96,7 @@ def build_index(digests: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _look_up(rows: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
-    out = rows[["doc_id", "digest"]].assign(keep_id=None, copies=None)
+    out = rows[["doc_id", "digest", "row"]].assign(keep_id=None, copies=None)
     if len(rows) and len(index):
         entry, wanted = index.iloc[0], _matrix(rows["digest"])
         sizes = [int(s) for s in entry["levels"]]
@@ -111,18 +111,18 @@ def _look_up(rows: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
 
 
 def look_up(digests: DataFrame, index: DataFrame, buckets: int) -> DataFrame:
-    """``doc_id, digest, keep_id, copies`` per row of ``digests``; ``copies`` is null for texts not in the index.
+    """``doc_id, digest, row, keep_id, copies`` per row of ``digests``; ``copies`` is null for texts not in the index.
 
     A bucket with many lookups, such as that of a much copied text, is dealt over several tasks.
     """
-    rows = digests.select("doc_id", "digest", _bucket(buckets).alias("bucket"))
+    rows = digests.select("doc_id", "digest", "row", _bucket(buckets).alias("bucket"))
     parts = stored(rows.groupBy("bucket").agg((1 + F.floor(F.count(F.lit(1)) / LOOKUPS_PER_TASK)).alias("parts")),
                    "dedup-parts")
-    dealt = rows.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    dealt = rows.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("row"), F.col("parts")))
     copies = parts.select("bucket", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     held = index.join(copies, "bucket")
     return dealt.groupBy("bucket", "part").cogroup(held.groupBy("bucket", "part")).applyInPandas(
-        _look_up, "doc_id long, digest binary, keep_id long, copies long")
+        _look_up, "doc_id long, digest binary, row long, keep_id long, copies long")
 
 
 def deduplicate(docs: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -131,23 +131,29 @@ def deduplicate(docs: DataFrame, history: DataFrame | None = None) -> DataFrame:
     Texts are equal if they agree without ASCII white space; null counts as empty. With a
     ``history``, a text that it holds gives way to the winner there, and ``group_size`` counts
     the rows there; the remaining texts are grouped among themselves. Without one, the rows of
-    ``docs`` are their own history. Of rows that repeat the winner's id all are kept.
+    ``docs`` are their own history. Of rows that repeat the
+    winner's id and text one is kept, that with the most code points. Other columns are ignored; an
+    empty table gives an empty result.
     """
     digests = stored(text_digests(docs), "dedup-digests")
     index, buckets = build_index(digests if history is None else text_digests(history))
     found = look_up(digests, index, buckets)
-    known = found.where("copies is not null").select(
-        "doc_id", "keep_id", F.col("copies").alias("group_size"), "digest")
+    columns = ["doc_id", "keep_id", F.col("copies").alias("group_size"), "digest", "row"]
+    known = found.where("copies is not null").select(*columns)
+    chosen = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     if history is not None:
         found = stored(found, "dedup-found")
-        known = found.where("copies is not null").select(
-            "doc_id", "keep_id", F.col("copies").alias("group_size"), "digest")
+        known = found.where("copies is not null").select(*columns)
         fresh = digests.join(found.where("copies is null").select("digest").distinct(), "digest", "left_semi")
         best = F.max_by("doc_id", F.struct(F.col("doc_id").isNotNull(), "points", -F.col("doc_id")))
         groups = fresh.groupBy("digest").agg(best.alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         known = known.withColumn("kept", F.lit(False)).unionByName(
-            fresh.join(groups, "digest").select("doc_id", "keep_id", "group_size", "digest",
-                                                F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")))
+            fresh.join(groups, "digest").select("doc_id", "keep_id", "group_size", "digest", "row", chosen.alias("kept")))
     else:
-        known = known.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    return known.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+        known = known.withColumn("kept", chosen)
+    repeats = stored(digests.groupBy("doc_id", "digest").agg(
+        F.max_by("row", F.struct("points", -F.col("row"))).alias("one"), F.count(F.lit(1)).alias("n")).where("n > 1").select(
+            F.col("doc_id").alias("id"), F.col("digest").alias("text"), "one"), "dedup-repeats")
+    known = known.join(repeats, known["doc_id"].eqNullSafe(repeats["id"]) & (known["digest"] == repeats["text"]), "left")
+    return known.select("doc_id", "keep_id", "group_size", (F.col("kept") & F.coalesce(F.col("one") == F.col("row"), F.lit(True))).alias("kept"),
+                        F.lower(F.hex("digest")).alias("text_sha256"))
