@@ -1,9 +1,10 @@
 """Find personal data by fixed formats, and by contexts learned from what they find.
 
 Four formats (email, ip, card, phone) give the seeds. The words around a seed form a pattern.
-A pattern is trusted as far as its other instances are identifiers, an instance as far as its
-patterns are trusted; a few rounds over this graph score both. Trusted patterns then mark
-identifiers that fit none of the formats.
+A pattern is trusted as far as its other instances are identifiers, an instance as far as all its
+mentions in the corpus lie in trusted patterns; a few rounds over this graph score both. Common
+words are mentioned everywhere, so they earn no trust however large the corpus is. Trusted patterns
+then mark trusted instances that fit none of the formats.
 """
 
 from __future__ import annotations
@@ -85,26 +86,27 @@ def written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def trusted_patterns(mentions: DataFrame, rounds: int, confidence: float, support: int) -> DataFrame:
-    """Patterns ``before, after, kind`` whose instances are identifiers, from ``before, after, value, kind``.
+def trusted_patterns(mentions: DataFrame, totals: DataFrame, rounds: int, confidence: float, support: int) -> tuple[DataFrame, DataFrame]:
+    """Patterns ``before, after, learned`` whose instances are identifiers, and instances ``value`` that are some.
 
-    ``kind`` is null for mentions that fit no format. A pattern's trust is the scored share of
-    its mentions, one more counted against it; an instance's score is the chance that at least
-    one of its patterns is right. A pattern needs ``support`` different scored instances.
+    ``mentions`` has ``before, after, value, kind``, and ``totals`` has ``value, total``, all mentions
+    of a value in any context. ``kind`` is null for mentions that fit no format. A pattern's trust is
+    the scored share of its mentions, one more counted against it; an instance's score is the mean
+    trust of all its mentions. A pattern needs ``support`` different scored instances.
     """
     edges = stored(mentions.groupBy("before", "after", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.max("kind").alias("kind")), "pii-edges")
-    scores = edges.groupBy("value").agg(F.max(F.col("kind").isNotNull().cast("double")).alias("score"))
-    for step in range(rounds):
+        F.count(F.lit(1)).alias("n"), F.max("kind").alias("kind")).join(totals, "value"), "pii-edges")
+    fits = F.max(F.col("kind").isNotNull().cast("double"))
+    scores = edges.groupBy("value").agg(fits.alias("score"))
+    for _ in range(rounds):
         patterns = stored(edges.join(scores, "value").groupBy("before", "after").agg(
             (F.sum(F.col("n") * F.col("score")) / (F.sum("n") + 1)).alias("trust"),
             F.count_if(F.col("score") >= 0.5).alias("instances"), F.max("kind").alias("kind"),
         ).where((F.col("instances") >= support) & F.col("kind").isNotNull()), "pii-patterns")
-        if step + 1 < rounds:
-            doubt = F.sum(F.log1p(-F.least(F.coalesce("trust", F.lit(0.0)), F.lit(0.999))))
-            scores = edges.join(patterns.select("before", "after", "trust"), ["before", "after"], "left").groupBy("value").agg(
-                F.greatest(F.max(F.col("kind").isNotNull().cast("double")), 1 - F.exp(doubt)).alias("score"))
-    return patterns.where(F.col("trust") >= confidence).select("before", "after", F.col("kind").alias("learned"))
+        scores = stored(edges.join(patterns.select("before", "after", "trust"), ["before", "after"]).groupBy("value").agg(
+            F.greatest(fits, F.sum(F.col("n") * F.col("trust")) / F.max("total")).alias("score")), "pii-scores")
+    return (patterns.where(F.col("trust") >= confidence).select("before", "after", F.col("kind").alias("learned")),
+            scores.where(F.col("score") >= confidence).select("value"))
 
 
 def kind_of(value: Column) -> Column:
@@ -148,23 +150,36 @@ def personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, sup
     mentions = stored(mentions_of(rows).join(known, sides, "left_semi").select(
         "doc_id", "text_key", "place", *sides, F.btrim("value", F.lit(QUOTES)).alias("value"),
         kind_of(F.col("value")).alias("kind")).where("value != ''"), "pii-mentions")
-    patterns = trusted_patterns(mentions, rounds, confidence, support)
-    hits = mentions.where("kind is null").join(patterns, sides).groupBy("doc_id", "text_key").agg(
+    every = F.explode(F.regexp_extract_all("text", F.lit(MENTION), F.lit(0)))
+    unknown = stored(mentions.where("kind is null").select("value").distinct(), "pii-candidates")
+    unknown = F.broadcast(unknown) if unknown.count() <= BROADCAST_ROWS else unknown
+    totals = rows.select(every.alias("value")).select(F.btrim("value", F.lit(QUOTES)).alias("value")).groupBy("value").agg(
+        F.count(F.lit(1)).alias("total")).join(unknown, "value", "left_semi")
+    known_totals = mentions.where("kind is not null").select("value", F.lit(1).cast("bigint").alias("total")).distinct()
+    totals = totals.unionByName(known_totals).groupBy("value").agg(F.max("total").alias("total"))
+    patterns, values = trusted_patterns(mentions, totals, rounds, confidence, support)
+    hits = mentions.where("kind is null").join(patterns, sides).join(values, "value", "left_semi").groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("place", "learned")).alias("hits")).withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
 
     marked = rows.join(hits, rows["doc_id"].eqNullSafe(hits["_id"]) & (rows["text_key"] == hits["_key"])).select(
         "_id", "_key", "hits", F.regexp_extract_all("text", F.lit(MENTION), F.lit(0)).alias("values"),
         F.split("text", MENTION, -1).alias("gaps"))
 
-    def span(hit: Column) -> Column:
-        value, place = F.get("values", hit["place"]), hit["place"]
-        before = F.length(F.array_join(F.slice("values", F.lit(1), place), "")) + F.length(
-            F.array_join(F.slice("gaps", F.lit(1), place + 1), ""))
-        start = before + F.length(value) - F.length(F.ltrim(value, F.lit(QUOTES)))
-        return F.struct(hit["learned"].alias("kind"), start.cast("bigint").alias("start"),
+    def add(state: Column, hit: Column) -> Column:
+        """The next mark of a text; ``at`` is the place in code points before the word ``word``."""
+        words, place = hit["place"] - state["word"], hit["place"]
+        at = (state["at"] + F.length(F.array_join(F.slice("values", state["word"] + 1, words), ""))
+              + F.length(F.array_join(F.slice("gaps", state["word"] + 1, words), "")))
+        value, gap = F.get("values", place), F.length(F.get("gaps", place))
+        start = at + gap + F.length(value) - F.length(F.ltrim(value, F.lit(QUOTES)))
+        span = F.struct(hit["learned"].alias("kind"), start.cast("bigint").alias("start"),
                         (start + F.length(F.btrim(value, F.lit(QUOTES)))).cast("bigint").alias("end"))
+        return F.struct(at.cast("bigint").alias("at"), place.alias("word"), F.concat(state["found"], F.array(span)).alias("found"))
 
-    added = marked.select("_id", "_key", F.transform("hits", span).alias("added")).dropDuplicates(["_id", "_key"])
+    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit(0).alias("word"),
+                     F.array().cast("array<struct<kind:int,start:bigint,end:bigint>>").alias("found"))
+    added = marked.select("_id", "_key", F.aggregate(F.array_sort("hits"), begin, add, lambda state: state["found"]).alias(
+        "added")).dropDuplicates(["_id", "_key"])
     joined = texts.join(added, texts["doc_id"].eqNullSafe(added["_id"]) & (texts["text_key"] == added["_key"]), "left")
     return joined.select("doc_id", "base", F.when(F.col("added").isNull(), F.col("base")).otherwise(
         F.array_sort(F.concat("base", "added"))).alias("spans"))
