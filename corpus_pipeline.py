@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.llm import language_id, line_dedup, mixing, ngram_join, packing
-from spendcast.llm.common import SPACES, stored
+from spendcast.llm.common import SPACES, free_name, stored
 from spendcast.llm.jobs import MIX_WEIGHTS
 
 
@@ -18,7 +18,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents of which nothing is left go."""
-    cut = line_dedup.without_repeats(docs).where(F.btrim("text", F.lit(SPACES)) != "")
+    cut = line_dedup.without_repeats(docs, report=False).where(F.btrim("text", F.lit(SPACES)) != "")
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
@@ -27,12 +27,13 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Rows without an id are compared like all others, and go only if their group has another row.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    found = ngram_join.similar_documents(numbered.withColumn("doc_id", F.col("_row")))
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    kept = found.select(F.col("doc_id").alias("_row"), "component").join(numbered.select("_row", "doc_id"), "_row").groupBy(
-        "component").agg(F.min_by("_row", order).alias("_row"))
-    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
+    row = free_name(docs, "row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    found = ngram_join.similar_documents(numbered.select(F.col(row).alias("doc_id"), "text"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    kept = found.select(F.col("doc_id").alias(row), "component").join(numbered.select(row, "doc_id"), row).groupBy(
+        "component").agg(F.min_by(row, order).alias(row))
+    return numbered.join(kept, row, "left_semi").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

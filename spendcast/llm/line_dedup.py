@@ -4,7 +4,9 @@ Runs of words are hashed from every line start, and from places between that the
 themselves decide, so that a passage has the same runs wherever it stands in a line. Such a run
 is rare, and points from later documents to the first that has it, so a passage in thousands of
 documents makes thousands of pairs and no more. The runs of each pair are aligned by patience
-diff and extended word by word, and the passages found are cut from the later document.
+diff, and aligned runs are extended word by word and cut from the later document. What is left
+of it is aligned again, which finds passages in another order. Exact copies of whole texts are
+settled by their hash, so only different texts meet.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.llm.common import SPACES, WORD, bound_batches, stored
@@ -30,6 +32,8 @@ NEIGHBOURS = 16
 CHANCE = 5
 # Short texts are hashed together, up to about so many bytes.
 TOGETHER = 1 << 18
+# Rows of up to 16 bytes each.
+BROADCAST_ROWS = 2_000_000
 ODD = 0x9E3779B97F4A7C15
 IS_SPACE, ENDS_SENTENCE = (np.isin(np.arange(256), list(x)) for x in (SPACES.encode(), b".!?"))
 
@@ -161,21 +165,30 @@ def _equal(a: np.ndarray, b: np.ndarray) -> int:
 def common_passages(later: Words, earlier: Words, least: int) -> list[tuple[int, int]]:
     """Start and end, in words of ``later``, of the passages that both hold.
 
-    A run outside the alignment was moved or repeated; it is compared with its first place.
+    Each alignment cuts what stands in the same order in both. Then the runs outside these
+    passages are aligned again, until no common run is left.
     """
-    mine, other = later.runs.tolist(), earlier.runs.tolist()
-    aligned, first = dict(patience_matches(mine, other)), {x: j for j, x in reversed(list(enumerate(other)))}
-    out, done = [], 0
-    for i, run in enumerate(mine):
-        start = int(later.starts[i])
-        if run not in first or start + least <= done:
-            continue
-        place = int(earlier.starts[aligned.get(i, first[run])])
-        end = start + _equal(later.hashes[start:], earlier.hashes[place:])
-        start -= _equal(later.hashes[:start][::-1], earlier.hashes[:place][::-1])
-        done = max(done, end)
-        opening, closing = later.breaks[start:start + CHANCE], later.breaks[end - CHANCE + 1:end + 1][::-1]
-        out.append((start + int(opening.argmax()), end - int(closing.argmax())))
+    mine, other, out = later.runs.tolist(), earlier.runs.tolist(), []
+    known = set(other)
+    left = [i for i, run in enumerate(mine) if run in known]
+    while left:
+        matches, cuts = patience_matches([mine[i] for i in left], other), []
+        if not matches:
+            break
+        for k, j in matches:
+            start, place = int(later.starts[left[k]]), int(earlier.starts[j])
+            if cuts and start + least <= cuts[-1][1]:
+                continue
+            end = start + _equal(later.hashes[start:], earlier.hashes[place:])
+            start -= _equal(later.hashes[:start][::-1], earlier.hashes[:place][::-1])
+            cuts.append((start, end))
+            opening, closing = later.breaks[start:start + CHANCE], later.breaks[end - CHANCE + 1:end + 1][::-1]
+            out.append((start + int(opening.argmax()), end - int(closing.argmax())))
+        matched = {left[k] for k, _ in matches}
+        begins, ends = np.array(cuts).T
+        before = np.searchsorted(begins, later.starts[left], "right") - 1
+        inside = (before >= 0) & (later.starts[left] + least <= np.maximum.accumulate(ends)[before])
+        left = [i for i, cut in zip(left, inside) if not cut and i not in matched]
     return out
 
 
@@ -210,14 +223,19 @@ def without_words(text: str, spans: list[int]) -> tuple[str, list[int]]:
     return "\n".join(left), changed
 
 
+def _known_small(rows: DataFrame) -> DataFrame:
+    """``rows``, stored before and with few bytes each, as a broadcast if they are few enough."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
     """``doc_id, text_key, spans, earlier_ids`` for each text that repeats passages of earlier documents.
 
     ``text_key`` is the text's ``xxhash64``; ``spans`` holds starts and ends of passages in turn,
-    counted in words. Documents are ordered by id, and white space is not compared. Found are
-    all passages of ``least_words`` words that begin a line in both documents, and elsewhere
-    all that are ``NEIGHBOURS - 1`` words longer. Null texts and rows without an id never take
-    part.
+    counted in words, and is null for copies of a whole earlier text. Documents are ordered by id,
+    and white space is not compared. Found are all passages of ``least_words`` words that begin a
+    line in both documents, and elsewhere all that are ``NEIGHBOURS - 1`` words longer. Null texts
+    and rows without an id never take part.
     """
     bound_batches(docs.sparkSession)
     texts = docs.where("doc_id is not null and text is not null").select(
@@ -226,15 +244,24 @@ def repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
+                batch = batch.sort_values("doc_id").drop_duplicates("text_key")
                 owners, found = hashed_runs(batch["text"].tolist(), least_words)
                 yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[owners], "run": found}).drop_duplicates()
 
-    held = stored(texts.select("doc_id", "text").mapInPandas(runs, "doc_id long, run long"), "passage-runs")
+    names = texts.select("doc_id", "text_key", F.length("text").alias("bytes"))
+    firsts = names.groupBy("text_key", "bytes").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    copies = stored(names.join(firsts.where("first_id < last_id"), ["text_key", "bytes"]).where("doc_id > first_id").select(
+        "doc_id", "text_key", F.array("first_id").alias("earlier_ids")), "passage-copies")
+
+    held = stored(texts.mapInPandas(runs, "doc_id long, run long"), "passage-runs")
     shared = held.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where(
         "first_id < last_id").drop("last_id")
-    pairs = stored(held.join(shared, "run").where("doc_id > first_id").select("doc_id", "first_id").distinct(), "passage-pairs")
-    earlier = texts.select(F.col("doc_id").alias("first_id"), F.col("text").alias("other"))
-    both = pairs.join(texts, "doc_id").join(earlier, "first_id")
+    pairs = stored(held.join(shared, "run").where("doc_id > first_id").select("doc_id", "first_id").distinct().join(
+        copies, "doc_id", "left_anti"), "passage-pairs")
+    met = stored(pairs.select("doc_id").union(pairs.select("first_id")).distinct(), "passage-documents")
+    met = stored(texts.join(_known_small(met), "doc_id", "left_semi"), "passage-texts")
+    earlier = met.select(F.col("doc_id").alias("first_id"), F.col("text").alias("other"))
+    both = pairs.join(met, "doc_id").join(earlier, "first_id")
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         read = lru_cache(maxsize=4)(read_words)  # many pairs in a row have the same earlier text
@@ -246,32 +273,51 @@ def repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
 
     found = both.mapInPandas(align, "doc_id long, text_key long, first_id long, spans array<int>")
     return found.groupBy("doc_id", "text_key").agg(
-        F.flatten(F.collect_list("spans")).alias("spans"), F.array_sort(F.collect_set("first_id")).alias("earlier_ids"))
+        F.flatten(F.collect_list("spans")).alias("spans"), F.array_sort(F.collect_set("first_id")).alias("earlier_ids")
+    ).unionByName(copies.withColumn("spans", F.lit(None).cast("array<int>")))
 
 
-def without_repeats(docs: DataFrame, least_words: int = 30) -> DataFrame:
+def without_repeats(docs: DataFrame, least_words: int = 30, report: bool = True) -> DataFrame:
     """``docs`` with shared passages cut from the later documents, and what was cut.
 
     Adds ``removed_lines``, the places (from 0) of lines that lost all or some of their words,
-    and ``earlier_ids``; both are empty for untouched documents. A text of which all words are
-    cut becomes empty but for lines without a word.
+    and ``earlier_ids``; both are empty for untouched documents, and replace columns of ``docs`` with
+    these names. Without ``report`` the columns stay as they are. A text of which all words are
+    cut becomes empty but for lines without a word. An empty table stays empty.
     """
-    found = repeated_passages(docs, least_words)
-    key = F.xxhash64(docs["text"])
+    found = stored(repeated_passages(docs, least_words), "passage-spans")
+    key = F.xxhash64("text")
+    marked = _known_small(found.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct())
+    mark = (docs["doc_id"] == marked["id"]) & (F.xxhash64(docs["text"]) == marked["key"])
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             done = [without_words(text, spans.tolist()) for text, spans in zip(batch["text"], batch["spans"])]
-            yield pd.DataFrame({"_id": batch["doc_id"], "_key": batch["text_key"], "_text": [x for x, _ in done],
-                                "_removed": [x for _, x in done], "_earlier": batch["earlier_ids"]})
-
-    texts = docs.select("doc_id", key.alias("text_key"), "text")
-    changed = stored(texts.join(found, ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).mapInPandas(
-        cut, "_id long, _key long, _text string, _removed array<int>, _earlier array<long>"), "passage-cuts")
-    joined = docs.join(changed, (docs["doc_id"] == changed["_id"]) & (key == changed["_key"]), "left")
-    text = F.when(F.col("_id").isNull(), docs["text"]).otherwise(F.col("_text"))
-    none = F.array()
-    return joined.select(
-        *[text.alias("text") if c == "text" else docs[c] for c in docs.columns],
-        F.coalesce("_removed", none.cast("array<int>")).alias("removed_lines"),
-        F.coalesce("_earlier", none.cast("array<bigint>")).alias("earlier_ids"))
+            yield pd.DataFrame({"id": batch["doc_id"], "key": batch["text_key"], "left": [x for x, _ in done],
+                                "removed": [x for _, x in done], "earlier": batch["earlier_ids"]})
+
+    touched = docs.join(marked, mark, "left_semi")
+    texts = touched.select("doc_id", key.alias("text_key"), "text")
+    changed = texts.join(found.where("spans is not null"), ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"]).mapInPandas(
+        cut, "id long, key long, left string, removed array<int>, earlier array<long>")
+    copies = found.where("spans is null").dropDuplicates(["doc_id", "text_key"]).select(
+        F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.lit(None).cast("string").alias("left"),
+        F.lit(None).cast("array<int>").alias("removed"), F.col("earlier_ids").alias("earlier"))
+    changed = stored(changed.unionByName(copies), "passage-cuts")
+
+    text, none = docs["text"], F.array()
+    lines, whole = F.split(text, "\n", -1), changed["left"].isNull()
+    long_enough = F.regexp_count(text, F.lit(WORD)) >= least_words
+
+    def worded(line: Column) -> Column:
+        return F.btrim(line, F.lit(SPACES)) != ""
+
+    places = F.transform(lines, lambda line, i: F.when(worded(line), i))
+    left = F.when(~whole, changed["left"]).when(long_enough, F.array_join(F.filter(lines, lambda x: ~worded(x)), "\n")).otherwise(text)
+    removed = F.when(~whole, changed["removed"]).when(long_enough, F.array_compact(places)).otherwise(none)
+    joined = touched.join(changed, (docs["doc_id"] == changed["id"]) & (F.xxhash64(text) == changed["key"]))
+    added = {"removed_lines": removed, "earlier_ids": F.when(whole & ~long_enough, none).otherwise(changed["earlier"])} if report else {}
+    columns = [c for c in docs.columns if c not in added]
+    nothing = [none.cast("array<int>").alias("removed_lines"), none.cast("array<bigint>").alias("earlier_ids")] if report else []
+    return docs.join(marked, mark, "left_anti").select(*columns, *nothing).unionByName(joined.select(
+        *[left.alias(c) if c == "text" else docs[c] for c in columns], *[v.alias(c) for c, v in added.items()]))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from spendcast.llm.common import WORD, stored
+from spendcast.llm.common import WORD, free_name, stored
 
 # Seeds tried for the fractional copies; the one whose words come nearest the target is used.
 SEEDS = 32
@@ -77,11 +77,11 @@ def mixture(docs: DataFrame, weights: list[float], share: float = 1.5, most: flo
 
 def repeated(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as ``mixture`` takes it, columns unchanged."""
-    copies = mixture(docs, weights, share, most).groupBy("doc_id", "source").agg(F.max("copies").alias("_copies"))
-    taken = copies.where("_copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "_copies")
-    same = docs["doc_id"].eqNullSafe(taken["_id"]) & docs["source"].eqNullSafe(taken["_source"])
-    return (docs.join(taken, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-            .select(*[docs[c] for c in docs.columns]))
+    copies = mixture(docs, weights, share, most).groupBy("doc_id", "source").agg(F.max("copies").alias("copies"))
+    taken = copies.where("copies > 0").select(F.col("doc_id").alias("id"), F.col("source").alias("from"), "copies")
+    same, copy = docs["doc_id"].eqNullSafe(taken["id"]) & docs["source"].eqNullSafe(taken["from"]), free_name(docs, "copy")
+    return docs.join(taken, same).select(
+        *[docs[c] for c in docs.columns], F.explode(F.sequence(F.lit(1), taken["copies"].cast("int"))).alias(copy)).drop(copy)
 
 
 def _by_source(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from spendcast.llm import exact_dedup, language_id, line_dedup, mixing, ngram_join, packing, pii, quality, sharding, warc
@@ -112,6 +113,17 @@ def test_missing_segments_and_broken_chunks_are_reported(spark, scratch):
     assert warc.dechunk(b"3\r\nabc\r\n") is None
 
 
+def test_archives_keep_pages_that_look_like_record_starts(spark, scratch):
+    mark, chunk = "WARC/1.1", warc.CHUNK_CHARS
+    texts = [mark, "x" + mark, mark + "\r\n", mark + mark] + ["y" * (chunk - i) + mark + tail for i in range(12) for tail in ("", "\r\nz")]
+    rows = [(i, "http://a/" + end, t) for i, (t, end) in enumerate(zip(texts, [mark, mark + " ", mark + "  ", ""] * 7))]
+    warc.write_archive(spark.createDataFrame(rows, "page_id long, url string, html string"), scratch + "/marks")
+    found = {int(r.record_id.split(":")[2]): r for r in warc.read_archive(spark, scratch + "/marks").collect()}
+    assert len(found) == len(rows) and all(r.whole for r in found.values())
+    assert {i: r.target_uri for i, r in found.items()} == {i: url for i, url, _ in rows}
+    assert {i: bytes(r.payload).decode() for i, r in found.items() if r.record_type == "response"} == {i: t for i, _, t in rows}
+
+
 def test_exact_deduplication(docs, nothing):
     groups = defaultdict(list)
     for i, text in odd_texts():
@@ -120,7 +132,8 @@ def test_exact_deduplication(docs, nothing):
     assert len(rows) == len(odd_texts())
     for r in rows:
         keeper = min(groups[r.text_sha256])[3]
-        assert (r.keep_id, r.group_size, r.kept) == (keeper, len(groups[r.text_sha256]), r.doc_id == keeper)
+        assert (r.keep_id, r.group_size) == (keeper, len(groups[r.text_sha256])) and (r.doc_id == keeper or not r.kept)
+    assert Counter(r.text_sha256 for r in rows if r.kept) == dict.fromkeys(groups, 1)  # repeated rows included
     assert exact_dedup.deduplicate(nothing).count() == 0
 
 
@@ -372,3 +385,39 @@ def test_patience_alignment_is_a_common_subsequence():
         assert all(a[i] == b[j] for i, j in pairs)
         assert all(x[0] < y[0] and x[1] < y[1] for x, y in zip(pairs, pairs[1:]))
         assert len(line_dedup.patience_matches(a, a)) == len(a)
+
+
+def test_only_aligned_passages_are_cut(monkeypatch, spark):
+    passage = prose(71, 60)
+    table = spark.createDataFrame([(1, prose(72, 50) + "\n" + passage), (2, passage + "\n" + prose(73, 50))], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_dedup.without_repeats(table).collect()}[2] == prose(73, 50)
+    later, earlier = (line_dedup.read_words(r.text.encode(), 30) for r in table.orderBy("doc_id", ascending=False).collect())
+    assert line_dedup.common_passages(later, earlier, 30) == [(0, 60)]
+    monkeypatch.setattr(line_dedup, "patience_matches", lambda a, b: [])
+    assert line_dedup.common_passages(later, earlier, 30) == []
+
+
+def test_copies_and_clashing_columns(spark):
+    text = prose(74, 40) + "\n \n" + prose(75, 5)
+    rows = [(i, t, i, i, i, i) for i, t in enumerate([text, text, "short text", "short text", text])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, removed_lines int, _id int, id int, copy int")
+    got = {r.doc_id: r for r in line_dedup.without_repeats(table).collect()}
+    assert [got[i].text for i in range(5)] == [text, " ", "short text", "short text", " "]
+    assert got[1].removed_lines == [0, 2] and got[4].earlier_ids == [0] and got[3].earlier_ids == [] and got[4]._id == 4
+    plain = line_dedup.without_repeats(table, report=False)
+    assert plain.columns == table.columns and {r.removed_lines for r in plain.collect()} == set(range(5))
+    assert mixing.repeated(table.withColumn("source", F.lit("s")), [1.0]).columns == [*table.columns, "source"]
+
+
+def test_common_words_are_never_personal_data(spark):
+    rng, words, rows, planted = random.Random(76), vocabulary(76, 200), [], set()
+    for i in range(16_000):
+        text = [rng.choice(words) for _ in range(20)]
+        if i % 4 == 0:  # made-up addresses, some in a spelling that no format has
+            name, odd = f"{rng.choice(words)}{i}", i % 80 == 0
+            text[10:10] = ["write", "to", f"{name}(at)example.com" if odd else f"{name}@example.com", "today"]
+            planted |= {i} if odd else set()
+        rows.append((i, " ".join(text)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id for r in pii.personal_data(table).where("size(spans) > size(base)").collect()}
+    assert found == planted
