@@ -16,6 +16,8 @@ from spendcast.functions.dates import parse_booking_date
 from spendcast.functions.text import clean_text, normalise_name, strip_text
 from spendcast.functions.joins import lookup_join, null_safe_on
 from spendcast.operators import curate as cur
+from spendcast.operators.amounts import booking_lines, double_bookings, suspect_amounts
+from spendcast.operators.names import closest_names
 from spendcast.plans.stages import SpendStages
 from spendcast.sources import sinks
 from spendcast.sources.tables import read_table
@@ -126,6 +128,29 @@ def unmapped_item_spend(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max("booking_date").alias("last_date")))
 
 
+def suggest_item_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For item names without a mapping, the nearly identical names that have one."""
+    unmapped = unmapped_item_spend(spark, data_dir).select("item_name", "booking_rows", "gross_amount")
+    return closest_names(unmapped, active_item_mapping(spark, data_dir)).select(
+        "item_name", "suggested_name", "distance", "booking_rows", "gross_amount")
+
+
+def likely_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of booking lines that were probably one purchase."""
+    return double_bookings(latest_curated(spark, data_dir))
+
+
+def latest_curated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curated rows of the latest version of every booking line."""
+    return SpendStages(spark, data_dir, bookings=latest_booking_versions(spark, data_dir)).curated
+
+
+def suspect_booking_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booking lines far above what their item usually costs, with the month that they distort."""
+    stages = SpendStages(spark, data_dir)
+    return suspect_amounts(stages.materialise(booking_lines(latest_curated(spark, data_dir)), "booking-lines"))
+
+
 def curated_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the curated rows as header CSV (replacing the folder) and read them back."""
     stages = SpendStages(spark, data_dir)

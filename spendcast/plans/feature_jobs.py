@@ -10,6 +10,7 @@ from spendcast.operators.features import (
     STATS_SCHEMA, FeatureSpec, FittedPreprocessor, fit_statistics, numeric_medians,
     unseen_levels,
 )
+from spendcast.operators.regression import explained_variance, least_squares, predicted
 from spendcast.sources import sinks
 from spendcast.sources.tables import read_table
 
@@ -113,6 +114,22 @@ def exam_features_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.join(names, "position").select("split", ID, "position", "feature", "value")
 
 
+def predict_math_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Math scores of the test students by a linear model of the prepared training features.
+
+    The run folder keeps the preprocessing statistics, the model's weights, the predictions and the
+    share of the test scores' variance that they explain.
+    """
+    run = new_run_dir(spark, "predict_math_scores")
+    prepared = prepare_features(spark, data_dir, run)
+    weights = sinks.write_parquet(least_squares(prepared.where("split = 'train'")), f"{run}/model", "error")
+    scored = prepared.where("split = 'test'").select(
+        ID, F.col("target").cast("int").alias("math_score"), predicted(weights, F.col("features")).alias("predicted"))
+    scored = sinks.write_parquet(scored, f"{run}/predictions", "error")
+    explained_variance(scored.withColumnRenamed("math_score", "target")).write.parquet(f"{run}/explained_variance")
+    return scored
+
+
 def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate medians of the numeric features, for tables too large for an exact one."""
     train = read_table(spark, data_dir, "exam_train")
