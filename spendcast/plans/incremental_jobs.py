@@ -15,9 +15,12 @@ skips committed batches.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.window import Window
 
 from spendcast import schemas
 from spendcast.config import new_run_dir
@@ -63,6 +66,8 @@ class BatchLog:
 
 # Sorts before every load time written in full.
 BEGINNING = "0001-01-01 00:00:00.000000"
+# How far before the last committed load time late lines are looked for.
+LOOK_BACK_DAYS = 31
 
 
 def _load_time(text: str) -> F.Column:
@@ -99,15 +104,30 @@ def _batch_folder(root: str, key: str) -> str:
     return f"{root}/batch={key.replace(' ', 'T').replace(':', '-')}"
 
 
+def _covered(bookings: DataFrame, last: str, days: int | None) -> DataFrame:
+    """Lines with a load time up to ``last``, of the last ``days`` before it (None: all)."""
+    loaded, end = F.col("loaded_at"), _load_time(last)
+    known = bookings.where(loaded <= end)
+    return known if days is None else known.where(loaded > end - F.expr(f"interval {int(days)} days"))
+
+
+def _late_key(last: str) -> str:
+    """Key of a batch of late lines; it covers no load time that was not covered before."""
+    return f"late-{uuid.uuid4().hex}_{last}"
+
+
 class IncrementalCuration:
     """Curation of bookings in load-time batches, resumable after a stop.
 
-    ``bookings`` replaces the bookings of ``data_dir``.
+    ``bookings`` replaces the bookings of ``data_dir``. Lines that were delivered late, with a load
+    time that a committed batch covers, are taken in if it lies up to ``look_back_days`` before the
+    last one; ``late_lines(None)`` lists older ones.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, state_dir: str, unit: str = "year",
-                 bookings: DataFrame | None = None):
+                 bookings: DataFrame | None = None, look_back_days: int = LOOK_BACK_DAYS):
         self.spark = spark
+        self.look_back_days = look_back_days
         self.inputs = Inputs(spark, data_dir)
         self._bookings = bookings
         self.state_dir = state_dir
@@ -120,27 +140,51 @@ class IncrementalCuration:
         return self.inputs.bookings if self._bookings is None else self._bookings
 
     def run(self, max_batches: int | None = None) -> int:
-        """Process the lines loaded since the last committed batch, in load order.
+        """Process late lines, then those loaded since the last committed batch, in load order.
 
-        At most ``max_batches`` this call; returns the number of batches processed. Load times
-        must not go back: lines that appear later with a load time already covered are missed.
+        At most ``max_batches`` this call; returns the number of batches processed.
         """
         bookings = self.bookings
-        pending = load_batches(bookings, self.unit, _last_load(self.log.committed()))
-        i = self.inputs
+        last = _last_load(self.log.committed())
+        pending = load_batches(bookings, self.unit, last)
         processed = 0
+        if last != BEGINNING and max_batches != 0:
+            late = self.late_lines(self.look_back_days)
+            if late.limit(1).count():
+                self._take_in(_late_key(last), late)
+                processed += 1
         for key in pending:
             if max_batches is not None and processed >= max_batches:
                 break
-            batch = bookings.where(_in_batch(key))
-            outcomes = cur.curate_with_rejects(batch, i.item_mapping, i.categories,
-                                               i.item_corrections)
-            outcomes.write.mode("overwrite").partitionBy("outcome") \
-                .parquet(_batch_folder(f"{self.state_dir}/outcomes", key))
-            self.log.commit(key)
+            self._take_in(key, bookings.where(_in_batch(key)))
             processed += 1
         return processed
 
+    def _take_in(self, key: str, lines: DataFrame) -> None:
+        i = self.inputs
+        outcomes = cur.curate_with_rejects(lines, i.item_mapping, i.categories, i.item_corrections)
+        outcomes.write.mode("overwrite").partitionBy("outcome") \
+            .parquet(_batch_folder(f"{self.state_dir}/outcomes", key))
+        self.log.commit(key)
+
+    def late_lines(self, days: int | None) -> DataFrame:
+        """Lines with a covered load time that no committed batch took in, of the last ``days`` (None: all).
+
+        Lines are told apart by id and load time; of copies, those beyond the number taken in are late.
+        """
+        last = _last_load(self.log.committed())
+        keys = ["entry_id", "loaded_at"]
+        outcomes = self._committed_outcomes().select(
+            *[F.coalesce(k, cur.RAW_PREFIX + k).alias(k) for k in keys],
+            F.struct("item_name_standard", "category_standard", "category_id_standard").alias("mapping"))
+        # a line has one row per mapping
+        taken = _covered(outcomes, last, days).groupBy(*[F.col(k).alias("_" + k) for k in keys]).agg(
+            (F.count(F.lit(1)) / F.count_distinct("mapping")).alias("_taken"))
+        copy = F.row_number().over(Window.partitionBy(*keys).orderBy("entry_id"))
+        lines = _covered(self.bookings, last, days).withColumn("_copy", copy)
+        same = (lines["entry_id"] == taken["_entry_id"]) & (lines["loaded_at"] == taken["_loaded_at"])
+        return lines.join(taken, same, "left").where(F.col("_copy") > F.coalesce("_taken", F.lit(0))).select(*self.bookings.columns)
+
     def _committed_outcomes(self) -> DataFrame:
         keys = sorted(self.log.committed())
         if not keys:
@@ -171,19 +215,44 @@ class IncrementalCuration:
 
 
 class UpsertCuration:
-    """Curated table maintained by merging load batches by ``entry_id``."""
+    """Curated table maintained by merging load batches by ``entry_id``.
+
+    ``bookings`` replaces the bookings of ``data_dir``. Late lines are taken in as by
+    ``IncrementalCuration``; a late version counts only if no later one of its line is known.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str, state_dir: str, unit: str = "year"):
+    def __init__(self, spark: SparkSession, data_dir: str, state_dir: str, unit: str = "year",
+                 bookings: DataFrame | None = None, look_back_days: int = LOOK_BACK_DAYS):
         self.spark = spark
         self.inputs = Inputs(spark, data_dir)
+        self._bookings = bookings
+        self.look_back_days = look_back_days
         self.state_dir = state_dir
         self.unit = unit
         self.log = BatchLog(spark, state_dir)
 
     def apply(self, key: str) -> None:
         """Merge one load batch; re-applying a merged batch changes nothing."""
+        self._merge(key, self.bookings.where(_in_batch(key)))
+
+    @property
+    def bookings(self) -> DataFrame:
+        return self.inputs.bookings if self._bookings is None else self._bookings
+
+    def late_lines(self, days: int | None) -> DataFrame:
+        """Line versions with a covered load time that no committed batch took in, of the last ``days`` (None: all)."""
+        last = _last_load(self.log.committed())
+        lines = _covered(self.bookings, last, days)
+        latest = self._current_versions()
+        if latest is None:
+            return lines
+        latest = latest.withColumnRenamed("entry_id", "_entry_id")
+        known = (lines["entry_id"] == latest["_entry_id"]) & (lines["loaded_at"] <= latest["_latest"])
+        return lines.join(latest, known, "left_anti")
+
+    def _merge(self, key: str, lines: DataFrame) -> None:
         i = self.inputs
-        batch = cur.latest_versions(i.bookings.where(_in_batch(key)))
+        batch = cur.latest_versions(lines)
         outcomes = cur.curate_with_rejects(batch, i.item_mapping, i.categories,
                                            i.item_corrections)
         outcomes.write.mode("overwrite").partitionBy("outcome") \
@@ -193,12 +262,18 @@ class UpsertCuration:
         self.log.commit(key)
 
     def run(self, max_batches: int | None = None) -> int:
-        pending = load_batches(self.inputs.bookings, self.unit, _last_load(self.log.committed()))
+        last, late = _last_load(self.log.committed()), 0
+        pending = load_batches(self.bookings, self.unit, last)
+        if last != BEGINNING and max_batches != 0:
+            lines = self.late_lines(self.look_back_days)
+            late = lines.limit(1).count()
+            if late:
+                self._merge(_late_key(last), lines)
         if max_batches is not None:
-            pending = pending[:max_batches]
+            pending = pending[:max_batches - late]
         for key in pending:
             self.apply(key)
-        return len(pending)
+        return late + len(pending)
 
     def _snapshot_folder(self, key: str) -> str:
         return f"{self.state_dir}/snapshots/{key}"
