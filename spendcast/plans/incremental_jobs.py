@@ -185,8 +185,8 @@ class IncrementalCuration:
         same = (lines["entry_id"] == taken["_entry_id"]) & (lines["loaded_at"] == taken["_loaded_at"])
         return lines.join(taken, same, "left").where(F.col("_copy") > F.coalesce("_taken", F.lit(0))).select(*self.bookings.columns)
 
-    def _committed_outcomes(self) -> DataFrame:
-        keys = sorted(self.log.committed())
+    def _committed_outcomes(self, batches: list[str] | None = None) -> DataFrame:
+        keys = sorted(self.log.committed() if batches is None else batches)
         if not keys:
             return self.spark.createDataFrame([], wide_schema()).withColumns(
                 {c: F.lit(None).cast("string") for c in ("outcome", "batch")})
@@ -207,8 +207,9 @@ class IncrementalCuration:
             F.max(loaded).alias("loaded_until"), F.count_if(accepted).alias("curated_rows"),
             money_sum().alias("gross_amount"), F.count_if(~accepted).alias("quarantined_rows")).drop("batch")
 
-    def curated(self) -> DataFrame:
-        return cur.curated_part(self._committed_outcomes())
+    def curated(self, batches: list[str] | None = None) -> DataFrame:
+        """Curated rows of the committed ``batches`` (None: all)."""
+        return cur.curated_part(self._committed_outcomes(batches))
 
     def quarantine(self) -> DataFrame:
         return cur.quarantine_part(self._committed_outcomes())
