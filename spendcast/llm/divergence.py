@@ -22,7 +22,7 @@ from spendcast.llm.common import bound_batches, stored
 # A to Z become lower case; ASCII characters that are no letters separate words.
 TO_WORDS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256)).lower()
 ALL_WORDS = 2 ** 31 - 1
-# Different words whose vocabulary is built at once; a vocabulary passes through the driver.
+# Frequent words whose vocabulary is built at once; a vocabulary passes through the driver.
 SLICE_WORDS = 1_000_000
 # Shares are whole billionths, and every word counts as seen this often besides.
 SCALE, SMOOTHING = 1_000_000_000, 5
@@ -52,7 +52,8 @@ def word_counts(docs: DataFrame, least_docs: int) -> DataFrame:
     bound_batches(docs.sparkSession)
     words = stored(docs.select("lang", "source", F.split(_spaced_words("text"), " ").alias("words")), "divergence-words")
     sampled = F.filter("words", lambda w: F.pmod(F.xxhash64(w), F.lit(1024)) == 0)
-    slices = 1 + 1024 * words.select(F.explode(sampled).alias("w")).distinct().count() // SLICE_WORDS
+    held = words.select(F.explode(F.array_distinct(sampled)).alias("w")).groupBy("w").count()
+    slices = 1 + 1024 * held.where(F.col("count") >= least_docs).count() // SLICE_WORDS
     counted = []
     for number in range(slices if words.count() >= least_docs else 0):
         mine = words
