@@ -384,6 +384,31 @@ SELECT property_name, category_standard, last_day(booking_date) AS booking_month
        CAST(coalesce(sum(gross_amount), 0) AS DECIMAL(18,2)) AS gross_amount
 FROM latest_curated GROUP BY ALL""")
 
+COMPLETE_RECENT_MONTHS_SQL = _with("""
+, loads AS (SELECT DISTINCT entry_id, loaded_at, year(loaded_at) * 12 + month(loaded_at) AS load_month
+            FROM bookings)
+, today AS (SELECT max(load_month) - 12 AS t, max(load_month) AS newest FROM loads)
+, ends AS (SELECT unnest(range((SELECT min(load_month) FROM loads), (SELECT newest + 1 FROM today))) AS k)
+, valid AS (SELECT k, entry_id, max(loaded_at) AS loaded_at FROM loads JOIN ends ON load_month <= k
+            GROUP BY ALL)
+, known AS (
+  SELECT k, property_name, last_day(booking_date) AS booking_month,
+         year(booking_date) * 12 + month(booking_date) AS m,
+         coalesce(sum(gross_amount), 0) AS amount
+  FROM (SELECT DISTINCT * FROM curated) JOIN valid USING (entry_id, loaded_at) GROUP BY ALL)
+, spend AS (SELECT m, k - m AS n, sum(amount) AS amount FROM known GROUP BY ALL)
+, growth AS (
+  SELECT a.n, median(CAST(b.amount AS DOUBLE) / CAST(a.amount AS DOUBLE)) AS g
+  FROM spend a JOIN spend b ON a.m = b.m AND b.n = a.n + 1 CROSS JOIN today
+  WHERE a.n BETWEEN 0 AND 11 AND b.m + b.n <= t AND a.amount > 0 AND b.amount > 0 GROUP BY 1)
+SELECT o.property_name, o.booking_month, CAST(o.amount AS DECIMAL(18,2)) AS known_amount,
+       CAST(o.amount AS DOUBLE) * coalesce((SELECT product(g) FROM growth WHERE n >= t - o.m), 1)
+         AS expected_amount,
+       CAST(coalesce(f.amount, 0) AS DECIMAL(18,2)) AS final_amount
+FROM known o CROSS JOIN today
+LEFT JOIN known f ON f.k = newest AND f.m = o.m AND f.property_name IS NOT DISTINCT FROM o.property_name
+WHERE o.k = t AND o.m BETWEEN t - 11 AND t""")
+
 UPSERT_CURATED_BOOKINGS_SQL = _with("""
 SELECT DISTINCT c.*, d.copies FROM curated c
 JOIN (SELECT entry_id, loaded_at, count(*) AS copies FROM bookings GROUP BY ALL) d
@@ -579,6 +604,7 @@ def oracle_statements() -> dict[str, str]:
         "forecast_failures": FORECAST_FAILURES_SQL,
         "forecast_monthly_actuals": FORECAST_MONTHLY_ACTUALS_SQL,
         "as_of_monthly_spend": AS_OF_MONTHLY_SPEND_SQL,
+        "complete_recent_months": COMPLETE_RECENT_MONTHS_SQL,
         "run_summary": RUN_SUMMARY_SQL,
         "upsert_curated_bookings": UPSERT_CURATED_BOOKINGS_SQL,
         "split_series_label": SPLIT_SERIES_LABEL_SQL,

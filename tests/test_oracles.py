@@ -3,7 +3,7 @@
 import pytest
 
 from spendcast.plans import (curation_jobs, feature_jobs, forecast_jobs, incremental_jobs,
-                             series_jobs)
+                             month_completion, series_jobs)
 from spendcast.plans.oracles import oracle_statements
 from tests.oracle import compare
 
@@ -40,6 +40,7 @@ JOBS = {
     "week_of_month_calendar": series_jobs.week_of_month_calendar,
     "split_series_label": series_jobs.split_series_label,
     "as_of_monthly_spend": series_jobs.as_of_monthly_spend,
+    "complete_recent_months": month_completion.complete_recent_months,
     "forecast_calendar": forecast_jobs.forecast_calendar,
     "forecast_failures": forecast_jobs.forecast_failures,
     "forecast_monthly_actuals": forecast_jobs.forecast_monthly_actuals,
