@@ -1,8 +1,8 @@
-"""Fan-out of a per-series model over every series, with failures isolated per series.
+"""Fan-out of per-series models over every series, with failures isolated per series.
 
 The input is a long panel of the weekly history rows (``step`` 0) and the future calendar
-rows (``step`` 1 to 52) of each series. ``groupBy(keys).applyInPandas`` hands one series at
-a time to the model inside a Python worker, moving data as Arrow batches. A series is
+rows (``step`` 1 to 52) of each series. Every series is gathered into one row of arrays, and
+Python workers take these rows in batches, so a series costs little beyond its fit. A series is
 bounded by its weeks of history, not by its number of bookings, because the panel is
 aggregated to weeks before the fan-out.
 
@@ -13,19 +13,21 @@ Every series yields either prediction rows (``error`` null) or exactly one failu
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from spendcast.operators.models import SeriesModel, to_days
 from spendcast.schemas import SERIES_KEYS
 
 ERROR_LIMIT = 300
+# Series whose predictions are handed back to Spark at once.
+SERIES_PER_FRAME = 500
 
 
 def output_schema(keys: list[str]) -> StructType:
@@ -48,42 +50,58 @@ def components_schema(keys: list[str]) -> StructType:
     ])
 
 
-def _series_arrays(pdf: pd.DataFrame):
-    history = pdf[pdf["step"] == 0]
-    dates = pd.to_datetime(pdf["booking_date"]).values.astype("datetime64[D]")
-    hist_dates = pd.to_datetime(history["booking_date"]).values.astype("datetime64[D]")
-    predict_dates = np.unique(dates)
-    y = history["gross_amount"].astype(float).to_numpy()
-    return to_days(hist_dates), y, predict_dates
+def series_rows(panel: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per series: ``days`` and ``amounts`` of its history by date, and ``predict_days``.
+
+    Fits cost far more time than their few bytes suggest, so the series are dealt over a fixed
+    number of tasks, which adaptive execution does not merge.
+    """
+    spark = panel.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    point = F.struct(F.unix_date("booking_date").alias("day"), F.col("gross_amount").cast("double").alias("amount"), "step")
+    gathered = panel.repartition(tasks, *keys).groupBy(*keys).agg(F.array_sort(F.collect_list(point)).alias("points"))
+    history = F.filter("points", lambda p: p["step"] == 0)
+    return gathered.select(*keys, history["day"].alias("days"), history["amount"].alias("amounts"),
+                           F.array_distinct(F.col("points.day")).alias("predict_days"))
 
 
 def _error_text(exc: Exception) -> str:
     return f"{type(exc).__name__}: {exc}"[:ERROR_LIMIT]
 
 
-def fan_out(panel: DataFrame, model: SeriesModel, keys: list[str] = SERIES_KEYS) -> DataFrame:
-    """Predictions of ``model`` at every calendar date of every series, or a failure row."""
-    schema = output_schema(keys)
-    name = model.name
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids = {k: pdf[k].iloc[0] for k in keys}
-        try:
-            hist_days, y, predict_dates = _series_arrays(pdf)
-            values = np.asarray(model.predict(hist_days, y, to_days(predict_dates)), dtype=float)
-            if values.shape != predict_dates.shape or not np.all(np.isfinite(values)):
-                raise ValueError("model returned missing or non-finite predictions")
-            out = pd.DataFrame({"model": name,
-                                "booking_date": pd.to_datetime(predict_dates).date,
-                                "raw": values, "error": None})
-        except Exception as exc:  # recorded per series; the other series continue
-            out = pd.DataFrame({"model": [name], "booking_date": [None], "raw": [None],
-                                "error": [_error_text(exc)]})
-        for k in keys:
-            out[k] = ids[k]
-        return out[[f.name for f in schema.fields]]
-
-    return panel.groupBy(*keys).applyInPandas(run, schema)
+def _predicted(model: SeriesModel, days: np.ndarray, amounts: np.ndarray, predict_days: np.ndarray) -> tuple:
+    """Dates, values and error of one series; either the first two or the last is None."""
+    try:
+        values = np.asarray(model.predict(days.astype(float), amounts.astype(float), predict_days.astype(float)), dtype=float)
+        if values.shape != predict_days.shape or not np.all(np.isfinite(values)):
+            raise ValueError("model returned missing or non-finite predictions")
+        return predict_days, values, None
+    except Exception as exc:  # recorded per series; the other series continue
+        return None, None, _error_text(exc)
+
+
+def fan_out(panel: DataFrame, models: SeriesModel | Sequence[SeriesModel], keys: list[str] = SERIES_KEYS
+            ) -> DataFrame:
+    """Predictions of each model at every calendar date of every series, or a failure row."""
+    models = [models] if isinstance(models, SeriesModel) else list(models)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first in range(0, len(batch), SERIES_PER_FRAME):
+                part = batch.iloc[first:first + SERIES_PER_FRAME]
+                for model in models:
+                    found = [_predicted(model, *arrays) for arrays in zip(part["days"], part["amounts"], part["predict_days"])]
+                    out = part[keys].assign(model=model.name)
+                    for i, name in enumerate(("day", "raw", "error")):
+                        out[name] = pd.Series([f[i] for f in found], index=out.index, dtype=object)
+                    yield out
+
+    names = StructType([StructField(k, StringType()) for k in [*keys, "model"]])
+    schema = StructType([*names.fields, StructField("day", ArrayType(IntegerType())),
+                         StructField("raw", ArrayType(DoubleType())), StructField("error", StringType())])
+    fitted = series_rows(panel, keys).mapInPandas(run, schema)
+    return fitted.select(*keys, "model", "error", F.explode_outer(F.arrays_zip("day", "raw")).alias("_p")).select(
+        *keys, "model", F.date_from_unix_date("_p.day").alias("booking_date"), F.col("_p.raw").alias("raw"), "error")
 
 
 def fan_out_functions(panel: DataFrame, functions: list[Callable], cutoff: date | None,

@@ -310,18 +310,13 @@ def backtest(history: SeriesPanels, actual: DataFrame, models: list[SeriesModel]
     monthly prediction and the absolute error.
     """
     end = F.broadcast(history.cutoff.select(F.last_day(F.add_months("cutoff", months)).alias("_end")))
-    model_input = forecast.model_input(history.weekly)
-    scored = None
-    for model in models:
-        raw = fanout.fan_out(model_input, model)
-        preds = forecast.monthly_predictions(
-            forecast.repaired_predictions(fanout.successes(raw)), history.cutoff)
-        preds = preds.crossJoin(end).where(F.col("booking_date") <= F.col("_end")).drop("_end")
-        joined = series.join_series(preds, actual, SERIES_KEYS + ["booking_date"], "left")
-        part = joined.withColumn("actual", F.coalesce("actual", F.lit(0.0)))
-        part = part.withColumn("abs_error", F.abs(F.col("predicted") - F.col("actual")))
-        scored = part if scored is None else scored.unionByName(part)
-    return scored
+    raw = fanout.fan_out(forecast.model_input(history.weekly), models)
+    preds = forecast.monthly_predictions(
+        forecast.repaired_predictions(fanout.successes(raw)), history.cutoff)
+    preds = preds.crossJoin(end).where(F.col("booking_date") <= F.col("_end")).drop("_end")
+    joined = series.join_series(preds, actual, SERIES_KEYS + ["booking_date"], "left")
+    scored = joined.withColumn("actual", F.coalesce("actual", F.lit(0.0)))
+    return scored.withColumn("abs_error", F.abs(F.col("predicted") - F.col("actual")))
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,12 +339,8 @@ def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = (forecast_backtest(spark, data_dir).groupBy(*SERIES_KEYS).pivot("model", names)
               .agg(F.sum("abs_error")).withColumnsRenamed({n: f"{n}_error" for n in names}))
     panels = prepare_panels(spark, data_dir, run)
-    model_input = forecast.model_input(panels.weekly)
-    fitted = None
-    for model in CANDIDATES:
-        raw = sinks.write_parquet(fanout.fan_out(model_input, model), f"{run}/raw_{model.name}", "overwrite")
-        part = forecast_from_raw(raw, panels).predictions
-        fitted = part if fitted is None else fitted.unionByName(part)
+    raw = sinks.write_parquet(fanout.fan_out(forecast.model_input(panels.weekly), CANDIDATES), f"{run}/raw", "overwrite")
+    fitted = forecast_from_raw(raw, panels).predictions
     months = (fitted.groupBy(*SERIES_KEYS, "booking_date").pivot("model", names)
               .agg(F.first("predicted")))
     joined = series.join_series(months, errors, SERIES_KEYS, "left")

@@ -111,3 +111,19 @@ def test_components_name_trend_changepoints_and_yearly_terms(spark):
     assert all(r.error is None for r in long_rows)
     single = [r for r in comps if r.item_name_standard == "single"]
     assert len(single) == 1 and single[0].component is None and "two" in single[0].error
+
+
+def test_series_are_fitted_once_for_several_models_over_every_core(spark):
+    rows = [("H", "K", "C", name, d.date(), float(i * i)) for name in ("a", None)
+            for i, d in enumerate(pd.date_range("2024-01-07", periods=6, freq="7D"))]
+    rows.append(("H", "K", "C", "single", dt.date(2024, 1, 7), 5.0))
+    weekly = spark.createDataFrame(rows, "property_name string, cost_center_name string, "
+                                   "category_standard string, item_name_standard string, "
+                                   "booking_date date, gross_amount double")
+    panel = forecast.model_input(weekly)
+    models = [LinearTrendModel(), WeeklyMeanModel()]
+    both = fanout.fan_out(panel, models)
+    alone = fanout.fan_out(panel, models[0]).unionByName(fanout.fan_out(panel, models[1]))
+    assert sorted(both.collect(), key=str) == sorted(alone.collect(), key=str)
+    assert both.where("error is null").groupBy("model").count().where("count = 116").count() == 2
+    assert both.rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
