@@ -35,6 +35,25 @@ def write_parquet(df: DataFrame, path: str, mode: str, partition_by: list[str] |
         else df.sparkSession.read.parquet(path)
 
 
+# A setting that lets a task write into several partition folders at once instead of sorting its rows.
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+def write_outcomes(outcomes: DataFrame, path: str, mode: str = "error") -> None:
+    """Write both outcomes of curation as one Parquet table partitioned by ``outcome``.
+
+    Every task keeps a file of each outcome open. Its rows are then not sorted by outcome first,
+    which would need memory for all of them.
+    """
+    conf = outcomes.sparkSession.conf
+    before = conf.get(OPEN_WRITERS)
+    conf.set(OPEN_WRITERS, "8")
+    try:
+        outcomes.write.mode(mode).partitionBy("outcome").parquet(path)
+    finally:
+        conf.set(OPEN_WRITERS, before)
+
+
 def write_csv(df: DataFrame, path: str, mode: str) -> None:
     """Write header CSV; ``mode`` is ``overwrite`` to replace earlier output."""
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)

@@ -19,6 +19,7 @@ from spendcast.functions.text import clean_text
 from spendcast.operators import curate as cur
 from spendcast.plans.curation_jobs import wide_schema
 from spendcast.schemas import SERIES_KEYS
+from spendcast.sources import sinks
 from spendcast.sources.tables import Inputs
 
 
@@ -50,8 +51,7 @@ def curate_stream(stream: DataFrame, inputs: Inputs, out_dir: str, checkpoint: s
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         outcomes = cur.curate_with_rejects(batch, mapping, categories, corrections)
-        outcomes.write.mode("overwrite").partitionBy("outcome") \
-            .parquet(f"{out_dir}/batches/batch_id={batch_id}")
+        sinks.write_outcomes(outcomes, f"{out_dir}/batches/batch_id={batch_id}", "overwrite")
 
     return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 

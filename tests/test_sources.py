@@ -1,8 +1,11 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql.readwriter import DataFrameWriter
+
 from spendcast import schemas
 from spendcast.operators import curate as cur
+from spendcast.sources import sinks
 from spendcast.sources.tables import read_csv_table
 
 HEADERS = {"entry_id": "Entry", "booking_date": "Booking Date", "gross_amount": "Gross Amount",
@@ -35,3 +38,19 @@ def test_latin1_export_is_read_by_header_names(spark, scratch):
     assert typed[1].stand_name is None and typed[1].item_name == "crème, fraîche"
     assert typed[2].date_status == "missing" and typed[2].category is None
     assert typed[2].item_name == "milk"
+
+
+def test_outcomes_are_written_without_sorting_them(spark, tmp_path, monkeypatch):
+    seen, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, *args, **kwargs):
+        seen.append(spark.conf.get(sinks.OPEN_WRITERS))
+        parquet(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    df = spark.range(6).selectExpr("id", "if(id % 2 = 0, 'curated', 'quarantined') AS outcome").coalesce(1)
+    before = spark.conf.get(sinks.OPEN_WRITERS)
+    sinks.write_outcomes(df, str(tmp_path / "outcomes"))
+    assert int(seen[0]) >= 2 and spark.conf.get(sinks.OPEN_WRITERS) == before
+    assert sorted(spark.read.parquet(str(tmp_path / "outcomes")).collect()) == sorted(df.collect())
+    assert spark.read.parquet(str(tmp_path / "outcomes/outcome=curated")).count() == 3
