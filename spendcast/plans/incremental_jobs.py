@@ -163,8 +163,7 @@ class IncrementalCuration:
     def _take_in(self, key: str, lines: DataFrame) -> None:
         i = self.inputs
         outcomes = cur.curate_with_rejects(lines, i.item_mapping, i.categories, i.item_corrections)
-        outcomes.write.mode("overwrite").partitionBy("outcome") \
-            .parquet(_batch_folder(f"{self.state_dir}/outcomes", key))
+        sinks.write_outcomes(outcomes, _batch_folder(f"{self.state_dir}/outcomes", key), "overwrite")
         self.log.commit(key)
 
     def late_lines(self, days: int | None) -> DataFrame:
@@ -256,8 +255,7 @@ class UpsertCuration:
         batch = cur.latest_versions(lines)
         outcomes = cur.curate_with_rejects(batch, i.item_mapping, i.categories,
                                            i.item_corrections)
-        outcomes.write.mode("overwrite").partitionBy("outcome") \
-            .parquet(_batch_folder(f"{self.state_dir}/outcomes", key))
+        sinks.write_outcomes(outcomes, _batch_folder(f"{self.state_dir}/outcomes", key), "overwrite")
         batch.select("entry_id", "loaded_at").write.mode("overwrite") \
             .parquet(_batch_folder(f"{self.state_dir}/versions", key))
         self.log.commit(key)
@@ -320,7 +318,7 @@ class UpsertCuration:
         current = self._current_outcomes()
         if current is None:
             return key
-        current.write.mode("overwrite").partitionBy("outcome").parquet(f"{folder}/outcomes")
+        sinks.write_outcomes(current, f"{folder}/outcomes", "overwrite")
         self._current_versions().select("entry_id", F.col("_latest").alias("loaded_at")) \
             .write.mode("overwrite").parquet(f"{folder}/versions")
         self.spark.createDataFrame([(k,) for k in batches], "batch string") \
