@@ -164,7 +164,7 @@ class TrendSeasonModel(SeriesModel):
         is_delta = np.zeros(z.shape[1], dtype=bool)
         is_delta[2:2 + n_delta] = True
         ztz, zty = z.T @ z, z.T @ ys
-        n, diagonal = ys.size, np.diag_indices(z.shape[1])
+        n = ys.size
         # Start from the line through the first and last points, small slope changes.
         k0 = (ys[-1] - ys[0]) / (t[-1] - t[0])
         theta = np.zeros(z.shape[1])
@@ -175,11 +175,9 @@ class TrendSeasonModel(SeriesModel):
             prec = base_prec.copy()
             # |delta| / tau  ~  delta^2 / (2 tau |delta_prev|)
             prec[is_delta] = 1.0 / (self.tau * np.maximum(delta_abs, 1e-8))
-            a = ztz.copy()
-            a[diagonal] += sigma2 * prec
+            a = ztz + sigma2 * np.diag(prec)
             new_theta = np.linalg.solve(a, zty)
-            rest = ys - z @ new_theta
-            rss = float(rest @ rest)
+            rss = float(np.sum((ys - z @ new_theta) ** 2))
             # d/dsigma of n log s + rss / 2s^2 + s^2 / 2c^2 = 0, solved for s^2.
             c2 = self.sigma_scale**2
             new_sigma2 = (-n + np.sqrt(n * n + 4.0 * rss / c2)) / (2.0 / c2)
