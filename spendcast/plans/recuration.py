@@ -129,7 +129,7 @@ class MappedCuration:
 
     def _write(self, version: str, bookings: DataFrame, mapping: DataFrame, categories: DataFrame, corrections: DataFrame) -> None:
         outcomes = cur.curate_with_rejects(bookings, mapping, categories, corrections)
-        outcomes.write.partitionBy("outcome").parquet(f"{self.state_dir}/outcomes/version={version}")
+        sinks.write_outcomes(outcomes, f"{self.state_dir}/outcomes/version={version}")
 
     def _outcomes(self, versions: list[str]) -> DataFrame:
         schema = StructType([*wide_schema().fields, StructField("version", StringType()), StructField("outcome", StringType())])
