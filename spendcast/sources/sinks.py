@@ -54,9 +54,13 @@ def write_outcomes(outcomes: DataFrame, path: str, mode: str = "error") -> None:
         conf.set(OPEN_WRITERS, before)
 
 
+# Fields may hold line breaks, so one task reads a whole CSV file; more rows go into further files.
+CSV_FILE_ROWS = 200_000
+
+
 def write_csv(df: DataFrame, path: str, mode: str) -> None:
     """Write header CSV; ``mode`` is ``overwrite`` to replace earlier output."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS).option("maxRecordsPerFile", CSV_FILE_ROWS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -40,6 +40,15 @@ def test_latin1_export_is_read_by_header_names(spark, scratch):
     assert typed[2].item_name == "milk"
 
 
+def test_long_csv_tables_are_written_as_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 2)
+    df = spark.range(5).selectExpr("id", "concat('line ', id, '\\nnext') AS text").coalesce(1)
+    sinks.write_csv(df, str(tmp_path / "csv"), "overwrite")
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
+    back = sinks.read_csv(spark, str(tmp_path / "csv"), df.schema)
+    assert sorted(back.collect()) == sorted(df.collect())
+
+
 def test_outcomes_are_written_without_sorting_them(spark, tmp_path, monkeypatch):
     seen, parquet = [], DataFrameWriter.parquet
 
