@@ -97,7 +97,7 @@ class MappedCuration:
         rules = sinks.write_parquet(name_rules(mapping, categories, corrections), self._new_folder("rules"), "error")
         nothing = self.curated().limit(0)
         if not versions:
-            version, before = self._new_version(versions), nothing
+            version = self._new_version(versions)
             self._write(version, bookings, mapping, categories, corrections)
         else:
             stored = self.spark.read.schema(RULES).parquet(f"{self.state_dir}/rules-of/{versions[-1]}")
@@ -115,7 +115,11 @@ class MappedCuration:
             replaced = corrected.select(F.lit("curated").alias("outcome"), "name").union(names.select(F.lit("quarantined"), "name"))
             replaced.withColumn("version", F.lit(version)).write.parquet(f"{self.state_dir}/replaced/{version}")
         rules.write.parquet(f"{self.state_dir}/rules-of/{version}")
-        changes = sinks.write_parquet(row_changes(before, cur.curated_part(self._outcomes([version]))), self._new_folder("changes"), "error")
+        after = cur.curated_part(self._outcomes([version]))
+        if versions:
+            changes = sinks.write_parquet(row_changes(before, after), self._new_folder("changes"), "error")
+        else:  # every row is new, so none needs to be compared or stored again
+            changes = after.select(F.lit("added").alias("change"), "*")
         self.log.commit(version)
         return changes
 

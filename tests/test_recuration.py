@@ -53,3 +53,12 @@ def test_changes_count_copies(spark):
     before = spark.createDataFrame([(1, None), (1, None), (2, "b")], "a int, b string")
     after = spark.createDataFrame([(1, None), (3, "c"), (3, "c"), (2, "b")], "a int, b string")
     assert rows(row_changes(before, after)) == Counter({("removed", 1, None): 1, ("added", 3, "c"): 2})
+
+
+def test_first_refresh_reports_all_rows_without_storing_them_again(spark, tmp_path):
+    bookings = tables.bookings(spark, [(i, "2024-01-05", 1, "P", "tea", "C") for i in (1, 2, 2)])
+    mapping = tables.mapping(spark, [("tea", "Tea", "Drinks", "11111", "0")])
+    job = MappedCuration(spark, str(tmp_path))
+    changes = job.refresh(bookings, mapping, tables.categories(spark), tables.corrections(spark, []))
+    assert sorted((r.change, r.entry_id) for r in changes.collect()) == [("added", 1), ("added", 2), ("added", 2)]
+    assert not (tmp_path / "changes").exists()
