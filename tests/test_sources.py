@@ -6,7 +6,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from spendcast import schemas
 from spendcast.operators import curate as cur
 from spendcast.sources import sinks
-from spendcast.sources.tables import read_csv_table
+from spendcast.sources.tables import read_csv_table, spread
 
 HEADERS = {"entry_id": "Entry", "booking_date": "Booking Date", "gross_amount": "Gross Amount",
            "category": "Category", "category_id": "CategoryID",
@@ -63,3 +63,10 @@ def test_outcomes_are_written_without_sorting_them(spark, tmp_path, monkeypatch)
     assert int(seen[0]) >= 2 and spark.conf.get(sinks.OPEN_WRITERS) == before
     assert sorted(spark.read.parquet(str(tmp_path / "outcomes")).collect()) == sorted(df.collect())
     assert spark.read.parquet(str(tmp_path / "outcomes/outcome=curated")).count() == 3
+
+
+def test_only_scans_that_leave_half_of_the_cores_idle_are_dealt_out_again(spark):
+    cores = spark.sparkContext.defaultParallelism
+    busy, idle = spark.range(0, 100, 1, cores - 1), spark.range(0, 100, 1, 1)
+    assert spread(busy) is busy
+    assert spread(idle).rdd.getNumPartitions() == cores
