@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_ONLY = r"^\d{4}-\d{2}-\d{2}$"
-DATE_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+BOOKING_DATE = r"^\d{4}-\d{2}-\d{2}( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 
 
 def _c(col: Column | str) -> Column:
@@ -20,9 +19,7 @@ def parse_booking_date(text: Column | str) -> Column:
     time of day is dropped.
     """
     t = _c(text)
-    return (F.when(t.rlike(DATE_ONLY), F.try_to_date(t, "yyyy-MM-dd"))
-            .when(t.rlike(DATE_TIME),
-                  F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")).cast("date")))
+    return F.when(t.rlike(BOOKING_DATE), F.substring(t, 1, 10).try_cast("date"))
 
 
 def date_status(text: Column | str, parsed: Column | str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,15 +19,25 @@ WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
               "\u2028\u2029\u202f\u205f\u3000")
 
 
+# Texts that begin and end with a visible ASCII character have nothing to trim.
+VISIBLE_ENDS = r"[!-~](?:.*[!-~])?\z"
+
+
 def strip_text(col: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; inner spaces stay."""
     return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(WHITESPACE))
 
 
 def clean_text(col: Column | str, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
-    """Trim, then turn a null token into a null."""
-    stripped = strip_text(col)
-    return F.when(stripped.isin(list(null_tokens)), F.lit(None).cast("string")).otherwise(stripped)
+    """Trim, then turn a null token into a null.
+
+    Most texts need neither. One pattern finds these, which is much faster than trimming them.
+    """
+    text = F.col(col) if isinstance(col, str) else col
+    tokens = "|".join(re.escape(t) for t in null_tokens)
+    stripped = strip_text(text)
+    return (F.when(text.rlike(rf"^(?!(?:{tokens})\z){VISIBLE_ENDS}"), text)
+            .when(stripped.isin(list(null_tokens)), F.lit(None).cast("string")).otherwise(stripped))
 
 
 def normalise_name(col: Column | str, null_tokens: tuple[str, ...] = NULL_TOKENS) -> Column:

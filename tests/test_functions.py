@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from spendcast.functions import dates as D
 from spendcast.functions.labels import series_label, split_label
-from spendcast.functions.text import canonical_id, clean_text, is_numeric_zero, normalise_name
+from spendcast.functions.text import VISIBLE_ENDS, canonical_id, clean_text, is_numeric_zero, normalise_name
 
 
 def one(spark, expr, value, schema="x string"):
@@ -74,3 +74,19 @@ def test_series_label_and_split(spark):
     short = spark.createDataFrame([("x__y",)], "l string").select(
         *split_label("l", ["a", "b", "c", "d"])).first()
     assert tuple(short) == ("x", "y", None, None)
+
+
+def test_most_texts_are_cleaned_without_trimming(spark):
+    texts = ["Soup", "a b", "NA ", "NA", "NAs", "\u00a0x", "x\u3000", "\u00e9", "a\nb", "a\n", "x", " "]
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    assert [r[0] for r in df.select(clean_text("x")).collect()] == [
+        "Soup", "a b", None, None, "NAs", "x", "x", "\u00e9", "a\nb", "a", "x", None]
+    needs_trimming = ~F.col("x").rlike("^" + VISIBLE_ENDS)
+    assert [r[0] for r in df.where(needs_trimming).collect()] == ["NA ", "\u00a0x", "x\u3000", "\u00e9", "a\nb", "a\n", " "]
+
+
+def test_booking_dates_need_a_real_day_and_time(spark):
+    texts = {"2023-02-28": dt.date(2023, 2, 28), "2023-02-28 23:59:59": dt.date(2023, 2, 28), "2023-02-30": None,
+             "2023-02-28 24:00:00": None, "2023-02-28 10:60:00": None, "2023-02-28\n": None, "2023-2-28": None}
+    df = spark.createDataFrame([(t,) for t in texts], "x string")
+    assert [r[0] for r in df.select(D.parse_booking_date("x")).collect()] == list(texts.values())
