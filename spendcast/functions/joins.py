@@ -34,6 +34,28 @@ def bounded_broadcast(df: DataFrame, row_bound: int | None = None) -> DataFrame:
     return df
 
 
+# Rows of large tables that one task joins or sums.
+TASK_ROWS = 500_000
+
+
+def bounded_tasks(*tables: DataFrame) -> int:
+    """A number of tasks that grows with the rows of stored tables, so that none outgrows its memory.
+
+    Parquet tables answer the count from their footers.
+    """
+    least = int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(least, sum(t.count() for t in tables) // TASK_ROWS + 1)
+
+
+def join_large(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Null-safe join of two stored tables on all of ``keys``, which stand once in the result."""
+    tasks = bounded_tasks(left, right)
+    # nulls within structs are equal to each other
+    sides = [df.select(F.struct(*keys).alias("_key"), *[c for c in df.columns if c not in keys]).repartition(tasks, "_key")
+             for df in (left, right)]
+    return sides[0].join(sides[1], "_key", how).select("_key.*", "*").drop("_key")
+
+
 SALTS = 32
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendcast.functions.joins import join_large
 from spendcast.functions.labels import series_label
 from spendcast.operators.repair import FARTHEST, repair_panel
 from spendcast.operators.series import join_series, money_sum
@@ -83,13 +84,6 @@ def align_weekly(weekly: DataFrame, predictions: DataFrame, keys: list[str] = SE
     A date held twice in the weekly panel gives two rows; a future date gives one row with
     a null amount.
     """
-    right = weekly.select(*keys, "booking_date", "gross_amount")
-    renamed = right
-    for c in keys + ["booking_date"]:
-        renamed = renamed.withColumnRenamed(c, "_w_" + c)
-    cond = None
-    for c in keys + ["booking_date"]:
-        term = predictions[c].eqNullSafe(renamed["_w_" + c])
-        cond = term if cond is None else cond & term
-    joined = predictions.join(renamed, cond, "left")
-    return joined.select(*keys, "booking_date", "gross_amount", "predicted")
+    dated = [*keys, "booking_date"]
+    joined = join_large(predictions, weekly.select(*dated, "gross_amount"), dated, "left")
+    return joined.select(*dated, "gross_amount", "predicted")

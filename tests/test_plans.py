@@ -1,5 +1,7 @@
 """Shape of the physical plans: broadcast dimensions, pruned scans, Python only in models."""
 
+from spendcast.functions import joins
+from spendcast.operators import forecast
 from spendcast.plans.stages import SpendStages
 
 
@@ -25,3 +27,14 @@ def test_typed_scan_prunes_columns(spark, sf001):
 def test_weekly_panel_aggregates_without_python(spark, sf001):
     plan = plan_text(SpendStages(spark, sf001).selected_daily)
     assert "Python" not in plan and "Pandas" not in plan
+
+
+def test_tasks_of_the_weekly_alignment_grow_with_the_tables(spark, scratch, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 10)
+    days = spark.range(200).selectExpr("cast(null as string) p", "date_from_unix_date(cast(id as int)) booking_date",
+                                       "cast(id as double) gross_amount")
+    predicted = days.withColumnRenamed("gross_amount", "predicted")
+    aligned = forecast.align_weekly(days.where("gross_amount < 100"), predicted, ["p"])
+    assert ", 31)" in plan_text(aligned)
+    rows = aligned.collect()
+    assert len(rows) == 200 and sum(r.gross_amount == r.predicted for r in rows) == 100
