@@ -7,7 +7,8 @@ bounded by its weeks of history, not by its number of bookings, because the pane
 aggregated to weeks before the fan-out.
 
 Every series yields either prediction rows (``error`` null) or exactly one failure row
-(``booking_date`` and ``raw`` null, ``error`` set); no failure stops the run.
+(``booking_date`` and ``raw`` null, ``error`` set); no failure stops the run. The predictions of a
+series are repaired for negatives where they are made, so they need not be gathered again.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from spendcast.operators.models import SeriesModel, to_days
+from spendcast.operators.repair import repair_vector
 from spendcast.schemas import SERIES_KEYS
 
 ERROR_LIMIT = 300
@@ -39,6 +41,12 @@ def output_schema(keys: list[str]) -> StructType:
     ])
 
 
+def predictions_schema(keys: list[str]) -> StructType:
+    """Columns of ``fan_out``: ``repaired`` is null where the repair leaves ``raw`` as it is."""
+    fields = output_schema(keys).fields
+    return StructType([*fields[:-1], StructField("repaired", DoubleType()), fields[-1]])
+
+
 def components_schema(keys: list[str]) -> StructType:
     return StructType([StructField(k, StringType()) for k in keys] + [
         StructField("model", StringType()),
@@ -51,7 +59,7 @@ def components_schema(keys: list[str]) -> StructType:
 
 
 def series_rows(panel: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per series: ``days`` and ``amounts`` of its history by date, and ``predict_days``.
+    """One row per series: ``days``, ``amounts`` and ``steps`` of its rows, by date.
 
     Fits cost far more time than their few bytes suggest, so the series are dealt over a fixed
     number of tasks, which adaptive execution does not merge.
@@ -59,25 +67,26 @@ def series_rows(panel: DataFrame, keys: list[str]) -> DataFrame:
     spark = panel.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     point = F.struct(F.unix_date("booking_date").alias("day"), F.col("gross_amount").cast("double").alias("amount"), "step")
-    gathered = panel.repartition(tasks, *keys).groupBy(*keys).agg(F.array_sort(F.collect_list(point)).alias("points"))
-    history = F.filter("points", lambda p: p["step"] == 0)
-    return gathered.select(*keys, history["day"].alias("days"), history["amount"].alias("amounts"),
-                           F.array_distinct(F.col("points.day")).alias("predict_days"))
+    gathered = panel.repartition(tasks, *keys).groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("points"))
+    return gathered.select(*keys, F.col("points.day").alias("days"), F.col("points.amount").alias("amounts"),
+                           F.col("points.step").alias("steps"))
 
 
 def _error_text(exc: Exception) -> str:
     return f"{type(exc).__name__}: {exc}"[:ERROR_LIMIT]
 
 
-def _predicted(model: SeriesModel, days: np.ndarray, amounts: np.ndarray, predict_days: np.ndarray) -> tuple:
-    """Dates, values and error of one series; either the first two or the last is None."""
+def _predicted(model: SeriesModel, days: np.ndarray, amounts: np.ndarray, steps: np.ndarray) -> tuple:
+    """Dates, values, repaired values and error of one series; either the first three or the last is None."""
     try:
+        history, predict_days = steps == 0, np.unique(days)
+        days, amounts = days[history], amounts[history]
         values = np.asarray(model.predict(days.astype(float), amounts.astype(float), predict_days.astype(float)), dtype=float)
         if values.shape != predict_days.shape or not np.all(np.isfinite(values)):
             raise ValueError("model returned missing or non-finite predictions")
-        return predict_days, values, None
+        return predict_days, values, repair_vector(values), None
     except Exception as exc:  # recorded per series; the other series continue
-        return None, None, _error_text(exc)
+        return None, None, None, _error_text(exc)
 
 
 def fan_out(panel: DataFrame, models: SeriesModel | Sequence[SeriesModel], keys: list[str] = SERIES_KEYS
@@ -90,18 +99,20 @@ def fan_out(panel: DataFrame, models: SeriesModel | Sequence[SeriesModel], keys:
             for first in range(0, len(batch), SERIES_PER_FRAME):
                 part = batch.iloc[first:first + SERIES_PER_FRAME]
                 for model in models:
-                    found = [_predicted(model, *arrays) for arrays in zip(part["days"], part["amounts"], part["predict_days"])]
+                    found = [_predicted(model, *arrays) for arrays in zip(part["days"], part["amounts"], part["steps"])]
                     out = part[keys].assign(model=model.name)
-                    for i, name in enumerate(("day", "raw", "error")):
+                    for i, name in enumerate(("day", "raw", "repaired", "error")):
                         out[name] = pd.Series([f[i] for f in found], index=out.index, dtype=object)
                     yield out
 
     names = StructType([StructField(k, StringType()) for k in [*keys, "model"]])
     schema = StructType([*names.fields, StructField("day", ArrayType(IntegerType())),
-                         StructField("raw", ArrayType(DoubleType())), StructField("error", StringType())])
+                         StructField("raw", ArrayType(DoubleType())), StructField("repaired", ArrayType(DoubleType())),
+                         StructField("error", StringType())])
     fitted = series_rows(panel, keys).mapInPandas(run, schema)
-    return fitted.select(*keys, "model", "error", F.explode_outer(F.arrays_zip("day", "raw")).alias("_p")).select(
-        *keys, "model", F.date_from_unix_date("_p.day").alias("booking_date"), F.col("_p.raw").alias("raw"), "error")
+    return fitted.select(*keys, "model", "error", F.explode_outer(F.arrays_zip("day", "raw", "repaired")).alias("_p")).select(
+        *keys, "model", F.date_from_unix_date("_p.day").alias("booking_date"), F.col("_p.raw").alias("raw"),
+        F.nullif("_p.repaired", "_p.raw").alias("repaired"), "error")
 
 
 def fan_out_functions(panel: DataFrame, functions: list[Callable], cutoff: date | None,

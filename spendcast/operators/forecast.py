@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.functions.joins import join_large
+from spendcast.functions.joins import bounded_tasks, join_large
 from spendcast.functions.labels import series_label
-from spendcast.operators.repair import FARTHEST, repair_panel
-from spendcast.operators.series import join_series, money_sum
+from spendcast.operators.series import money_sum, restrict_to
 from spendcast.schemas import SERIES_KEYS
 
 HORIZON_WEEKS = 52
@@ -44,12 +43,9 @@ def model_input(weekly: DataFrame, keys: list[str] = SERIES_KEYS,
     return history.unionByName(future)
 
 
-def repaired_predictions(raw: DataFrame, keys: list[str] = SERIES_KEYS,
-                         mode: str = FARTHEST) -> DataFrame:
-    """Weekly predictions with ``raw`` (model value) and ``predicted`` (after repair)."""
-    rep = repair_panel(raw, keys + ["model"], ["booking_date"], "raw", mode)
-    return rep.select(*keys, "model", "booking_date", "raw",
-                      F.col("repaired").alias("predicted"))
+def repaired_predictions(raw: DataFrame, keys: list[str] = SERIES_KEYS) -> DataFrame:
+    """Weekly predictions with ``raw`` (model value) and ``predicted`` (as the fan-out repaired it)."""
+    return raw.select(*keys, "model", "booking_date", "raw", F.coalesce("repaired", "raw").alias("predicted"))
 
 
 def monthly_predictions(weekly_predictions: DataFrame, cutoff: DataFrame,
@@ -68,11 +64,11 @@ def monthly_predictions(weekly_predictions: DataFrame, cutoff: DataFrame,
 def monthly_actuals(weekly: DataFrame, fitted: DataFrame, cutoff: DataFrame,
                     keys: list[str] = SERIES_KEYS) -> DataFrame:
     """Weekly amounts of the fitted series summed by the month of their weekly date."""
-    rows = join_series(weekly, fitted.select(*keys).distinct(), keys, "left_semi")
-    rows = rows.crossJoin(F.broadcast(cutoff.select("cutoff"))) \
+    rows = weekly.repartition(bounded_tasks(weekly), *keys).crossJoin(F.broadcast(cutoff.select("cutoff"))) \
         .where(F.col("booking_date") <= F.col("cutoff"))
-    return (rows.groupBy(*keys, F.last_day("booking_date").alias("booking_date"))
-            .agg(money_sum().alias("gross_amount"))
+    months = (rows.groupBy(*keys, F.last_day("booking_date").alias("booking_date"))
+              .agg(money_sum().alias("gross_amount")))
+    return (restrict_to(months, fitted.select(*keys).distinct(), keys)
             .select(series_label(*keys).alias("series_id"), *keys, "booking_date",
                     "gross_amount"))
 

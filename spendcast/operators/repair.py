@@ -9,13 +9,15 @@ neighbours are, by default, the farthest non-negative values within ``J`` on eac
 ``(a/(da+1) + b/(db+1)) / (1/(da+1) + 1/(db+1))``. Neighbours always come from the
 original vector.
 
-The repair runs inside the JVM: window functions locate the neighbours and one array per
+``repair_panel`` runs inside the JVM: window functions locate the neighbours and one array per
 series holds the values. A weekly vector is bounded by the weeks of history plus the
-forecast horizon, whatever the number of bookings.
+forecast horizon, whatever the number of bookings. ``repair_vector`` repairs one vector that a
+task already holds, as the model fan-out does with its predictions.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,26 @@ FARTHEST = "farthest"
 NEAREST = "nearest"
 
 
+def repair_vector(values: np.ndarray) -> np.ndarray:
+    """One vector in date order with its negative values repaired by the ``farthest`` rule."""
+    negative = np.flatnonzero(values < 0)
+    if not negative.size:
+        return values
+    n = values.size
+    position = np.arange(n)
+    before = np.maximum.accumulate(np.where(values >= 0, position, -1))
+    after = np.minimum.accumulate(np.where(values >= 0, position, n)[::-1])[::-1]
+    i = negative[(before[negative] >= 0) & (after[negative] < n)]
+    reach = np.maximum(i - before[i], after[i] - i)
+    inside = reach <= np.minimum(i, n - 1 - i)
+    i, reach = i[inside], reach[inside]
+    left, right = after[i - reach], before[i + reach]
+    left_weight, right_weight = 1.0 / (i - left + 1), 1.0 / (right - i + 1)
+    repaired = values.copy()
+    repaired[i] = (values[left] * left_weight + values[right] * right_weight) / (left_weight + right_weight)
+    return repaired
+
+
 def repair_panel(panel: DataFrame, keys: list[str], order: list[str], value: str,
                  mode: str = FARTHEST) -> DataFrame:
     """Repair ``value`` within every group of ``keys``, ordered by the ``order`` columns.

@@ -413,7 +413,7 @@ class ResumableForecast:
         done = self.log.committed()
         paths = [f"{self.state_dir}/raw/bucket={b}" for b in range(self.buckets)
                  if f"bucket-{b}" in done]
-        schema = fanout.output_schema(SERIES_KEYS)
+        schema = fanout.predictions_schema(SERIES_KEYS)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

@@ -1,8 +1,9 @@
 """Shape of the physical plans: broadcast dimensions, pruned scans, Python only in models."""
 
 from spendcast.functions import joins
-from spendcast.operators import forecast
+from spendcast.operators import fanout, forecast
 from spendcast.plans.stages import SpendStages
+from spendcast.schemas import SERIES_KEYS
 
 
 def plan_text(df) -> str:
@@ -29,6 +30,12 @@ def test_weekly_panel_aggregates_without_python(spark, sf001):
     assert "Python" not in plan and "Pandas" not in plan
 
 
+def test_stored_predictions_are_repaired_without_a_shuffle(spark, scratch):
+    spark.createDataFrame([], fanout.predictions_schema(SERIES_KEYS)).write.parquet(f"{scratch}/raw")
+    plan = plan_text(forecast.repaired_predictions(fanout.successes(spark.read.parquet(f"{scratch}/raw"))))
+    assert "Exchange" not in plan and "Window" not in plan
+
+
 def test_tasks_of_the_weekly_alignment_grow_with_the_tables(spark, scratch, monkeypatch):
     monkeypatch.setattr(joins, "TASK_ROWS", 10)
     days = spark.range(200).selectExpr("cast(null as string) p", "date_from_unix_date(cast(id as int)) booking_date",

@@ -1,9 +1,10 @@
 import math
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from spendcast.operators.repair import repair_panel
+from spendcast.operators.repair import repair_panel, repair_vector
 
 
 def brute_force(v, mode="farthest"):
@@ -61,3 +62,9 @@ def test_matches_brute_force_and_keeps_non_negatives(spark, vectors):
         for v, r in zip(vectors, got):
             assert close(r, brute_force(v, mode))
             assert all(x == y for x, y in zip(v, r) if x >= 0)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.integers(-5, 5).map(float), min_size=0, max_size=14))
+def test_one_vector_matches_brute_force(v):
+    assert close(repair_vector(np.array(v, dtype=float)), brute_force(v))
