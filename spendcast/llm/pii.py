@@ -86,6 +86,11 @@ def written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if it has few rows, so that what it is joined to isn't shuffled."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def trusted_patterns(mentions: DataFrame, totals: DataFrame, rounds: int, confidence: float, support: int) -> tuple[DataFrame, DataFrame]:
     """Patterns ``before, after, learned`` whose instances are identifiers, and instances ``value`` that are some.
 
@@ -97,9 +102,13 @@ def trusted_patterns(mentions: DataFrame, totals: DataFrame, rounds: int, confid
     edges = stored(mentions.groupBy("before", "after", "value").agg(
         F.count(F.lit(1)).alias("n"), F.max("kind").alias("kind")).join(totals, "value"), "pii-edges")
     fits = F.max(F.col("kind").isNotNull().cast("double"))
-    scores = edges.groupBy("value").agg(fits.alias("score"))
-    for _ in range(rounds):
-        patterns = stored(edges.join(scores, "value").groupBy("before", "after").agg(
+    # at first only what fits a format has a score, few values besides all others
+    fitting = stored(edges.where("kind is not null").select("value", F.lit(1.0).alias("score")).distinct(), "pii-scores")
+    scored = edges.join(small(fitting), "value", "left").na.fill(0.0, ["score"])
+    for number in range(rounds):
+        if number:
+            scored = edges.join(scores, "value")
+        patterns = stored(scored.groupBy("before", "after").agg(
             (F.sum(F.col("n") * F.col("score")) / (F.sum("n") + 1)).alias("trust"),
             F.count_if(F.col("score") >= 0.5).alias("instances"), F.max("kind").alias("kind"),
         ).where((F.col("instances") >= support) & F.col("kind").isNotNull()), "pii-patterns")
@@ -157,9 +166,11 @@ def personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, sup
         F.count(F.lit(1)).alias("total")).join(unknown, "value", "left_semi")
     known_totals = mentions.where("kind is not null").select("value", F.lit(1).cast("bigint").alias("total")).distinct()
     totals = totals.unionByName(known_totals).groupBy("value").agg(F.max("total").alias("total"))
-    patterns, values = trusted_patterns(mentions, totals, rounds, confidence, support)
+    patterns, values = trusted_patterns(mentions, small(stored(totals, "pii-totals")), rounds, confidence, support)
     hits = mentions.where("kind is null").join(patterns, sides).join(values, "value", "left_semi").groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct("place", "learned")).alias("hits")).withColumnsRenamed({"doc_id": "_id", "text_key": "_key"})
+    # few texts have such marks, so the marks go to the texts and no text is shuffled
+    hits = small(stored(hits, "pii-hits"))
 
     marked = rows.join(hits, rows["doc_id"].eqNullSafe(hits["_id"]) & (rows["text_key"] == hits["_key"])).select(
         "_id", "_key", "hits", F.regexp_extract_all("text", F.lit(MENTION), F.lit(0)).alias("values"),

@@ -409,6 +409,18 @@ def test_copies_and_clashing_columns(spark):
     assert mixing.repeated(table.withColumn("source", F.lit("s")), [1.0]).columns == [*table.columns, "source"]
 
 
+def test_texts_are_not_shuffled_to_their_few_marks(spark):
+    # addresses made up for this test
+    table = spark.createDataFrame([(i, f"write to user{i}@example.org today") for i in range(5)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = pii.personal_data(table)._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("SortMergeJoin") == 1 and plan.count("BroadcastHashJoin") == 1
+
+
 def test_common_words_are_never_personal_data(spark):
     rng, words, rows, planted = random.Random(76), vocabulary(76, 200), [], set()
     for i in range(16_000):
