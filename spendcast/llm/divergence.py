@@ -26,12 +26,15 @@ ALL_WORDS = 2 ** 31 - 1
 SLICE_WORDS = 1_000_000
 # Shares are whole billionths, and every word counts as seen this often besides.
 SCALE, SMOOTHING = 1_000_000_000, 5
+LARGEST = 2 ** 63 - 1
 
 
 def _share(count: Column, total: Column, words: Column) -> Column:
     """Smoothed share of a word in billionths, from 1; exact for any count."""
-    above = (count + SMOOTHING).cast("decimal(20,0)") * F.lit(SCALE).cast("decimal(10,0)")
-    return 1 + F.call_function("div", above, F.greatest(total + SMOOTHING * words, F.lit(1)).cast("decimal(20,0)"))
+    above, below = count + SMOOTHING, F.greatest(total + SMOOTHING * words, F.lit(1))
+    # whole numbers of 64 bits are much faster than decimals, which only huge counts need
+    exact = F.call_function("div", above.cast("decimal(20,0)") * F.lit(SCALE).cast("decimal(10,0)"), below.cast("decimal(20,0)"))
+    return 1 + F.when(above <= LARGEST // SCALE, F.call_function("div", above * F.lit(SCALE).cast("bigint"), below)).otherwise(exact)
 
 
 @F.pandas_udf(T.StringType())

@@ -149,6 +149,13 @@ def test_audit_equals_plain_version(monkeypatch, docs, rows, least, words):
     assert Counter(map(tuple, found)) == plain_audit(rows, least, 6)
 
 
+def test_shares_are_exact_for_any_count(spark):
+    counts = [(n, 3 * n + 7) for n in (0, 1, 9223372031, 9223372032, 4 * 10 ** 17)]
+    table = spark.createDataFrame(counts, "count long, total long")
+    found = table.select("*", divergence._share(table["count"], table["total"], F.lit(11)).alias("share")).collect()
+    assert {(r["count"], r["share"]) for r in found} == {(n, 1 + 10 ** 9 * (n + 5) // (total + 55)) for n, total in counts}
+
+
 def test_empty_tables(docs):
     nothing = docs.where("false")
     assert minmax_dedup.near_copies(nothing).count() == 0
