@@ -163,7 +163,7 @@ class IncrementalCuration:
     def _take_in(self, key: str, lines: DataFrame) -> None:
         i = self.inputs
         outcomes = cur.curate_with_rejects(lines, i.item_mapping, i.categories, i.item_corrections)
-        sinks.write_outcomes(outcomes, _batch_folder(f"{self.state_dir}/outcomes", key), "overwrite")
+        sinks.write_outcomes(outcomes, _batch_folder(f"{self.state_dir}/outcomes", key), "overwrite", batch=True)
         self.log.commit(key)
 
     def late_lines(self, days: int | None) -> DataFrame:

@@ -39,19 +39,34 @@ def write_parquet(df: DataFrame, path: str, mode: str, partition_by: list[str] |
 OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
-def write_outcomes(outcomes: DataFrame, path: str, mode: str = "error") -> None:
+# The rows of a load batch lie close together in the files, so a few full scan tasks would hold them
+# all. This many scan tasks per core still give every core a part of the batch.
+SCAN_TASKS = "spark.sql.files.minPartitionNum"
+BATCH_TASKS_PER_CORE = 8
+
+
+def write_outcomes(outcomes: DataFrame, path: str, mode: str = "error", batch: bool = False) -> None:
     """Write both outcomes of curation as one Parquet table partitioned by ``outcome``.
 
     Every task keeps a file of each outcome open. Its rows are then not sorted by outcome first,
-    which would need memory for all of them.
+    which would need memory for all of them. With ``batch`` the outcomes are those of one of many
+    load batches, and more and smaller tasks scan the bookings.
     """
-    conf = outcomes.sparkSession.conf
-    before = conf.get(OPEN_WRITERS)
-    conf.set(OPEN_WRITERS, "8")
+    spark = outcomes.sparkSession
+    settings = {OPEN_WRITERS: "8"}
+    if batch:
+        settings[SCAN_TASKS] = str(BATCH_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         outcomes.write.mode(mode).partitionBy("outcome").parquet(path)
     finally:
-        conf.set(OPEN_WRITERS, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 # Fields may hold line breaks, so one task reads a whole CSV file; more rows go into further files.

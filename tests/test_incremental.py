@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 from collections import Counter
 
 import pytest
@@ -30,6 +31,17 @@ def test_restarted_curation_equals_one_shot(spark, sf001, scratch):
     assert rows(job.quarantine()) == rows(SpendStages(spark, sf001).quarantine)
 
 
+def test_all_cores_curate_a_batch_whose_lines_lie_in_a_few_files(spark, sf001, scratch):
+    bookings = Inputs(spark, sf001).bookings
+    bookings.repartition(32).write.parquet(scratch + "/bookings")
+    stored = spark.read.schema(bookings.schema).parquet(scratch + "/bookings")
+    job = IncrementalCuration(spark, sf001, scratch + "/state", bookings=stored)
+    job.run(max_batches=1)
+    files = glob.glob(scratch + "/state/outcomes/*/outcome=curated/*.parquet")
+    assert len(files) > 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_upsert_equals_curation_of_latest_versions_and_repeats_are_no_ops(spark, sf001,
                                                                           scratch):
     state = scratch + "/state"
