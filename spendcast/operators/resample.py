@@ -1,14 +1,14 @@
 """Calendar resampling of daily series: gap filling, month-aligned weeks and months.
 
 Gap filling costs series times days whatever the number of bookings, so it runs after
-series selection. Every resampling here is one ``groupBy`` over the union of the sparse
+series selection. Days and months are one ``groupBy`` over the union of the sparse
 daily rows and a zero-amount calendar grid, instead of a grid-to-data join: one shuffle,
-with map-side partial sums.
+with map-side partial sums. Weeks are filled in after the sums, without a shuffled grid.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcast.functions.dates import last_sunday, month_aligned_label, month_start, week_end
@@ -53,38 +53,31 @@ def weekly_from_gap_filled(filled: DataFrame, keys: list[str] = SERIES_KEYS,
 
 def month_aligned_weekly(daily: DataFrame, cutoff: DataFrame, keys: list[str] = SERIES_KEYS,
                          late_start_moves: bool = True) -> DataFrame:
-    """Month-aligned weekly sums from the sparse daily panel and a grid of Sundays.
+    """Month-aligned weekly sums of the sparse daily panel, with the weeks between them as 0.
 
-    Equal to gap filling followed by ``weekly_from_gap_filled``, at about a seventh of the
-    grid size: the grid holds one zero row per weekly bucket, not per day. A day ``d`` takes
+    Equal to gap filling followed by ``weekly_from_gap_filled``, but only weeks with bookings are
+    shuffled and sorted; each then adds the empty weeks up to the next. A day ``d`` takes
     the earlier of the Sunday on or after it and its month's last Sunday; with
     ``late_start_moves`` a series starting after its first month's last Sunday keeps the
     Sunday on or after its first days, so that Sunday appears under two source months.
     """
-    first = series_bounds(daily, keys)
-    labelled = join_series(daily, first, keys, broadcast_right=True)
-    label = month_aligned_label(F.col("booking_date"), F.col("first_date"), late_start_moves)
-    sparse = labelled.select(*keys, F.last_day("booking_date").alias("source_month"),
-                             label.alias("week_date"), "gross_amount")
-
-    bounds = first.crossJoin(F.broadcast(cutoff.select("cutoff")))
-    start = F.least(week_end("first_date"), last_sunday("first_date"))
-    if late_start_moves:
-        start = week_end("first_date")
-    sundays = _grid(bounds, start, last_sunday("cutoff"), 7, keys) \
-        .select(*keys, F.last_day("booking_date").alias("source_month"),
-                F.col("booking_date").alias("week_date"))
-    grid = sundays
-    if late_start_moves:
-        late = bounds.where(F.col("first_date") > last_sunday("first_date"))
-        grid = grid.unionByName(late.select(*keys, F.last_day("first_date").alias("source_month"),
-                                            week_end("first_date").alias("week_date")))
-    grid = grid.withColumn("gross_amount", F.lit(0).cast(MONEY))
-    return (sparse.unionByName(grid)
-            .groupBy(*keys, "source_month", "week_date")
-            .agg(money_sum().alias("gross_amount"))
-            .select(*keys, "source_month", F.col("week_date").alias("booking_date"),
-                    "gross_amount"))
+    day, week = F.col("booking_date"), F.col("_week")
+    booked = (daily.select(*keys, "booking_date", "gross_amount").repartition(*keys)
+              .groupBy(*keys, F.last_day(day).alias("source_month"), F.least(week_end(day), last_sunday(day)).alias("_week"))
+              .agg(money_sum().alias("gross_amount"), F.min(day).alias("_first")))
+    ordered = Window.partitionBy(*keys).orderBy("_week")
+    # days after their month's last Sunday are alone in their week only where the series starts with them
+    late = F.lit(late_start_moves) & (F.row_number().over(ordered) == 1) & (F.col("_first") > week)
+    last = F.date_add(last_sunday("cutoff"), 7)
+    rows = booked.select("*", late.alias("_late"), F.lead(week).over(ordered).alias("_next")).crossJoin(
+        F.broadcast(cutoff.select("cutoff")))
+    weeks = F.floor(F.datediff(F.least("_next", last), week) / 7).cast("int")
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.greatest(weeks - 1, F.lit(0)))).alias("_i"))
+    own, later = F.col("_i") == 0, F.date_add(week, F.col("_i") * 7)
+    return rows.select(
+        *keys, F.when(own, F.col("source_month")).otherwise(F.last_day(later)).alias("source_month"),
+        F.when(own & F.col("_late"), F.date_add(week, 7)).otherwise(later).alias("booking_date"),
+        F.when(own, F.col("gross_amount")).otherwise(F.lit(0).cast(MONEY)).alias("gross_amount"))
 
 
 def own_month_weekly(daily: DataFrame, cutoff: DataFrame, keys: list[str] = SERIES_KEYS

@@ -1,7 +1,7 @@
 """Shape of the physical plans: broadcast dimensions, pruned scans, Python only in models."""
 
 from spendcast.functions import joins
-from spendcast.operators import fanout, forecast
+from spendcast.operators import fanout, forecast, resample
 from spendcast.plans.stages import SpendStages
 from spendcast.schemas import SERIES_KEYS
 
@@ -30,6 +30,14 @@ def test_weekly_panel_aggregates_without_python(spark, sf001):
     assert "Python" not in plan and "Pandas" not in plan
 
 
+def test_weeks_are_built_with_one_shuffle_of_the_days(spark, scratch):
+    keys = ", ".join(f"{k} string" for k in SERIES_KEYS)
+    spark.createDataFrame([], f"{keys}, booking_date date, gross_amount decimal(18,2)").write.parquet(f"{scratch}/daily")
+    spark.createDataFrame([], "cutoff date").write.parquet(f"{scratch}/cutoff")
+    plan = plan_text(resample.month_aligned_weekly(spark.read.parquet(f"{scratch}/daily"), spark.read.parquet(f"{scratch}/cutoff")))
+    assert plan.count("hashpartitioning") == 1
+
+
 def test_stored_predictions_are_repaired_without_a_shuffle(spark, scratch):
     spark.createDataFrame([], fanout.predictions_schema(SERIES_KEYS)).write.parquet(f"{scratch}/raw")
     plan = plan_text(forecast.repaired_predictions(fanout.successes(spark.read.parquet(f"{scratch}/raw"))))
