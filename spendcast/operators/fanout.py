@@ -19,7 +19,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
@@ -58,16 +58,18 @@ def components_schema(keys: list[str]) -> StructType:
     ])
 
 
+def fitting_tasks(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+
+
 def series_rows(panel: DataFrame, keys: list[str]) -> DataFrame:
     """One row per series: ``days``, ``amounts`` and ``steps`` of its rows, by date.
 
     Fits cost far more time than their few bytes suggest, so the series are dealt over a fixed
     number of tasks, which adaptive execution does not merge.
     """
-    spark = panel.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     point = F.struct(F.unix_date("booking_date").alias("day"), F.col("gross_amount").cast("double").alias("amount"), "step")
-    gathered = panel.repartition(tasks, *keys).groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("points"))
+    gathered = panel.repartition(fitting_tasks(panel.sparkSession), *keys).groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("points"))
     return gathered.select(*keys, F.col("points.day").alias("days"), F.col("points.amount").alias("amounts"),
                            F.col("points.step").alias("steps"))
 
@@ -89,9 +91,18 @@ def _predicted(model: SeriesModel, days: np.ndarray, amounts: np.ndarray, steps:
         return None, None, None, _error_text(exc)
 
 
-def fan_out(panel: DataFrame, models: SeriesModel | Sequence[SeriesModel], keys: list[str] = SERIES_KEYS
-            ) -> DataFrame:
-    """Predictions of each model at every calendar date of every series, or a failure row."""
+def fits_schema(keys: list[str]) -> StructType:
+    names = [StructField(k, StringType()) for k in [*keys, "model"]]
+    return StructType([*names, StructField("day", ArrayType(IntegerType())), StructField("raw", ArrayType(DoubleType())),
+                       StructField("repaired", ArrayType(DoubleType())), StructField("error", StringType())])
+
+
+def fit_series(gathered: DataFrame, models: SeriesModel | Sequence[SeriesModel], keys: list[str] = SERIES_KEYS
+               ) -> DataFrame:
+    """One row per series of ``series_rows`` and model: arrays of its predictions by day, or its ``error``.
+
+    In this form the predictions take little room; ``predictions_of`` gives one row for each.
+    """
     models = [models] if isinstance(models, SeriesModel) else list(models)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -105,16 +116,22 @@ def fan_out(panel: DataFrame, models: SeriesModel | Sequence[SeriesModel], keys:
                         out[name] = pd.Series([f[i] for f in found], index=out.index, dtype=object)
                     yield out
 
-    names = StructType([StructField(k, StringType()) for k in [*keys, "model"]])
-    schema = StructType([*names.fields, StructField("day", ArrayType(IntegerType())),
-                         StructField("raw", ArrayType(DoubleType())), StructField("repaired", ArrayType(DoubleType())),
-                         StructField("error", StringType())])
-    fitted = series_rows(panel, keys).mapInPandas(run, schema)
-    return fitted.select(*keys, "model", "error", F.explode_outer(F.arrays_zip("day", "raw", "repaired")).alias("_p")).select(
+    return gathered.mapInPandas(run, fits_schema(keys))
+
+
+def predictions_of(fits: DataFrame, keys: list[str] = SERIES_KEYS) -> DataFrame:
+    """The rows of ``fit_series`` as one row per prediction, or one failure row."""
+    return fits.select(*keys, "model", "error", F.explode_outer(F.arrays_zip("day", "raw", "repaired")).alias("_p")).select(
         *keys, "model", F.date_from_unix_date("_p.day").alias("booking_date"), F.col("_p.raw").alias("raw"),
         F.nullif("_p.repaired", "_p.raw").alias("repaired"), "error")
 
 
+def fan_out(panel: DataFrame, models: SeriesModel | Sequence[SeriesModel], keys: list[str] = SERIES_KEYS
+            ) -> DataFrame:
+    """Predictions of each model at every calendar date of every series, or a failure row."""
+    return predictions_of(fit_series(series_rows(panel, keys), models, keys), keys)
+
+
 def fan_out_functions(panel: DataFrame, functions: list[Callable], cutoff: date | None,
                       keys: list[str] = SERIES_KEYS) -> DataFrame:
     """Predictions of plain functions for every series, or a failure row for each that fails.

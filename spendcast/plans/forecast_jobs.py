@@ -82,17 +82,29 @@ def open_panels(spark: SparkSession, run_dir: str) -> SeriesPanels:
                           for name in ("weekly", "cutoff", "eligibility")])
 
 
-def forecast_from_raw(raw: DataFrame, panels: SeriesPanels, with_model: bool = True
-                      ) -> ForecastResult:
+def store_fits(panels: SeriesPanels, models: SeriesModel | Sequence[SeriesModel], path: str) -> DataFrame:
+    """Fit every series and store one row per series and model."""
+    gathered = fanout.series_rows(forecast.model_input(panels.weekly), SERIES_KEYS)
+    return sinks.write_parquet(fanout.fit_series(gathered, models), path, "overwrite")
+
+
+def forecast_from_fits(fits: DataFrame, panels: SeriesPanels, with_model: bool = True) -> ForecastResult:
+    """``forecast_from_raw`` of stored fits, which tell by themselves what was fitted and what failed."""
+    return forecast_from_raw(fanout.predictions_of(fits), panels, with_model, fits)
+
+
+def forecast_from_raw(raw: DataFrame, panels: SeriesPanels, with_model: bool = True,
+                      fits: DataFrame | None = None) -> ForecastResult:
     """Repair, monthly roll-up and clamp of stored raw model output."""
     ok = fanout.successes(raw)
+    fits = raw if fits is None else fits
     weekly_predictions = forecast.repaired_predictions(ok)
     predictions = forecast.monthly_predictions(weekly_predictions, panels.cutoff)
     if not with_model:
         predictions = predictions.drop("model")
-    fitted = ok.select(*SERIES_KEYS).distinct()
+    fitted = fanout.successes(fits).select(*SERIES_KEYS).distinct()
     actuals = forecast.monthly_actuals(panels.weekly, fitted, panels.cutoff)
-    failed = fanout.failures(raw).select(series_label(*SERIES_KEYS).alias("series_id"),
+    failed = fanout.failures(fits).select(series_label(*SERIES_KEYS).alias("series_id"),
                                          *SERIES_KEYS, "model", "error")
     return ForecastResult(raw, weekly_predictions, predictions, actuals, failed)
 
@@ -101,11 +113,9 @@ def run_forecast(spark: SparkSession, data_dir: str, model: SeriesModel, run_dir
                  with_model: bool = True, failures_mode: str = "overwrite") -> ForecastResult:
     """The whole forecast job for one model; writes predictions, actuals and failures."""
     panels = prepare_panels(spark, data_dir, run_dir)
-    raw = fanout.fan_out(forecast.model_input(panels.weekly), model)
-    raw = sinks.write_parquet(raw, f"{run_dir}/raw_{model.name}", "overwrite")
-    result = forecast_from_raw(raw, panels, with_model)
+    result = forecast_from_fits(store_fits(panels, model, f"{run_dir}/raw_{model.name}"), panels, with_model)
     return ForecastResult(
-        raw,
+        result.raw,
         result.weekly_predictions,
         sinks.write_parquet(result.predictions, f"{run_dir}/predictions", "overwrite"),
         sinks.write_parquet(result.actuals, f"{run_dir}/actuals", "overwrite"),
@@ -208,14 +218,8 @@ def multi_model_forecast_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly predictions of two models over the same series, all rows kept."""
     run = new_run_dir(spark, "multi_model_forecast_union")
     panels = prepare_panels(spark, data_dir, run)
-    model_input = forecast.model_input(panels.weekly)
-    results = []
-    for model in (LINEAR_TREND, WEEKLY_MEAN):
-        raw = sinks.write_parquet(fanout.fan_out(model_input, model),
-                                  f"{run}/raw_{model.name}", "overwrite")
-        results.append(forecast_from_raw(raw, panels).predictions)
-    union = results[0].unionByName(results[1])
-    return sinks.write_parquet(union, f"{run}/predictions", "overwrite")
+    fits = store_fits(panels, [LINEAR_TREND, WEEKLY_MEAN], f"{run}/raw")
+    return sinks.write_parquet(forecast_from_fits(fits, panels).predictions, f"{run}/predictions", "overwrite")
 
 
 def _rollup(predictions: DataFrame, key: str) -> DataFrame:
@@ -339,8 +343,7 @@ def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = (forecast_backtest(spark, data_dir).groupBy(*SERIES_KEYS).pivot("model", names)
               .agg(F.sum("abs_error")).withColumnsRenamed({n: f"{n}_error" for n in names}))
     panels = prepare_panels(spark, data_dir, run)
-    raw = sinks.write_parquet(fanout.fan_out(forecast.model_input(panels.weekly), CANDIDATES), f"{run}/raw", "overwrite")
-    fitted = forecast_from_raw(raw, panels).predictions
+    fitted = forecast_from_fits(store_fits(panels, CANDIDATES, f"{run}/raw"), panels).predictions
     months = (fitted.groupBy(*SERIES_KEYS, "booking_date").pivot("model", names)
               .agg(F.first("predicted")))
     joined = series.join_series(months, errors, SERIES_KEYS, "left")

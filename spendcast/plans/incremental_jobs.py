@@ -30,7 +30,7 @@ from spendcast.operators.models import SeriesModel
 from spendcast.operators.series import money_sum
 from spendcast.plans.curation_jobs import wide_schema
 from spendcast.plans.forecast_jobs import (LINEAR_TREND, ForecastResult, SeriesPanels,
-                                           forecast_from_raw)
+                                           forecast_from_fits)
 from spendcast.schemas import SERIES_KEYS
 from spendcast.sources import sinks
 from spendcast.sources.tables import Inputs
@@ -387,8 +387,8 @@ class ResumableForecast:
         """Write the model input once, partitioned by bucket, so each bucket reads its part."""
         if "inputs" in self.log.committed():
             return
-        panel = forecast.model_input(self.panels.weekly).withColumn("bucket", self._bucket())
-        panel.write.mode("overwrite").partitionBy("bucket").parquet(self._inputs)
+        gathered = fanout.series_rows(forecast.model_input(self.panels.weekly), SERIES_KEYS)
+        gathered.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(self._inputs)
         self.log.commit("inputs")
 
     def run(self, max_buckets: int | None = None) -> int:
@@ -397,11 +397,12 @@ class ResumableForecast:
         pending = [b for b in range(self.buckets) if f"bucket-{b}" not in done]
         if max_buckets is not None:
             pending = pending[:max_buckets]
-        panel = self.spark.read.parquet(self._inputs)
+        gathered = self.spark.read.parquet(self._inputs)
+        # fits cost far more time than the size of their input suggests
+        tasks = fanout.fitting_tasks(self.spark)
         for b in pending:
-            part = panel.where(F.col("bucket") == b).drop("bucket")
-            raw = fanout.fan_out(part, self.model)
-            raw.write.mode("overwrite").parquet(f"{self.state_dir}/raw/bucket={b}")
+            fits = fanout.fit_series(gathered.where(F.col("bucket") == b).drop("bucket").repartition(tasks), self.model)
+            fits.write.mode("overwrite").parquet(f"{self.state_dir}/raw/bucket={b}")
             self.log.commit(f"bucket-{b}")
         return len(pending)
 
@@ -409,17 +410,18 @@ class ResumableForecast:
         done = self.log.committed()
         return all(f"bucket-{b}" in done for b in range(self.buckets))
 
-    def raw(self) -> DataFrame:
+    def fits(self) -> DataFrame:
+        """One row per fitted series of the committed buckets."""
         done = self.log.committed()
         paths = [f"{self.state_dir}/raw/bucket={b}" for b in range(self.buckets)
                  if f"bucket-{b}" in done]
-        schema = fanout.predictions_schema(SERIES_KEYS)
+        schema = fanout.fits_schema(SERIES_KEYS)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def results(self):
-        return forecast_from_raw(self.raw(), self.panels)
+        return forecast_from_fits(self.fits(), self.panels)
 
     def write_outputs(self, out_dir: str, failures_mode: str = "overwrite") -> ForecastResult:
         """Write predictions, actuals and failures of the committed buckets and read them back."""

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.operators import fanout, forecast
 from spendcast.operators.models import SeriesModel
 from spendcast.operators.series import join_series, restrict_to
-from spendcast.plans.forecast_jobs import LINEAR_TREND, SeriesPanels, forecast_from_raw
+from spendcast.plans.forecast_jobs import LINEAR_TREND, SeriesPanels, forecast_from_fits, store_fits
 from spendcast.plans.incremental_jobs import BatchLog
 from spendcast.schemas import SERIES_KEYS
 from spendcast.sources import sinks
@@ -65,9 +65,8 @@ class StoredForecast:
             *SERIES_KEYS, "weeks", (~F.col("weeks").eqNullSafe(F.col("_before"))).alias("refitted")), f"{path}/series", "error")
         changed, same = series.where("refitted"), series.where("not refitted")
 
-        panel = forecast.model_input(restrict_to(panels.weekly, changed))
-        raw = sinks.write_parquet(fanout.fan_out(panel, self.model), f"{path}/raw", "error")
-        fitted = forecast_from_raw(raw, panels)
+        current = replace(panels, weekly=restrict_to(panels.weekly, changed))
+        fitted = forecast_from_fits(store_fits(current, self.model, f"{path}/raw"), panels)
         columns = [*SERIES_KEYS, "booking_date", "predicted"]
         earlier = self.predictions().select(*columns)
         current = fitted.predictions.select(*columns, F.lit(True).alias("refitted")).unionByName(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spendcast.operators import fanout, forecast
 from spendcast.operators.models import LinearTrendModel, TrendSeasonModel, WeeklyMeanModel
+from spendcast.schemas import SERIES_KEYS
 
 
 def sundays(n, start=dt.date(2020, 1, 5)):
@@ -127,3 +128,6 @@ def test_series_are_fitted_once_for_several_models_over_every_core(spark):
     assert sorted(both.collect(), key=str) == sorted(alone.collect(), key=str)
     assert both.where("error is null").groupBy("model").count().where("count = 116").count() == 2
     assert both.rdd.getNumPartitions() >= 4 * spark.sparkContext.defaultParallelism
+    # stored fits have one row per series and model, failed ones included
+    fits = fanout.fit_series(fanout.series_rows(panel, SERIES_KEYS), models)
+    assert fits.count() == 6 and fanout.failures(fits).count() == 2
